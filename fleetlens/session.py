@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,3 +58,15 @@ def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) ->
     """A fresh, unique folder under the shared checkpoint root."""
     root = checkpoint_root(spark, fallback)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str = "stage"):
+    """Cut a long lineage: a reliable checkpoint under the shared checkpoint folder.
+
+    The folder is the session's ``spark.checkpoint.dir``; only a session without
+    one (a local run) gets a fresh private folder. The result survives the loss
+    of executors, unlike a local checkpoint.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark, tempfile.mkdtemp(prefix=f"fleetlens-{name}-"))
+    return df.checkpoint(eager=True)
