@@ -39,8 +39,9 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    ``fallback`` is used, and registered as the checkpoint folder, only when the
-    session has none (local runs and tests).
+    Only a session without one (a local run or a test) gets ``fallback``, or a
+    fresh private folder when no fallback is given, registered as its
+    checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -48,14 +49,13 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    root = fallback or tempfile.mkdtemp(prefix="fleetlens-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:
-    """A fresh, unique folder under the shared checkpoint root."""
+    """A fresh, unique folder name under the shared checkpoint root."""
     root = checkpoint_root(spark, fallback)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
@@ -63,10 +63,8 @@ def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) ->
 def materialize(df, name: str = "stage"):
     """Cut a long lineage: a reliable checkpoint under the shared checkpoint folder.
 
-    The folder is the session's ``spark.checkpoint.dir``; only a session without
-    one (a local run) gets a fresh private folder. The result survives the loss
-    of executors, unlike a local checkpoint.
+    The result is written to the session's checkpoint folder, so it survives
+    the loss of executors, unlike a local checkpoint.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark, tempfile.mkdtemp(prefix=f"fleetlens-{name}-"))
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -52,6 +52,11 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_path(path: str) -> str:
+    """A path a file stream can watch: a landing folder as it is, a single landed file as a glob."""
+    return path if os.path.isdir(path) else f"{path.rstrip('/')}*"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table under ``root`` with its declared schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
