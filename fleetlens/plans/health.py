@@ -23,6 +23,7 @@ from fleetlens.operators.checks import replication as repl
 from fleetlens.operators.checks import sessions as sess
 from fleetlens.operators.checks import storage as stor
 from fleetlens.operators import verdicts as vd
+from fleetlens.session import scratch_path
 from fleetlens.sources.tables import Tables
 from fleetlens.sources.views import MonitoringViews, read_relation as read_view_relation, stage_view_rows
 
@@ -254,9 +255,22 @@ def fleet_health_from(inputs: HealthInputs, specs=None) -> DataFrame:
     return with_rows.unionByName(completed)
 
 
+def staged_inputs(spark: SparkSession, root: str) -> HealthInputs:
+    """Inputs whose exports are first staged by view under the shared checkpoint folder.
+
+    Thirty checks read some thirty views; staging costs one scan and one write
+    of the export table, after which each check reads only its own view
+    partitions instead of scanning the whole table again.
+    """
+    t = Tables(spark, root)
+    path = scratch_path(spark, "views")
+    stage_view_rows(t.db_view_rows, path)
+    return HealthInputs(t.db_collections, t.db_sessions, t.db_awr_stats, spark.read.parquet(path))
+
+
 def fleet_health_report(spark: SparkSession, root: str) -> DataFrame:
     """One verdict per collection and check, as a monitor receives it."""
-    return fleet_health_from(HealthInputs.from_root(spark, root))
+    return fleet_health_from(staged_inputs(spark, root))
 
 
 def worst_over_checks(report: DataFrame) -> DataFrame:
@@ -296,7 +310,7 @@ def render_report(spark: SparkSession, root: str) -> DataFrame:
 
 def complete_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Verdicts of the collections and checks that produced no detail rows."""
-    inputs = HealthInputs.from_root(spark, root)
+    inputs = staged_inputs(spark, root)
     return vd.complete_verdicts(_folded(inputs), inputs.collections, CHECK_NAMES)
 
 
