@@ -94,6 +94,6 @@ def config_drift(databases: DataFrame, dest_status: DataFrame, expected=None) ->
     settings = [name for name, _ in expected]
     long = pairs.unpivot([*K, "dest_id"], settings, "setting", "actual")
     wanted = F.create_map(*[x for name, value in expected for x in (F.lit(name), F.lit(value))])
-    return (long.withColumn("expected", wanted.getItem(F.col("setting")))
+    return (long.withColumn("expected", wanted[F.col("setting")])
             .filter(~F.col("actual").eqNullSafe(F.col("expected")))
             .select(*K, "dest_id", "setting", "actual", "expected", F.lit(CRITICAL).alias("status")))

@@ -106,5 +106,5 @@ def complete_verdicts(verdicts: DataFrame, collections: DataFrame, checks: list[
     return missing.select(
         *K, "check",
         F.when(F.col("error").isNotNull(), F.lit(CRITICAL))
-        .otherwise(F.coalesce(by_policy.getItem(F.col("check")), F.lit(OK))).alias("status"),
+        .otherwise(F.coalesce(by_policy[F.col("check")], F.lit(OK))).alias("status"),
         F.when(F.col("error").isNotNull(), F.col("error")).alias("message"))
