@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 from decimal import Decimal
@@ -26,6 +27,11 @@ def normalize(value):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+    if isinstance(value, str) and value.startswith("{") and value.endswith("}"):
+        try:
+            return ("json", normalize(json.loads(value)))
+        except ValueError:
+            return value
     return value
 
 
