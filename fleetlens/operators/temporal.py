@@ -36,7 +36,9 @@ def asof_lookup(probes: DataFrame, table: DataFrame, keys: list[str], probe_poin
     # Table rows sort before probes at the same point, so equality matches.
     w = (Window.partitionBy(*keys).orderBy(F.col("__point").asc_nulls_last(), "__is_probe")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Carry the latest table row itself (a non-NULL struct), so that its value is taken even when NULL.
+    latest_row = F.when(F.col("__is_probe") == 0, F.struct(F.col("__value").alias("v")))
     carried = tagged_table.unionByName(tagged_probes).select(
-        "__is_probe", "__probe", "__point", F.last("__value", ignorenulls=True).over(w).alias("__found"))
+        "__is_probe", "__probe", "__point", F.last(latest_row, ignorenulls=True).over(w)["v"].alias("__found"))
     return (carried.filter(F.col("__is_probe") == 1)
             .select("__probe.*", F.when(F.col("__point").isNotNull(), F.col("__found")).alias(out)))
