@@ -11,6 +11,8 @@ from fleetlens.functions.status import CRITICAL, OK, WARNING, grade
 K = ["db_id", "snapshot_ts"]
 MIB = 2 ** 20
 GIB = 2 ** 30
+# Archive destination value that points at the recovery area.
+RECOVERY_DEST = "USE_DB_RECOVERY_FILE_DEST"
 
 
 def _tablespace_totals(data_files: DataFrame, free_space: DataFrame, skip_undo: bool,
@@ -96,19 +98,21 @@ def archive_dest_usage(archive_dest: DataFrame, recovery_dest: DataFrame, diskgr
     The group is the destination without its leading ``+``, upper-cased. A
     destination that points at the recovery area resolves through the recovery
     destination's name instead (without its first character, upper-cased).
-    Destinations with no matching disk group give no row.
+    Destinations with no matching disk group give no row; repeated rows stay
+    repeated.
     """
     dest = (archive_dest.filter(F.col("status") == "VALID")
-            .select(*K, "dest_id", F.upper(F.ltrim(F.col("destination"), F.lit("+"))).alias("direct")))
-    recovery = recovery_dest.select(*K, F.upper(F.expr("substr(name, 2)")).alias("via_recovery"))
-    resolved = (dest.join(recovery, K, "left")
-                .select(*K, "dest_id",
-                        F.when(F.col("direct") == "USE_DB_RECOVERY_FILE_DEST", F.col("via_recovery"))
-                        .otherwise(F.col("direct")).alias("diskgroup"))
-                .filter(F.col("diskgroup").isNotNull())
-                .dropDuplicates())
-    groups = diskgroups.select(*K, F.col("name").alias("diskgroup"), "total_mb", "free_mb")
-    return (resolved.join(groups, K + ["diskgroup"], "inner")
+            .select(*K, "dest_id", F.upper(F.ltrim(F.col("destination"), F.lit("+"))).alias("grp")))
+    via_recovery = F.col("grp") == F.lit(RECOVERY_DEST)
+    recovery = recovery_dest.select(*K, F.upper(F.expr("substr(name, 2)")).alias("recovery_grp"))
+    # Each branch keeps its own rows: a direct destination never meets the
+    # recovery rows, so several recovery rows cannot multiply it.
+    resolved = (dest.filter(~via_recovery.eqNullSafe(True))
+                .unionByName(dest.filter(via_recovery).join(recovery, K)
+                             .select(*K, "dest_id", F.col("recovery_grp").alias("grp"))))
+    groups = diskgroups.select(*K, F.upper("name").alias("grp"), F.col("name").alias("diskgroup"),
+                               "total_mb", "free_mb")
+    return (resolved.join(groups, K + ["grp"], "inner")
             .select(*K, "dest_id", "diskgroup", _util_pct("total_mb", "free_mb").alias("util_pct"))
             .withColumn("status", grade(F.col("util_pct"), w, c)))
 

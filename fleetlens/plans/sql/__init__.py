@@ -5,7 +5,9 @@ landed tables registered as views under their own names; tests run it and
 compare its rows with the Spark job of the same name. A file whose first line
 is ``-- uses: a, b`` reads the results of queries ``a`` and ``b`` by name; the
 loader puts their SQL in front of it as common table expressions, so every
-returned statement runs over the landed tables alone.
+returned statement runs over the landed tables alone. Files under ``parts/``
+are shared building blocks that other statements use by name; they are not
+queries of their own.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ _USES = "-- uses:"
 
 
 def _raw() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    files = sorted(_HERE.glob("*.sql")) + sorted((_HERE / "parts").glob("*.sql"))
+    return {p.stem: p.read_text() for p in files}
 
 
 def _uses(text: str) -> list[str]:
@@ -55,4 +58,4 @@ def _expand(name: str, raw: dict[str, str]) -> str:
 def reference_sql() -> dict[str, str]:
     """``{query name: SQL text}`` for every ``.sql`` file in this folder, dependencies inlined."""
     raw = _raw()
-    return {name: _expand(name, raw) for name in raw}
+    return {p.stem: _expand(p.stem, raw) for p in sorted(_HERE.glob("*.sql"))}
