@@ -84,16 +84,17 @@ def apply_process_health(collections: DataFrame, standby_processes: DataFrame) -
 def config_drift(databases: DataFrame, dest_status: DataFrame, expected=None) -> DataFrame:
     """Each replication setting of a physical destination that differs from the expected one.
 
-    The five settings are unpivoted to rows and compared with the expected
+    The five settings become rows and are compared with the expected
     values, exactly; NULL counts as different. Every difference is CRITICAL.
     """
     expected = expected or EXPECTED_CONFIG
     pairs = (dest_status.filter(F.col("type") == "PHYSICAL")
              .select(*K, "dest_id", "recovery_mode", "database_mode")
              .join(databases.select(*K, "protection_mode", "database_role", "switchover_status"), K, "inner"))
-    settings = [name for name, _ in expected]
-    long = pairs.unpivot([*K, "dest_id"], settings, "setting", "actual")
-    wanted = F.create_map(*[x for name, value in expected for x in (F.lit(name), F.lit(value))])
-    return (long.withColumn("expected", wanted[F.col("setting")])
+    # One (setting, actual, expected) struct per setting, exploded to rows; the
+    # expected value rides along, so no lookup is needed afterwards.
+    settings = F.array(*[F.struct(F.lit(name).alias("setting"), F.col(name).cast("string").alias("actual"),
+                                  F.lit(value).alias("expected")) for name, value in expected])
+    return (pairs.select(*K, "dest_id", F.inline(settings))
             .filter(~F.col("actual").eqNullSafe(F.col("expected")))
             .select(*K, "dest_id", "setting", "actual", "expected", F.lit(CRITICAL).alias("status")))
