@@ -4,12 +4,18 @@ The three feeds (``vm_changes``, ``disk_changes``, ``vm_names``) are read as
 file streams with their declared schemas and unioned into one stream, so
 that one micro-batch sees every feed's new rows together. Each batch:
 
-1. stores its feed rows under ``feeds/<feed>/batch=<id>``; this store is the
-   per-VM state, and the partition is overwritten on a replay of the batch;
+1. stores its feed rows under ``feeds/<feed>/bucket=<b>/batch=<id>``; this
+   store is the per-VM state, and the partitions are overwritten on a replay
+   of the batch;
 2. rebuilds the audit rows and the inventory of the VMs the batch touched,
    from their whole stored feeds (``disk_backing`` is a static lookup);
 3. appends to ``audit/`` and ``inventory/`` only the rows that differ from the
-   last emitted version, tagged with the batch id.
+   last emitted version, tagged with the bucket and the batch id.
+
+Every stored row carries ``bucket``, a hash of ``(area, vm_id)`` into a fixed
+number of buckets, as its first partition column. A batch reads back only
+the buckets of the VMs it touched, so the history a batch scans is bounded by
+what it touched rather than by everything stored so far.
 
 A row's id is fixed by its feed row's ``seq``, so a late row is placed by seq
 and an amendment re-emits the amended rows under their ids. The current table
@@ -38,6 +44,12 @@ AUDIT_DDL = ("id bigint, area string, vm_id bigint, vm_name string, ip_addr stri
 INVENTORY_DDL = ("area string, vm_id bigint, vm_name string, ip_addr string, status string, "
                  "create_time timestamp_ntz, drop_time timestamp_ntz")
 INVENTORY_COLUMNS = [c.split()[0] for c in INVENTORY_DDL.split(", ")]
+BUCKETS = 64
+
+
+def vm_bucket(buckets: int):
+    """The stored-history bucket of a row's VM: a hash of ``(area, vm_id)``."""
+    return F.pmod(F.xxhash64("area", "vm_id"), F.lit(buckets)).cast("int")
 
 
 def feed_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,11 +74,13 @@ def latest_version(df: DataFrame, key: list[str], order: str = "batch") -> DataF
 class AuditLogStream:
     """The per-batch step of the streamed audit log, writing under ``out_dir``."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, disk_backing: DataFrame, prefix: str = au.SITE_PREFIX):
+    def __init__(self, spark: SparkSession, out_dir: str, disk_backing: DataFrame, prefix: str = au.SITE_PREFIX,
+                 buckets: int = BUCKETS):
         self.spark = spark
         self.out_dir = out_dir
         self.disk_backing = disk_backing
         self.prefix = prefix
+        self.buckets = buckets
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.out_dir, *parts)
@@ -76,17 +90,18 @@ class AuditLogStream:
         outputs = {f"feeds/{name}": SCHEMAS[name] for name in FEEDS}
         outputs.update({"audit": AUDIT_DDL, "inventory": INVENTORY_DDL})
         for name, ddl in outputs.items():
-            (self.spark.createDataFrame([], f"{ddl}, batch bigint").write.mode("append")
-             .partitionBy("batch").parquet(self.path(*name.split("/"))))
+            (self.spark.createDataFrame([], f"{ddl}, bucket int, batch bigint").write.mode("append")
+             .partitionBy("bucket", "batch").parquet(self.path(*name.split("/"))))
 
-    def _stored(self, name: str, ddl: str, upto: int) -> DataFrame:
-        df = self.spark.read.schema(f"{ddl}, batch bigint").parquet(self.path(*name.split("/")))
-        return df.filter(F.col("batch") <= upto)
+    def _stored(self, name: str, ddl: str, upto: int, buckets: list[int]) -> DataFrame:
+        """Stored rows of batches up to ``upto`` in the given buckets (pruned by partition)."""
+        df = self.spark.read.schema(f"{ddl}, bucket int, batch bigint").parquet(self.path(*name.split("/")))
+        return df.filter((F.col("batch") <= upto) & F.col("bucket").isin(buckets)).drop("bucket")
 
-    @staticmethod
-    def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-        (df.withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+    def _write_batch(self, df: DataFrame, path: str, batch_id: int) -> None:
+        (df.withColumn("bucket", vm_bucket(self.buckets)).withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch").parquet(path))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -95,34 +110,37 @@ class AuditLogStream:
                 rows = batch.filter(F.col("feed") == name).select(f"{name}.*")
                 self._write_batch(rows, self.path("feeds", name), batch_id)
             touched = batch.select(*_VM).distinct()
-            feeds = {name: self._stored(f"feeds/{name}", SCHEMAS[name], batch_id).drop("batch")
+            # At most ``self.buckets`` small integers reach the driver.
+            buckets = [r[0] for r in touched.select(vm_bucket(self.buckets)).distinct().collect()]
+            feeds = {name: self._stored(f"feeds/{name}", SCHEMAS[name], batch_id, buckets).drop("batch")
                      .join(touched, _VM, "left_semi") for name in FEEDS}
             backing = self.disk_backing.join(touched, _VM, "left_semi")
             log = au.audit_log(feeds["vm_changes"], feeds["disk_changes"], feeds["vm_names"], backing,
                                self.prefix).select(*au.AUDIT_COLUMNS)
             state = au.vm_state(feeds["vm_changes"], feeds["vm_names"]).select(*INVENTORY_COLUMNS)
-            self._emit(log, "audit", AUDIT_DDL, ["area", "id"], touched, batch_id)
-            self._emit(state, "inventory", INVENTORY_DDL, _VM, touched, batch_id)
+            self._emit(log, "audit", AUDIT_DDL, ["area", "id"], touched, buckets, batch_id)
+            self._emit(state, "inventory", INVENTORY_DDL, _VM, touched, buckets, batch_id)
         finally:
             batch.unpersist()
 
     def _emit(self, rows: DataFrame, name: str, ddl: str, key: list[str], touched: DataFrame,
-              batch_id: int) -> None:
+              buckets: list[int], batch_id: int) -> None:
         """Append the rows that differ from their last version emitted by an earlier batch."""
-        prior = self._stored(name, ddl, batch_id - 1).join(touched, _VM, "left_semi")
+        prior = self._stored(name, ddl, batch_id - 1, buckets).join(touched, _VM, "left_semi")
         fresh = rows.subtract(latest_version(prior, key).select(*rows.columns))
         self._write_batch(fresh, self.path(name), batch_id)
 
 
 def current_audit_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """The audit table as it stands: the last emitted version of each ``(area, id)``."""
-    stored = spark.read.schema(f"{AUDIT_DDL}, batch bigint").parquet(os.path.join(out_dir, "audit"))
+    stored = spark.read.schema(f"{AUDIT_DDL}, bucket int, batch bigint").parquet(os.path.join(out_dir, "audit"))
     return latest_version(stored, ["area", "id"]).select(*au.AUDIT_COLUMNS)
 
 
 def current_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
     """The inventory as it stands: the last emitted version of each ``(area, vm_id)``."""
-    stored = spark.read.schema(f"{INVENTORY_DDL}, batch bigint").parquet(os.path.join(out_dir, "inventory"))
+    stored = spark.read.schema(f"{INVENTORY_DDL}, bucket int, batch bigint").parquet(
+        os.path.join(out_dir, "inventory"))
     return latest_version(stored, _VM).select(*INVENTORY_COLUMNS)
 
 
