@@ -47,13 +47,10 @@ class HealthInputs:
 
     def undo_settings(self) -> DataFrame:
         """Undo tablespace name, retention and block size per collection (lowest instance)."""
-        names = self.views.parameter("undo_tablespace", per_instance=False).withColumnRenamed("value",
-                                                                                              "undo_tablespace")
-        retention = self.views.parameter("undo_retention", per_instance=False).select(
-            *K, F.col("value").try_cast("decimal(38,0)").alias("undo_retention"))
-        block = self.views.parameter("db_block_size", per_instance=False).select(
-            *K, F.col("value").try_cast("decimal(38,0)").alias("db_block_size"))
-        return names.join(retention, K, "full").join(block, K, "full")
+        p = self.views.parameters(["undo_tablespace", "undo_retention", "db_block_size"])
+        return p.select(*K, "undo_tablespace",
+                        F.col("undo_retention").try_cast("decimal(38,0)").alias("undo_retention"),
+                        F.col("db_block_size").try_cast("decimal(38,0)").alias("db_block_size"))
 
 
 @dataclass(frozen=True)

@@ -157,3 +157,17 @@ class MonitoringViews:
                     .agg(F.max(text.try_cast("decimal(38,0)")).alias("value")))
         return (p.groupBy(*KEY)
                 .agg(F.min_by(text, F.struct(F.col("inst_id").isNull(), F.col("inst_id"))).alias("value")))
+
+    def parameters(self, names: list[str]) -> DataFrame:
+        """Several text settings per collection in one pass, one column each.
+
+        Each column holds the trimmed value of the lowest ``inst_id`` (as
+        ``parameter(name, per_instance=False)``), or NULL where the collection
+        lacks that setting. One aggregation serves every name instead of one
+        aggregation and one join per name.
+        """
+        p = self["gv$parameter"].filter(F.col("name").isin(names))
+        text = strip_edges(F.col("value"))
+        order = F.struct(F.col("inst_id").isNull(), F.col("inst_id"))
+        return p.groupBy(*KEY).agg(*[
+            F.min_by(text, F.when(F.col("name") == F.lit(n), order)).alias(n) for n in names])

@@ -75,3 +75,31 @@ def test_flatten_values_kinds(spark):
     got = sorted((r.attribute, r.field, r.value) for r in mx.flatten_values(df).collect())
     assert got == [("m", "m", None), ("n", "n", 42.0), ("o", "max", 7.5), ("o", "used", 5.0), ("s", "s", None),
                    ("z", "z", None)]
+
+
+def test_settings_in_one_pass_match_one_setting_at_a_time(spark):
+    from fleetlens.sources.views import MonitoringViews
+
+    t = dt.datetime(2024, 3, 1, 12, 0)
+    rows = [
+        # Lowest instance wins; a NULL instance sorts after every numbered one.
+        (1, t, "gv$parameter", 2, {"name": "undo_retention", "value": " 900 "}),
+        (1, t, "gv$parameter", 1, {"name": "undo_retention", "value": "1800"}),
+        (1, t, "gv$parameter", None, {"name": "undo_retention", "value": "5"}),
+        (1, t, "gv$parameter", None, {"name": "db_block_size", "value": "8192"}),
+        (1, t, "gv$parameter", 1, {"name": "sessions", "value": "300"}),
+        # Repeated row, and a setting whose value is missing.
+        (2, t, "gv$parameter", 1, {"name": "undo_tablespace", "value": "UNDOTBS1"}),
+        (2, t, "gv$parameter", 1, {"name": "undo_tablespace", "value": "UNDOTBS1"}),
+        (2, t, "gv$parameter", 1, {"name": "db_block_size"}),
+        # A collection with none of the asked settings gives no row.
+        (3, t, "gv$parameter", 1, {"name": "processes", "value": "150"}),
+    ]
+    views = MonitoringViews(spark.createDataFrame(
+        rows, "db_id bigint, snapshot_ts timestamp_ntz, view_name string, inst_id bigint, fields map<string,string>"))
+    names = ["undo_tablespace", "undo_retention", "db_block_size"]
+    together = {r.db_id: tuple(r[n] for n in names) for r in views.parameters(names).collect()}
+    assert together == {1: (None, "1800", "8192"), 2: ("UNDOTBS1", None, None)}
+    for n in names:
+        alone = {r.db_id: r.value for r in views.parameter(n, per_instance=False).collect()}
+        assert alone == {k: v[names.index(n)] for k, v in together.items() if k in alone}
