@@ -103,3 +103,81 @@ def test_settings_in_one_pass_match_one_setting_at_a_time(spark):
     for n in names:
         alone = {r.db_id: r.value for r in views.parameter(n, per_instance=False).collect()}
         assert alone == {k: v[names.index(n)] for k, v in together.items() if k in alone}
+
+
+def _brute_force_doc(object_name, attribute, value_json, hostname, sample_ts):
+    """One document by the naming rules, in plain Python (field order is not compared)."""
+    import json
+    import re
+
+    parts = re.sub(r"[.|:]", "_", object_name).split(",")
+    if any(len(p.split("=")) != 2 for p in parts):
+        return None
+    doc = {}
+    for p in parts:
+        k, v = p.split("=")
+        doc[k] = v
+    value = json.loads(value_json)
+    if isinstance(value, dict):
+        value = {k: v for k, v in value.items() if isinstance(v, (int, float)) and not isinstance(v, bool)}
+        if not value:
+            return None
+    elif isinstance(value, bool) or not isinstance(value, (int, float)):
+        return None
+    doc[attribute] = value
+    doc["hostname"] = hostname
+    doc["timestamp"] = sample_ts.strftime("%Y-%m-%dT%H:%M:%S.") + f"{sample_ts.microsecond // 1000:03d}"
+    return doc
+
+
+def test_documents_match_brute_force_including_name_clashes(spark):
+    import json
+
+    from fleetlens.sources.tables import SCHEMAS
+
+    t = dt.datetime(2024, 5, 1, 10, 0, 0, 123000)
+    # Made-up samples; bean and attribute names are chosen to clash with document fields.
+    samples = [
+        ("kafka", "h1", t, "java.lang:type=Memory", "HeapMemoryUsage", '{"used": 5, "max": 9, "note": "x"}'),
+        ("kafka", "h1", t, "java.lang:type=Memory", "HeapMemoryUsage", '{"used": 5, "max": 9, "note": "x"}'),
+        ("kafka", "h1", t, "app:type=Web,hostname=inner,kind=x", "kind", "7"),
+        ("kafka", "h1", t, "app:type=Web,hostname=inner,kind=x", "hostname", "8"),
+        ("kafka", "h1", t, "app:type=Web,hostname=inner,kind=x", "timestamp", "9.5"),
+        ("kafka", "h1", t, "app:type=Web,hostname=inner,kind=x", "Count", '"12"'),
+        ("kafka", "h1", t, "app:type=Web,hostname=inner,kind=x", "Flags", '{"on": true}'),
+        ("kafka", "h2", t, "app:type=Web,hostname=inner,kind=x", "Count", "not json"),
+        ("kafka", "h2", t, "app:type=Web,hostname=inner,kind=x", "Count", None),
+        ("kafka", "h2", t, "broken-bean", "Count", "3"),
+        ("kafka", "h2", t, "java.lang:type=GarbageCollector,name=G1 Young", "CollectionCount", "41"),
+    ]
+    watch = [("kafka", 1, "java.lang:type=Memory", ["HeapMemoryUsage"]),
+             ("kafka", 2, "app:type=Web,hostname=inner,kind=x",
+              ["kind", "hostname", "timestamp", "Count", "Flags"]),
+             ("kafka", 3, "broken-bean", ["Count"]),
+             ("kafka", 4, "java.lang:type=GarbageCollector,name=*", None)]
+    s = spark.createDataFrame(samples, SCHEMAS["jvm_samples"])
+    w = spark.createDataFrame(watch, SCHEMAS["jvm_watch_list"])
+
+    want = {}
+    for sec, host, ts, name, attr, value in set(samples):
+        if value is None:
+            continue
+        try:
+            json.loads(value)
+        except ValueError:
+            continue
+        doc = _brute_force_doc(name, attr, value, host, ts)
+        if doc is not None:
+            want[(host, name, attr)] = doc
+
+    def docs(df):
+        rows = df.collect()
+        keys = [(r.hostname, r.object_name, r.attribute) for r in rows]
+        assert len(keys) == len(set(keys))
+        return {k: json.loads(r.doc) for k, r in zip(keys, rows)}
+
+    assert want[("h1", "app:type=Web,hostname=inner,kind=x", "kind")] == {
+        "app_type": "Web", "hostname": "h1", "kind": 7, "timestamp": "2024-05-01T10:00:00.123"}
+    assert len(want) == 5
+    assert docs(mx.watched_documents(s, w)) == want
+    assert docs(mx.metric_documents(mx.select_metrics(s, mx.expand_watch_list(w, s)))) == want
