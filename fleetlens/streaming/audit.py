@@ -44,7 +44,7 @@ AUDIT_DDL = ("id bigint, area string, vm_id bigint, vm_name string, ip_addr stri
 INVENTORY_DDL = ("area string, vm_id bigint, vm_name string, ip_addr string, status string, "
                  "create_time timestamp_ntz, drop_time timestamp_ntz")
 INVENTORY_COLUMNS = [c.split()[0] for c in INVENTORY_DDL.split(", ")]
-BUCKETS = 64
+BUCKETS = 16
 
 
 def vm_bucket(buckets: int):
@@ -99,7 +99,10 @@ class AuditLogStream:
         return df.filter((F.col("batch") <= upto) & F.col("bucket").isin(buckets)).drop("bucket")
 
     def _write_batch(self, df: DataFrame, path: str, batch_id: int) -> None:
+        # One task per bucket writes that bucket's rows, so a batch adds at most
+        # one file per bucket instead of one per task and bucket.
         (df.withColumn("bucket", vm_bucket(self.buckets)).withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .repartition(self.buckets, "bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch").parquet(path))
 
