@@ -331,15 +331,17 @@ def backfill_names(vm_changes: DataFrame, vm_names: DataFrame) -> DataFrame:
 
 
 def vm_state(vm_changes: DataFrame, vm_names: DataFrame, seed: DataFrame | None = None,
-             prefix: str = SITE_PREFIX) -> DataFrame:
+             prefix: str = SITE_PREFIX, facts: DataFrame | None = None) -> DataFrame:
     """Current inventory: one row per VM ever inserted.
 
     Status is ``drop`` once deleted, ``exist`` once activated, else ``create``.
     The IP is the later of the activation IP and the last logged IP change
     after the insert. ``seed`` optionally supplies rows for VMs inserted before
-    the feeds begin (status ``init``); feed facts override it.
+    the feeds begin (status ``init``); feed facts override it. ``facts`` may
+    pass in :func:`vm_facts` of the same feeds, already computed.
     """
-    f = vm_facts(vm_changes, vm_names, prefix).filter(F.col("insert_seq").isNotNull())
+    facts = facts if facts is not None else vm_facts(vm_changes, vm_names, prefix)
+    f = facts.filter(F.col("insert_seq").isNotNull())
     c_ok = F.col("last_ip_seq").isNotNull() & (F.col("last_ip_seq") > F.col("insert_seq"))
     a_ok = F.col("activation_seq").isNotNull()
     ip = (F.when(c_ok & a_ok, F.when(F.col("activation_seq") > F.col("last_ip_seq"), F.col("activation_ip"))
@@ -380,9 +382,13 @@ def disk_resized(disk_changes: DataFrame) -> DataFrame:
 
 
 def audit_log(vm_changes: DataFrame, disk_changes: DataFrame, vm_names: DataFrame, disk_backing: DataFrame,
-              prefix: str = SITE_PREFIX) -> DataFrame:
-    """The whole 14-column audit log with every amendment applied."""
-    facts = vm_facts(vm_changes, vm_names, prefix)
+              prefix: str = SITE_PREFIX, facts: DataFrame | None = None) -> DataFrame:
+    """The whole 14-column audit log with every amendment applied.
+
+    ``facts`` may pass in :func:`vm_facts` of the same feeds, already stored,
+    so that a job also building the inventory aggregates the feeds once.
+    """
+    facts = facts if facts is not None else vm_facts(vm_changes, vm_names, prefix)
     hw = _hardware_rows(vm_changes)
     settle = _settle_facts(hw, facts)
     nulls = {"comment": "string", "own_ip": "string", "vdevice_id": "bigint", "update_key": "bigint",

@@ -81,10 +81,15 @@ def audit_log(spark, root):
 
 
 def _log_and_state(spark, root):
-    """The audit log and inventory, each materialized once for the steps that reuse them."""
+    """The audit log and inventory for the steps that reuse them.
+
+    The per-VM facts both are built from are aggregated once and stored; the
+    log is stored too, and the inventory is a projection of the stored facts.
+    """
     vm_changes, disk_changes, vm_names, disk_backing = _feeds(spark, root)
-    log = materialize(au.audit_log(vm_changes, disk_changes, vm_names, disk_backing), "audit")
-    return log, materialize(au.vm_state(vm_changes, vm_names), "inventory")
+    facts = materialize(au.vm_facts(vm_changes, vm_names), "facts")
+    log = materialize(au.audit_log(vm_changes, disk_changes, vm_names, disk_backing, facts=facts), "audit")
+    return log, au.vm_state(vm_changes, vm_names, facts=facts)
 
 
 def reconcile_ips(spark, root):
@@ -117,12 +122,15 @@ def run_vm_audit_log_build(spark: SparkSession, root: str, out: str) -> dict[str
     rerun on the same feeds yields the same ids and rows.
     """
     vm_changes, disk_changes, vm_names, disk_backing = _feeds(spark, root)
-    log = au.audit_log(vm_changes, disk_changes, vm_names, disk_backing).select(*au.AUDIT_COLUMNS)
+    facts = materialize(au.vm_facts(vm_changes, vm_names), "facts")
+    log = au.audit_log(vm_changes, disk_changes, vm_names, disk_backing, facts=facts).select(*au.AUDIT_COLUMNS)
     paths = {"audit": os.path.join(out, "audit"), "inventory": os.path.join(out, "inventory")}
-    (log.repartition("area").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Every task writes its own rows into their site folders; no task gathers a
+    # whole site, however large that site is.
+    (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("area").parquet(paths["audit"]))
-    (au.vm_state(vm_changes, vm_names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("area").parquet(paths["inventory"]))
+    (au.vm_state(vm_changes, vm_names, facts=facts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("area").parquet(paths["inventory"]))
     return paths
 
 

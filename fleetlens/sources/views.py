@@ -126,8 +126,13 @@ def read_relation(view_rows: DataFrame, collections: DataFrame, view_name: str,
 
 
 def stage_view_rows(view_rows: DataFrame, path: str) -> None:
-    """Write the exports once, partitioned by view, for partition-pruned reads."""
-    (view_rows.repartition("view_name", "db_id")
+    """Write the exports once, partitioned by view, for partition-pruned reads.
+
+    Range partitioning on ``(view_name, db_id, snapshot_ts)`` gives each task a
+    contiguous slice, so a task writes into one or two view folders, and a view
+    holding most of the rows is still spread over many tasks.
+    """
+    (view_rows.repartitionByRange("view_name", "db_id", "snapshot_ts")
      .write.mode("overwrite").partitionBy("view_name").parquet(path))
 
 

@@ -54,7 +54,6 @@ class MetricIndexStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         docs = mx.metric_index_rows(batch.drop("event_ts"), self.watch_list, self.time_zone)
         (docs.withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .repartition("index", "section")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("index", "section", "batch").json(self.out_dir))
 
