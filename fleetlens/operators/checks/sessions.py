@@ -123,10 +123,10 @@ def daily_commits(collections: DataFrame, awr: DataFrame) -> DataFrame:
                 .select(*K, "instance_number",
                         F.when(F.col("hi") - F.col("lo") == 0, F.col("hi"))
                         .otherwise(F.col("hi") - F.col("lo")).alias("commits")))
-    per_instance = segments.groupBy(*K, "instance_number").agg(F.sum("commits").cast("bigint").alias("commits"))
-    total = per_instance.groupBy(*K).agg(F.sum("commits").cast("bigint").alias("commits")) \
-        .select(*K, F.lit(None).cast("bigint").alias("instance_number"), "commits")
-    return per_instance.unionByName(total).withColumn("status", F.lit(OK))
+    # Per-instance sums and the collection total come out of one aggregation.
+    sums = (segments.groupingSets([[*K, "instance_number"], K], *K, "instance_number")
+            .agg(F.sum("commits").cast("bigint").alias("commits")))
+    return sums.select(*K, F.col("instance_number").cast("bigint"), "commits", F.lit(OK).alias("status"))
 
 
 LONG_OP_BUCKETS = [("b6_10", 6, 10), ("b11_30", 11, 30), ("b31_60", 31, 60),
