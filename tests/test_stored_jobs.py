@@ -45,6 +45,7 @@ def test_fleet_health_stores_the_report(spark, data_dir, tmp_path):
     stored = spark.read.parquet(paths["verdicts"]).drop("snapshot_day")
     want = health.fleet_health_report(spark, root)
     assert_same_rows(spark_rows(stored.select(*want.columns)), spark_rows(want))
-    staged = spark.read.parquet(paths["views"])
+    # Staging by view is an exact round trip of the export rows, repeats included.
     raw = spark.read.parquet(os.path.join(root, "db_view_rows.parquet"))
-    assert staged.count() == raw.count()
+    staged = spark.read.parquet(paths["views"]).select(*raw.columns)
+    assert_same_rows(spark_rows(staged), spark_rows(raw))
