@@ -17,7 +17,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.status import OK, status_code
+from fleetlens.functions.status import OK, status_code, status_name
 from fleetlens.operators.checks import performance as perf
 from fleetlens.operators.checks import replication as repl
 from fleetlens.operators.checks import sessions as sess
@@ -25,7 +25,8 @@ from fleetlens.operators.checks import storage as stor
 from fleetlens.operators import verdicts as vd
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import Tables
-from fleetlens.sources.views import MonitoringViews, read_relation as read_view_relation, stage_view_rows
+from fleetlens.sources.views import (VIEW_COLUMNS, MonitoringViews, read_relation as read_view_relation,
+                                     stage_view_rows)
 
 K = ["db_id", "snapshot_ts"]
 
@@ -280,7 +281,6 @@ def worst_over_checks(report: DataFrame) -> DataFrame:
     worst = F.array_sort(F.array_distinct(F.transform(
         F.filter("verdicts", lambda v: (v["status_code"] == F.col("status_code")) & (v["status_code"] > 0)),
         lambda v: v["check"])))
-    from fleetlens.functions.status import status_name
     return agg.select(*K, status_name(F.col("status_code")).alias("status"),
                       F.col("status_code").cast("int").alias("status_code"),
                       "n_critical", "n_warning", worst.alias("worst_checks"))
@@ -373,7 +373,6 @@ def run_fleet_health(spark: SparkSession, root: str, out: str) -> dict[str, str]
     (report.withColumn("snapshot_day", F.to_date("snapshot_ts"))
      .write.mode("overwrite").partitionBy("snapshot_day").parquet(verdict_path))
     paths["verdicts"] = verdict_path
-    from fleetlens.sources.views import VIEW_COLUMNS
     q_all = None
     for view in sorted(VIEW_COLUMNS):
         _, q = read_view_relation(view_rows, t.db_collections, view)
