@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import line_dedup, quality, simhash, token_files, warc
+from fleetlens.llm import decontamination, line_dedup, quality, simhash, token_files, warc
 from fleetlens.llm.common import table
 from fleetlens.session import scratch_path
 
@@ -48,3 +48,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose fingerprints are linked by steps of at most two bits."""
     return simhash.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents that contain a benchmark item, with one row for each item found."""
+    items = decontamination.question_and_answer(table(spark, folder, "benchmark"))
+    found = decontamination.with_leaks(table(spark, folder, "documents").select("doc_id", "text"), items)
+    return found.select("doc_id", F.inline("leaks"))
