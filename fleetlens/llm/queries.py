@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, line_dedup, quality, simhash, token_files, warc
+from fleetlens.llm import decontamination, line_dedup, neighbours, quality, simhash, token_files, warc
 from fleetlens.llm.common import table
 from fleetlens.session import scratch_path
 
@@ -55,3 +55,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     items = decontamination.question_and_answer(table(spark, folder, "benchmark"))
     found = decontamination.with_leaks(table(spark, folder, "documents").select("doc_id", "text"), items)
     return found.select("doc_id", F.inline("leaks"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours, among all embeddings, of every twentieth vector id."""
+    embeddings = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
