@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, line_dedup, neighbours, quality, simhash, token_files, warc
+from fleetlens.llm import byte_pairs, decontamination, line_dedup, neighbours, quality, simhash, token_files, warc
 from fleetlens.llm.common import table
 from fleetlens.session import scratch_path
 
@@ -61,3 +61,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours, among all embeddings, of every twentieth vector id."""
     embeddings = table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with byte-level BPE and decode the ids again: number and digest of the ids, digest of the bytes."""
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode(table(spark, folder, "documents"), ranks)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(byte_pairs.decode("ids", ranks), 256).alias("decoded_sha256"))
