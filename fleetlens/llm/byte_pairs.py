@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import whole_text
+from fleetlens.llm.common import let, whole_text
 
 #: Splits a text into words; each is encoded by itself.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -70,11 +70,6 @@ def _literal(values: list[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def merge_fold(path: str, word: Column) -> Column:
     """The token ids of one word: begin with its bytes and merge the leftmost pair of lowest rank until none merges."""
     ranks = read_ranks(path)
@@ -89,8 +84,8 @@ def merge_fold(path: str, word: Column) -> Column:
 
     def merge(ids: Column, _: Column) -> Column:
         pairs = F.zip_with(ids, F.slice(ids, F.lit(2), F.size(ids)), rank)
-        return _let(pairs, lambda p: _let(F.array_min(p), lambda low: F.when(low.isNull(), ids).otherwise(
-            _let(F.array_position(p, low).cast("int"), lambda at: F.concat(
+        return let(pairs, lambda p: let(F.array_min(p), lambda low: F.when(low.isNull(), ids).otherwise(
+            let(F.array_position(p, low).cast("int"), lambda at: F.concat(
                 F.slice(ids, F.lit(1), at - 1), F.array(low), F.slice(ids, at + 2, F.size(ids)))))))
 
     return F.aggregate(F.sequence(F.lit(2), F.greatest(F.octet_length(word), F.lit(2))), as_bytes, merge)
@@ -150,7 +145,7 @@ def encode(documents: DataFrame, path: str, pattern: str = PATTERN) -> DataFrame
     """
     chunks = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).mapInArrow(_chunks(pattern), CHUNK_TYPE)
     word_ids = F.transform("words", lambda word: merge_fold(path, word))
-    encoded = _let(word_ids, lambda ids: F.transform("documents", lambda d: F.struct(
+    encoded = let(word_ids, lambda ids: F.transform("documents", lambda d: F.struct(
         d["doc_id"].alias("doc_id"),
         F.flatten(F.transform(d["numbers"], lambda n: F.get(ids, n))).alias("ids"))))
     return chunks.select(F.inline(encoded))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +28,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def whole_text(column: str = "text") -> Column:
     """The text with null as the empty string."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed only once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

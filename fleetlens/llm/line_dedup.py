@@ -13,7 +13,6 @@ WINDOW = 3
 PLACE = ("doc_id", "text_hash", "line")
 
 
-@F.pandas_udf("struct<text string, n_removed long>")
 def _without(texts: pd.Series, windows: pd.Series) -> pd.DataFrame:
     """The texts without the lines that the windows beginning at the given lines cover."""
     kept, removed = [], []
@@ -70,7 +69,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
              .select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"), "repeated"))
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     joined = rows.join(later, F.col("own_id").eqNullSafe(F.col("its_id")) & (F.col("own_hash") == F.col("its_hash")), "left")
-    cleaned = joined.withColumn("cleaned", _without(F.when(F.col("repeated").isNotNull(), F.col("row.text")), "repeated"))
+    without = F.pandas_udf(_without, "struct<text string, n_removed long>")
+    cleaned = joined.withColumn("cleaned", without(F.when(F.col("repeated").isNotNull(), F.col("row.text")), "repeated"))
     others = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("text", "n_lines", "n_removed")]
     return cleaned.select(
         *others, F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(F.col("cleaned.text")).alias("text"),

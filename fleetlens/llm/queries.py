@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_pairs, decontamination, line_dedup, neighbours, quality, simhash, token_files, warc
+from fleetlens.llm import byte_pairs, decontamination, line_dedup, neighbours, quality, repeated_bytes, simhash, token_files, warc
+from fleetlens.llm import personal_data as pii
 from fleetlens.llm.common import table
 from fleetlens.session import scratch_path
 
@@ -70,3 +71,17 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2(byte_pairs.decode("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in all documents: counts and digest of the exact matches, and all spans as text."""
+    found = pii.find_personal_data(table(spark, folder, "documents"))
+    ranks = F.transform("base", lambda span: span["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(pii.described("base"), 256).alias("base_sha256"), pii.described("spans").alias("spans"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the strings of 100 bytes that occur earlier: sizes, and the digest of what is left."""
+    cleaned = repeated_bytes.drop_repeated_bytes(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
