@@ -23,7 +23,7 @@ from fleetlens.llm.common import let, whole_text
 
 #: Splits a text into words; each is encoded by itself.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK = 12_000_000  # characters whose distinct words are encoded together
+CHUNK = 30_000_000  # characters whose distinct words are encoded together
 CHUNK_TYPE = "words array<string>, documents array<struct<doc_id long, numbers array<int>>>"
 
 
@@ -83,10 +83,13 @@ def merge_fold(path: str, word: Column) -> Column:
         return F.when(F.get(owners, cell) == left, F.get(merged, cell))
 
     def merge(ids: Column, _: Column) -> Column:
+        def joined(low: Column, at: Column) -> Column:
+            """The tokens with the one at position ``at`` replaced by ``low`` and the next one left out."""
+            return F.filter(F.transform(ids, lambda x, i: F.when(i + 1 == at, low).otherwise(x)), lambda _, i: i != at)
+
         pairs = F.zip_with(ids, F.slice(ids, F.lit(2), F.size(ids)), rank)
         return let(pairs, lambda p: let(F.array_min(p), lambda low: F.when(low.isNull(), ids).otherwise(
-            let(F.array_position(p, low).cast("int"), lambda at: F.concat(
-                F.slice(ids, F.lit(1), at - 1), F.array(low), F.slice(ids, at + 2, F.size(ids)))))))
+            let(F.array_position(p, low).cast("int"), lambda at: joined(low, at)))))
 
     return F.aggregate(F.sequence(F.lit(2), F.greatest(F.octet_length(word), F.lit(2))), as_bytes, merge)
 
@@ -103,34 +106,37 @@ class WordNumbers:
     def of(self, text: str) -> tuple[int, ...]:
         return tuple([self.numbers.setdefault(word, len(self.numbers)) for word in self.find(text)])
 
-    def of_document(self, text: str) -> list[int]:
+    def of_document(self, text: str) -> np.ndarray:
         """The word numbers of a text. Where white space is single, a word never reaches across a space's left side."""
         if self.gap(text):
-            return list(self.of(text))
+            return np.array(self.of(text), np.int32)
         first, *rest = text.split(" ")
         for piece in set(rest).difference(self.pieces):
             self.pieces[piece] = self.of(" " + piece)
-        return list(chain(self.of(first), chain.from_iterable(map(self.pieces.__getitem__, rest))))
+        return np.fromiter(chain(self.of(first), chain.from_iterable(map(self.pieces.__getitem__, rest))), np.int32)
 
 
 def _chunks(pattern: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, documents, size = WordNumbers(pattern), [], 0
+        words, ids, numbers, size = WordNumbers(pattern), [], [], 0
 
         def chunk() -> pa.RecordBatch:
-            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("numbers", pa.list_(pa.int32()))]))
+            ends = np.cumsum([0, *map(len, numbers)], dtype=np.int32)
+            rows = pa.StructArray.from_arrays(
+                [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(numbers)))], ["doc_id", "numbers"])
             return pa.RecordBatch.from_pydict({"words": pa.array([list(words.numbers)], pa.list_(pa.string())),
-                                               "documents": pa.array([documents], kind)})
+                                               "documents": pa.ListArray.from_arrays([0, len(rows)], rows)})
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 text = text.as_py()
-                documents.append({"doc_id": doc_id, "numbers": words.of_document(text)})
+                ids.append(doc_id)
+                numbers.append(words.of_document(text))
                 size += len(text) + 100
                 if size >= CHUNK:
                     yield chunk()
-                    words, documents, size = WordNumbers(pattern), [], 0
-        if documents:
+                    words, ids, numbers, size = WordNumbers(pattern), [], [], 0
+        if ids:
             yield chunk()
 
     return pack
