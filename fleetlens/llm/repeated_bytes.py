@@ -139,7 +139,9 @@ def drop_repeated_bytes(documents: DataFrame) -> DataFrame:
     document = ["doc_id", "variant"]
     unsettled = runs.where("not repeated").groupBy(*document).agg(F.collect_set("start").alias("runs"))
     windows = keyed.join(unsettled, document).select("doc_id", "text", "runs").mapInArrow(_windows_of_runs, WINDOWS)
-    first = F.min(F.struct(*PLACE)).over(Window.partitionBy("anchor", "offset", "hash"))
+    # Dealt out by anchor and stretch, neighbouring windows stay together, which halves the compressed shuffle.
+    windows = windows.withColumn("stretch", F.shiftright("offset", 4)).repartition("anchor", "stretch")
+    first = F.min(F.struct(*PLACE)).over(Window.partitionBy("anchor", "stretch", "offset", "hash"))
     later = windows.withColumn("first", first).where(F.struct(*PLACE) != F.col("first"))
     span = lambda start, end: (F.shiftleft(start.cast("long"), 32) + end).alias("span")
     spans = (runs.where("repeated").select(*document, span(F.col("start"), F.col("last") + LENGTH))
