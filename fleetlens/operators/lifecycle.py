@@ -35,7 +35,7 @@ NORMALIZED_COLUMNS = ["area", "event_id", "chain_id", "event_type", "event_time"
 
 
 def _stripped(col: Column) -> Column:
-    return F.when(col.startswith(PREFIX), F.substring(col, len(PREFIX) + 1, 1 << 20)).otherwise(col)
+    return F.when(col.startswith(PREFIX), F.substring(col, F.lit(len(PREFIX) + 1), F.length(col))).otherwise(col)
 
 
 def normalize_events(vm_events: DataFrame, offset_hours: int = 8) -> DataFrame:
@@ -60,7 +60,8 @@ def _ranked_halves(events: DataFrame, family: str, keys: list[str]) -> DataFrame
     return halves.withColumn("k", F.row_number().over(order))
 
 
-def _pair(events: DataFrame, family: str, keys: list[str]) -> DataFrame:
+def pair_halves(events: DataFrame, family: str, keys: list[str]) -> DataFrame:
+    """The k-th begin half of each key joined to its k-th end half, in the order of their event ids."""
     ranked = _ranked_halves(events, family, keys)
     b = ranked.filter("is_begin").select(*keys, "k", *[F.col(c).alias(f"b_{c}") for c in NORMALIZED_COLUMNS
                                                         if c not in keys])
@@ -75,7 +76,7 @@ def _first_arrived(col: str) -> Column:
 
 def _pair_vm_moves(events: DataFrame, family: str) -> DataFrame:
     keys = ["area", "chain_id", "vm_id"]
-    p = _pair(events, family, keys)
+    p = pair_halves(events, family, keys)
     return p.select(
         *keys, F.col("b_event_id").alias("begin_event_id"), F.col("e_event_id").alias("end_event_id"),
         F.lit(family).alias("event_type"), F.col("b_event_time").alias("event_time"),
@@ -100,7 +101,7 @@ def pair_clones(events: DataFrame) -> DataFrame:
     The source VM (id, name, host) and the time always come from the begin half.
     """
     keys = ["area", "chain_id"]
-    p = _pair(events, "clone", keys)
+    p = pair_halves(events, "clone", keys)
     return p.select(
         *keys, F.col("b_vm_id").alias("vm_id"), F.col("b_event_id").alias("begin_event_id"),
         F.col("e_event_id").alias("end_event_id"), F.lit("clone").alias("event_type"),

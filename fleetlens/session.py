@@ -41,7 +41,7 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
     Only a session without one (a local run or a test) gets ``fallback``, or a
     fresh private folder when no fallback is given, registered as its
-    checkpoint folder.
+    checkpoint folder. A cluster without the setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not fallback and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = fallback or tempfile.mkdtemp(prefix="fleetlens-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root

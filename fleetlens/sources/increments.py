@@ -18,15 +18,6 @@ from pyspark.sql.utils import AnalysisException
 OFFSET_SCHEMA = "area string, id bigint, cid bigint"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Beyond the bound the join stays a shuffle join, which scales with the data.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def union_sites(frames: dict[str, DataFrame]) -> DataFrame:
     """One extract per site, each row tagged with its site as ``area``."""
     out = None
@@ -40,10 +31,10 @@ def read_increment(df: DataFrame, offsets: DataFrame, column: str = "event_id")
     """Rows strictly above their site's stored offset; a site without one starts at 0.
 
     Offsets of sites absent from ``df`` are ignored. The offsets table has one
-    row per site and is broadcast after a size check.
+    row per site, so Spark broadcasts it by its size.
     """
     offs = offsets.select(F.col("area"), F.col("id").alias("__offset")).dropDuplicates(["area"])
-    return (df.join(broadcast_if_small(offs), "area", "left")
+    return (df.join(offs, "area", "left")
             .filter(F.col(column) > F.coalesce(F.col("__offset"), F.lit(0)))
             .drop("__offset"))
 
@@ -79,7 +70,10 @@ class OffsetStore:
     def _read(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(os.path.join(self.path, name))
-        except AnalysisException:
+        except AnalysisException as error:
+            # Only a folder that doesn't exist yet means a first run; anything else must not restart from nothing.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current_version(self) -> int:
@@ -105,11 +99,12 @@ class OffsetStore:
         return df.filter(F.col("version") == version).drop("version")
 
     def commit(self, offsets: DataFrame, companions: dict[str, DataFrame] | None = None) -> int:
-        """Write a new version: companions first, the offsets last (which makes it current)."""
+        """Write a new version: companions first, the offsets last (which makes it current).
+
+        A version's folder is replaced as a whole, so what a broken-off commit left behind doesn't count twice.
+        """
         version = self.current_version() + 1
         for name, df in (companions or {}).items():
-            (df.withColumn("version", F.lit(version))
-             .write.mode("append").partitionBy("version").parquet(os.path.join(self.path, name)))
-        (offsets.select("area", "id", "cid").withColumn("version", F.lit(version))
-         .write.mode("append").partitionBy("version").parquet(os.path.join(self.path, "offsets")))
+            df.write.mode("overwrite").parquet(os.path.join(self.path, name, f"version={version}"))
+        offsets.select("area", "id", "cid").write.mode("overwrite").parquet(os.path.join(self.path, "offsets", f"version={version}"))
         return version

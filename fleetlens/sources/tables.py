@@ -53,8 +53,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def stream_path(path: str) -> str:
-    """A path a file stream can watch: a landing folder as it is, a single landed file as a glob."""
-    return path if os.path.isdir(path) else f"{path.rstrip('/')}*"
+    """A path a file stream can watch: a single landed file as a glob that only it matches, any other path as it is."""
+    return f"{path[:-1]}[{path[-1]}]" if path.endswith(".parquet") else path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

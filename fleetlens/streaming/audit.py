@@ -120,7 +120,7 @@ class AuditLogStream:
             backing = self.disk_backing.join(touched, _VM, "left_semi")
             log = au.audit_log(feeds["vm_changes"], feeds["disk_changes"], feeds["vm_names"], backing,
                                self.prefix).select(*au.AUDIT_COLUMNS)
-            state = au.vm_state(feeds["vm_changes"], feeds["vm_names"]).select(*INVENTORY_COLUMNS)
+            state = au.vm_state(feeds["vm_changes"], feeds["vm_names"], prefix=self.prefix).select(*INVENTORY_COLUMNS)
             self._emit(log, "audit", AUDIT_DDL, ["area", "id"], touched, buckets, batch_id)
             self._emit(state, "inventory", INVENTORY_DDL, _VM, touched, buckets, batch_id)
         finally:

@@ -1,24 +1,19 @@
 """Begin and end halves of lifecycle operations paired on a stream.
 
-Events are read as a file stream, normalized as in the batch job, and the
-begin/end halves of relocations, migrations and clones are grouped by
-``(area, chain_id)``, the task chain both halves share. Each group keeps its
-waiting halves in checkpointed state (``applyInPandasWithState``); a new
-half pairs with the oldest waiting half of the other side of its family and
-key (``vm_id`` for moves, the chain alone for clones), k-th with k-th in
-``event_id`` order as in the batch pairing. A half waits at most ``bound``
-of event time: once the watermark passes its time plus the bound it is
-emitted as ``expired``. State therefore holds only halves younger than the
-bound, whatever the size of the log.
+Every micro-batch pairs its halves, and those still waiting from earlier ones,
+exactly as the batch job does. A half without a partner waits in a stored table.
+How long is counted from its arrival, not from its own time, so a half that
+arrives late still finds its partner. Once the stream's newest event is
+``bound`` later than it was on arrival, the half is given out as ``expired``.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetlens.operators import lifecycle as lc
 from fleetlens.session import scratch_path
@@ -28,109 +23,81 @@ BOUND = "1 hour"
 PAIR_DDL = ("area string, chain_id bigint, family string, vm_id bigint, begin_event_id bigint, "
             "end_event_id bigint, begin_time timestamp, end_time timestamp, status string")
 PAIR_COLUMNS = [c.split()[0] for c in PAIR_DDL.split(", ")]
-STATE_DDL = "pending string"
 
 
-def _bound_ms(bound: str) -> int:
-    amount, unit = bound.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(amount) * scale * 1000)
-
-
-def half_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                bound: str = BOUND) -> DataFrame:
-    """Normalized begin/end halves with their family, side and event time, watermarked by ``bound``."""
-    reader = spark.readStream.schema(schema_of("vm_events"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = lc.normalize_events(reader.parquet(stream_path(path)))
-    family = F.lit(None).cast("string")
-    for name, (begin, end) in lc.FAMILIES.items():
-        family = F.when(F.col("event_type").isin(begin, end), F.lit(name)).otherwise(family)
-    begins = [begin for begin, _ in lc.FAMILIES.values()]
-    return (events.withColumn("family", family).filter(F.col("family").isNotNull())
-            .select("area", "chain_id", "event_id", "family", F.col("event_type").isin(begins).alias("is_begin"),
-                    "vm_id", F.col("event_time").cast("timestamp").alias("ts"))
-            .withWatermark("ts", bound))
-
-
-def pair_halves(bound_ms: int, columns: list[str]):
-    """The per-group state function: pair what can be paired, expire what waited too long.
-
-    It is self-contained (standard library and pandas only) so that Python
-    workers can run it without this package installed.
-    """
-    import json
-
-    import pandas as pd
-
-    def pair_key(half):
-        return half["family"], None if half["family"] == "clone" else half["vm_id"]
-
-    def record(area, chain_id, begin, end, status):
-        first = begin or end
-        return {"area": area, "chain_id": chain_id, "family": first["family"], "vm_id": first["vm_id"],
-                "begin_event_id": begin["event_id"] if begin else None,
-                "end_event_id": end["event_id"] if end else None,
-                "begin_time": pd.Timestamp(begin["ts"], unit="ms") if begin else None,
-                "end_time": pd.Timestamp(end["ts"], unit="ms") if end else None, "status": status}
-
-    def step(key, frames, state):
-        area, chain_id = key
-        pending = json.loads(state.get[0]) if state.exists else []
-        if not state.hasTimedOut:
-            for pdf in frames:
-                for row in pdf[["event_id", "family", "is_begin", "vm_id", "ts"]].itertuples(index=False):
-                    pending.append({"event_id": int(row.event_id), "family": row.family,
-                                    "is_begin": bool(row.is_begin),
-                                    "vm_id": None if pd.isna(row.vm_id) else int(row.vm_id),
-                                    "ts": int(pd.Timestamp(row.ts).value // 1_000_000)})
-        out, waiting = [], []
-        groups = {}
-        for half in sorted(pending, key=lambda h: h["event_id"]):
-            groups.setdefault(pair_key(half), ([], []))[0 if half["is_begin"] else 1].append(half)
-        for begins, ends in groups.values():
-            n = min(len(begins), len(ends))
-            out.extend(record(area, chain_id, b, e, "paired") for b, e in zip(begins[:n], ends[:n]))
-            waiting.extend(begins[n:] + ends[n:])
-        watermark = state.getCurrentWatermarkMs()
-        kept = []
-        for half in waiting:
-            if watermark > 0 and half["ts"] + bound_ms < watermark:
-                out.append(record(area, chain_id, half if half["is_begin"] else None,
-                                  None if half["is_begin"] else half, "expired"))
-            else:
-                kept.append(half)
-        if kept:
-            state.update((json.dumps(kept),))
-            state.setTimeoutTimestamp(min(h["ts"] for h in kept) + bound_ms + 1)
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-
-    return step
-
-
-def paired_stream(halves: DataFrame, bound: str = BOUND) -> DataFrame:
-    return halves.groupBy("area", "chain_id").applyInPandasWithState(
-        pair_halves(_bound_ms(bound), PAIR_COLUMNS), PAIR_DDL, STATE_DDL, "append", GroupStateTimeout.EventTimeTimeout)
+def _pairs(halves: DataFrame) -> DataFrame:
+    """The batch pairings of all families in the shape of the stream's output."""
+    parts = []
+    for family in lc.FAMILIES:
+        keys = ["area", "chain_id"] if family == "clone" else ["area", "chain_id", "vm_id"]
+        pairs = lc.pair_halves(halves, family, keys)
+        vm_id = F.col("b_vm_id" if family == "clone" else "vm_id")
+        parts.append(pairs.select("area", "chain_id", F.lit(family).alias("family"), vm_id.alias("vm_id"),
+                                  F.col("b_event_id").alias("begin_event_id"), F.col("e_event_id").alias("end_event_id"),
+                                  F.col("b_event_time").cast("timestamp").alias("begin_time"),
+                                  F.col("e_event_time").cast("timestamp").alias("end_time"), F.lit("paired").alias("status")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def lonely(halves: DataFrame, status: str) -> DataFrame:
+    """Halves without a partner in the shape of the stream's output."""
+    family = F.coalesce(*[F.when(F.col("event_type").isin(*types), name) for name, types in lc.FAMILIES.items()])
+    begins = F.col("event_type").isin([begin for begin, _ in lc.FAMILIES.values()])
+    time = F.col("event_time").cast("timestamp")
+    return halves.select("area", "chain_id", family.alias("family"), "vm_id",
+                         F.when(begins, F.col("event_id")).alias("begin_event_id"), F.when(~begins, F.col("event_id")).alias("end_event_id"),
+                         F.when(begins, time).alias("begin_time"), F.when(~begins, time).alias("end_time"), F.lit(status).alias("status"))
+
+
+def _waiting_path(checkpoint_dir: str, batch_id: int) -> str:
+    return os.path.join(checkpoint_dir, "waiting", str(batch_id))
+
+
+def _pair_batch(out_dir: str, checkpoint_dir: str, bound: str):
+    """What is done with each micro-batch. Its files carry its number, so a repeated batch replaces its own."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        types = [half for pair in lc.FAMILIES.values() for half in pair]
+        halves = lc.normalize_events(batch).where(F.col("event_type").isin(types)).withColumn("arrived", F.lit(None).cast("timestamp_ntz"))
+        if batch_id:
+            halves = halves.unionByName(batch.sparkSession.read.schema(halves.schema).parquet(_waiting_path(checkpoint_dir, batch_id - 1)))
+        halves = halves.persist()
+        try:
+            newest = halves.agg(F.max(F.greatest("event_time", "arrived"))).first()[0]
+            left = lc.unpaired_halves(halves).withColumn("newest", F.lit(newest).cast("timestamp_ntz"))
+            over = F.coalesce(F.col("arrived") + F.expr(f"interval {bound}") < F.col("newest"), F.lit(False))
+            (_pairs(halves).unionByName(lonely(left.where(over), "expired"))
+             .write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}")))
+            (left.where(~over).withColumn("arrived", F.coalesce("arrived", "newest")).drop("newest")
+             .write.mode("overwrite").parquet(_waiting_path(checkpoint_dir, batch_id)))
+        finally:
+            halves.unpersist()
+
+    return process
 
 
 def run_pair_stream(spark: SparkSession, events_path: str, out_dir: str, checkpoint_dir: str,
                     bound: str = BOUND, max_files_per_trigger: int | None = None,
                     available_now: bool = True, processing_time: str = "1 minute"):
     """Start (or resume) the pairing stream into a Parquet folder; returns the started query."""
-    writer = (paired_stream(half_stream(spark, events_path, max_files_per_trigger, bound), bound)
-              .writeStream.format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    reader = spark.readStream.schema(schema_of("vm_events"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (reader.parquet(stream_path(events_path)).writeStream.foreachBatch(_pair_batch(out_dir, checkpoint_dir, bound))
+              .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
+def waiting_halves(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> DataFrame:
+    """The halves that still waited after a micro-batch."""
+    return lonely(spark.read.parquet(_waiting_path(checkpoint_dir, batch_id)), "waiting")
+
+
 def pair_events_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the landed events through the pairing and return every emitted pair or expired half."""
+    """Stream the landed events through the pairing; return all pairs, and the expired and still waiting halves."""
     work = scratch_path(spark, "pair-events-stream")
-    out = os.path.join(work, "pairs")
-    run_pair_stream(spark, table_path(root, "vm_events"), out, os.path.join(work, "checkpoint")).awaitTermination()
-    return spark.read.schema(PAIR_DDL).parquet(out)
+    out, checkpoint = os.path.join(work, "pairs"), os.path.join(work, "checkpoint")
+    query = run_pair_stream(spark, table_path(root, "vm_events"), out, checkpoint)
+    query.awaitTermination()
+    emitted = spark.read.schema(PAIR_DDL).parquet(out).select(PAIR_COLUMNS)
+    return emitted.unionByName(waiting_halves(spark, checkpoint, query.lastProgress["batchId"]))

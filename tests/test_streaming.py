@@ -143,3 +143,21 @@ def test_pair_stream_pairs_like_batch_and_expires_lonely_halves(spark, tmp_path)
     assert paired == want == {("relocate", 1, 2), ("clone", 3, 5), ("relocate", 7, 8)}
     expired = {(r.family, r.begin_event_id) for r in got.filter("status = 'expired'").collect()}
     assert expired == {("clone", 4), ("migrate", 6)}
+
+
+def test_pair_stream_finds_every_batch_pair_in_many_files(spark, data_dir, tmp_path):
+    table = pq.read_table(os.path.join(data_dir, "sf0.001", "vm_events.parquet")).sort_by("event_id")
+    place = pa.array(range(table.num_rows))
+    size = table.num_rows // 12 + 1
+    flat, out, ckpt = str(tmp_path / "events"), str(tmp_path / "pairs"), str(tmp_path / "checkpoint")
+    _land(table, flat, [pc.equal(pc.divide(place, size), k) for k in range(12)])
+    query = pair_stream.run_pair_stream(spark, flat, out, ckpt, max_files_per_trigger=1)
+    query.awaitTermination()
+    got = spark.read.schema(pair_stream.PAIR_DDL).parquet(out).select(pair_stream.PAIR_COLUMNS)
+    got = got.unionByName(pair_stream.waiting_halves(spark, ckpt, query.lastProgress["batchId"])).collect()
+    events = lc.normalize_events(spark.read.schema(schema_of("vm_events")).parquet(flat))
+    want = {(r.begin_event_id, r.end_event_id) for fn in (lc.pair_relocations, lc.pair_migrations, lc.pair_clones)
+            for r in fn(events).collect()}
+    assert {(r.begin_event_id, r.end_event_id) for r in got if r.status == "paired"} == want
+    lonely = sorted(r.begin_event_id or r.end_event_id for r in got if r.status != "paired")
+    assert lonely == sorted(r.event_id for r in lc.unpaired_halves(events).collect())
