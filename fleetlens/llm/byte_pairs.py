@@ -78,18 +78,18 @@ def merge_fold(path: str, word: Column) -> Column:
     # In Latin-1 each byte is one character.
     as_bytes = F.transform(F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), ""), lambda c: F.get(byte_ids, F.ascii(c)))
 
-    def rank(left: Column, right: Column) -> Column:
-        cell = F.get(offsets, left).bitwiseXOR(right)
-        return F.when(F.get(owners, cell) == left, F.get(merged, cell))
-
     def merge(ids: Column, _: Column) -> Column:
-        def joined(low: Column, at: Column) -> Column:
-            """The tokens with the one at position ``at`` replaced by ``low`` and the next one left out."""
-            return F.filter(F.transform(ids, lambda x, i: F.when(i + 1 == at, low).otherwise(x)), lambda _, i: i != at)
+        def pair(left: Column, at: Column) -> Column:
+            """The rank and, in the low 32 bits, the position of a pair: the smallest is the leftmost of lowest rank."""
+            cell = F.get(offsets, left).bitwiseXOR(F.get(ids, at + 1))
+            return F.when(F.get(owners, cell) == left, F.shiftleft(F.get(merged, cell).cast("long"), 32) + at)
+
+        def joined(best: Column) -> Column:
+            at, token = best.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"), F.shiftright(best, 32).cast("int")
+            return F.concat(F.slice(ids, F.lit(1), at), F.array(token), F.slice(ids, at + 3, F.size(ids)))
 
-        pairs = F.zip_with(ids, F.slice(ids, F.lit(2), F.size(ids)), rank)
-        return let(pairs, lambda p: let(F.array_min(p), lambda low: F.when(low.isNull(), ids).otherwise(
-            let(F.array_position(p, low).cast("int"), lambda at: joined(low, at)))))
+        # Spark's array_position leaves its loop by an exception, which costs more than all the rest.
+        return let(F.array_min(F.transform(ids, pair)), lambda best: F.when(best.isNull(), ids).otherwise(joined(best)))
 
     return F.aggregate(F.sequence(F.lit(2), F.greatest(F.octet_length(word), F.lit(2))), as_bytes, merge)
 
