@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audit as au
-from fleetlens.session import materialize
+from fleetlens.session import materialize, scratch_path
 from fleetlens.operators import lifecycle as lc
 from fleetlens.sources.increments import OffsetStore, advance_offsets, read_increment
-from fleetlens.sources.sinks import topic_records
+from fleetlens.sources.sinks import topic_records, write_topic
 from fleetlens.sources.tables import Tables
 
 
@@ -112,8 +112,10 @@ def change_messages(spark, root):
 
 
 def vm_audit_log_build(spark, root):
-    """The audit log the build job stores (same rows and values as :func:`audit_log`)."""
-    return audit_log(spark, root).select(*au.AUDIT_COLUMNS)
+    """Store the audit log and the inventory, and return the log as stored (the rows of :func:`audit_log`)."""
+    paths = run_vm_audit_log_build(spark, root, scratch_path(spark, "audit-build"))
+    schema = audit_log(spark, root).select(*au.AUDIT_COLUMNS).schema
+    return spark.read.schema(schema).parquet(paths["audit"]).select(*au.AUDIT_COLUMNS)
 
 
 def run_vm_audit_log_build(spark: SparkSession, root: str, out: str) -> dict[str, str]:
@@ -148,10 +150,11 @@ def change_increment(audit: DataFrame, state: DataFrame, offsets: DataFrame, off
 
 
 def vm_change_publish(spark, root):
-    """All change messages, as one run from empty offsets publishes them."""
-    log, state = _log_and_state(spark, root)
-    empty = spark.createDataFrame([], "area string, id bigint, cid bigint")
-    return change_increment(log, state, empty)[0]
+    """Publish all change messages in one run from empty offsets, and return them as published."""
+    out = scratch_path(spark, "change-publish")
+    run_vm_change_publish(spark, *_log_and_state(spark, root), os.path.join(out, "state"), out)
+    messages = spark.read.schema("area string, id bigint, value string").parquet(os.path.join(out, "messages"))
+    return messages.drop("batch")
 
 
 def run_vm_change_publish(spark: SparkSession, audit: DataFrame, state: DataFrame, state_dir: str,
@@ -168,7 +171,9 @@ def run_vm_change_publish(spark: SparkSession, audit: DataFrame, state: DataFram
 
 
 def publish_events(spark: SparkSession, root: str, topic: str = "vm-events") -> DataFrame:
-    """Change and lifecycle messages on one topic, unkeyed (``topic, key, value, kind``)."""
+    """Write change and lifecycle messages to one topic's folder, unkeyed, and return them as written (``topic, key, value, kind``)."""
     changes = change_messages(spark, root)
     lifecycle = lc.lifecycle_messages(lc.normalize_events(Tables(spark, root).vm_events))
-    return topic_records({"change": changes, "lifecycle": lifecycle}, topic)
+    records, out = topic_records({"change": changes, "lifecycle": lifecycle}, topic), scratch_path(spark, topic)
+    write_topic(records, out)
+    return spark.read.schema(records.schema).parquet(out)

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import lifecycle as lc
+from fleetlens.session import scratch_path
 from fleetlens.sources.increments import OffsetStore, advance_offsets, read_increment
 from fleetlens.sources.tables import Tables
 
 CARRY_SCHEMA = ("area string, event_id bigint, chain_id bigint, event_type string, event_time timestamp_ntz, "
                 "username string, vm_id bigint, vm_name string, host_name string, datastore_name string")
 MESSAGE_COLUMNS = ["area", "chain_id", "event_type", "begin_event_id", "value"]
+MESSAGE_SCHEMA = "area string, chain_id bigint, event_type string, begin_event_id bigint, value string"
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -60,10 +62,10 @@ def lifecycle_increment(vm_events: DataFrame, offsets: DataFrame, carried: DataF
 
 
 def vm_lifecycle_publish(spark: SparkSession, root: str) -> DataFrame:
-    """All lifecycle messages of the log, as one run from empty offsets publishes them."""
-    empty_offsets = spark.createDataFrame([], "area string, id bigint, cid bigint")
-    empty_carry = spark.createDataFrame([], CARRY_SCHEMA)
-    return lifecycle_increment(Tables(spark, root).vm_events, empty_offsets, empty_carry)["messages"]
+    """Publish all lifecycle messages of the log in one run from empty offsets, and return them as published."""
+    out = scratch_path(spark, "lifecycle-publish")
+    run_lifecycle_publish(spark, Tables(spark, root).vm_events, os.path.join(out, "state"), out)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(out, "messages")).drop("batch")
 
 
 def run_lifecycle_publish(spark: SparkSession, vm_events: DataFrame, state_dir: str, out_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import audit as au
 from fleetlens.plans import audit, health, metrics
+from fleetlens.sources import sinks
 
 from helpers import assert_same_rows, spark_rows
 
@@ -22,7 +23,7 @@ def test_audit_log_build_stores_the_log_and_inventory(spark, data_dir, tmp_path)
     for _ in range(2):
         paths = audit.run_vm_audit_log_build(spark, root, out)
         stored = spark.read.parquet(paths["audit"]).select(*au.AUDIT_COLUMNS)
-        assert_same_rows(spark_rows(stored), spark_rows(audit.vm_audit_log_build(spark, root)))
+        assert_same_rows(spark_rows(stored), spark_rows(audit.audit_log(spark, root).select(*au.AUDIT_COLUMNS)))
         inventory = spark.read.parquet(paths["inventory"])
         want = audit.vm_state(spark, root)
         assert_same_rows(spark_rows(inventory.select(*want.columns)), spark_rows(want))
@@ -34,7 +35,7 @@ def test_metric_index_stores_one_line_per_document(spark, data_dir, tmp_path):
     for _ in range(2):
         metrics.run_jvm_metric_index(spark, root, out)
         stored = spark.read.text(out).groupBy("index", "doc_type").agg(F.count(F.lit(1)).alias("n_docs"))
-        assert_same_rows(spark_rows(stored), spark_rows(metrics.write_daily_index(spark, root)))
+        assert_same_rows(spark_rows(stored), spark_rows(sinks.daily_index_counts(metrics.metric_documents(spark, root))))
     docs = sorted(r.value for r in spark.read.text(out).collect())
     assert docs == sorted(r.doc for r in metrics.jvm_metric_index(spark, root).collect())
 
