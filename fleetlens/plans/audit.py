@@ -128,9 +128,8 @@ def run_vm_audit_log_build(spark: SparkSession, root: str, out: str) -> dict[str
     facts = materialize(au.vm_facts(vm_changes, vm_names), "facts")
     log = au.audit_log(vm_changes, disk_changes, vm_names, disk_backing, facts=facts).select(*au.AUDIT_COLUMNS)
     paths = {"audit": os.path.join(out, "audit"), "inventory": os.path.join(out, "inventory")}
-    # Every task writes its own rows into their site folders; no task gathers a
-    # whole site, however large that site is.
-    (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalancing gives few large files per site, and splits a large site over several tasks.
+    (log.hint("rebalance", F.col("area")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("area").parquet(paths["audit"]))
     (au.vm_state(vm_changes, vm_names, facts=facts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("area").parquet(paths["inventory"]))
