@@ -363,14 +363,14 @@ def run_fleet_health(spark: SparkSession, root: str, out: str) -> dict[str, str]
     paths = {"views": staged}
     for spec in CHECKS:
         path = os.path.join(out, "details", spec.name)
-        (spec.build(inputs).withColumn("snapshot_day", F.to_date("snapshot_ts"))
+        (spec.build(inputs).withColumn("snapshot_day", F.to_date("snapshot_ts")).hint("rebalance", F.col("snapshot_day"))
          .write.mode("overwrite").partitionBy("snapshot_day").parquet(path))
         paths[spec.name] = path
     stored = [CheckSpec(s.name, (lambda path: (lambda _i: spark.read.parquet(path).drop("snapshot_day")))(
         paths[s.name]), s.perf) for s in CHECKS]
     report = fleet_health_from(inputs, stored)
     verdict_path = os.path.join(out, "verdicts")
-    (report.withColumn("snapshot_day", F.to_date("snapshot_ts"))
+    (report.withColumn("snapshot_day", F.to_date("snapshot_ts")).hint("rebalance", F.col("snapshot_day"))
      .write.mode("overwrite").partitionBy("snapshot_day").parquet(verdict_path))
     paths["verdicts"] = verdict_path
     q_all = None
