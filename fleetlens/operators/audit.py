@@ -52,7 +52,7 @@ def _row_id(seq: Column, position: Column) -> Column:
     return seq * 8 + position + 1
 
 
-def _fact_id(seq: Column) -> Column:
+def ip_fact_id(seq: Column) -> Column:
     """Log position of an IP fact: just after the hardware rows of the same change."""
     return seq * 8 + IP_POSITION + 1
 
@@ -228,8 +228,8 @@ def _ip_at(row_id: Column, op_type: Column) -> Column:
     with is the latest fact before it that the VM's state had recorded, else
     ``'-1'``.
     """
-    c_id = _fact_id(F.col("last_ip_seq"))
-    a_id = _fact_id(F.col("activation_seq"))
+    c_id = ip_fact_id(F.col("last_ip_seq"))
+    a_id = ip_fact_id(F.col("activation_seq"))
     c_after = c_id.isNotNull() & (c_id > row_id)
     a_after = (op_type == 2) & a_id.isNotNull() & (a_id > row_id)
     c_before = c_id.isNotNull() & (c_id < row_id) & F.col("insert_seq").isNotNull() & (
@@ -262,9 +262,9 @@ def _ip_history_at(rows: DataFrame, vm_changes: DataFrame, facts: DataFrame) ->
     """
     changes = _ip_change_updates(vm_changes).join(facts.select(*_VM, "insert_seq"), _VM, "inner") \
         .filter(F.col("seq") > F.col("insert_seq")) \
-        .select(*_VM, _fact_id(F.col("seq")).alias("pos_key"), F.col("after.ip_address").alias("fact_ip"))
+        .select(*_VM, ip_fact_id(F.col("seq")).alias("pos_key"), F.col("after.ip_address").alias("fact_ip"))
     acts = facts.filter(F.col("activation_seq").isNotNull()).select(
-        *_VM, _fact_id(F.col("activation_seq")).alias("pos_key"), F.col("activation_ip").alias("fact_ip"))
+        *_VM, ip_fact_id(F.col("activation_seq")).alias("pos_key"), F.col("activation_ip").alias("fact_ip"))
     fact_rows = changes.unionByName(acts).select(*_VM, "pos_key", "fact_ip",
                                                  F.lit(None).cast("bigint").alias("__rid"))
     probe = rows.select(*_VM, F.col("row_id").alias("pos_key"), F.lit(None).cast("string").alias("fact_ip"),
@@ -330,15 +330,14 @@ def backfill_names(vm_changes: DataFrame, vm_names: DataFrame) -> DataFrame:
             .select("area", "seq", "hd_type", "vm_id", F.col("first_name").alias("vm_name")))
 
 
-def vm_state(vm_changes: DataFrame, vm_names: DataFrame, seed: DataFrame | None = None,
-             prefix: str = SITE_PREFIX, facts: DataFrame | None = None) -> DataFrame:
+def vm_state(vm_changes: DataFrame, vm_names: DataFrame, prefix: str = SITE_PREFIX,
+             facts: DataFrame | None = None) -> DataFrame:
     """Current inventory: one row per VM ever inserted.
 
     Status is ``drop`` once deleted, ``exist`` once activated, else ``create``.
     The IP is the later of the activation IP and the last logged IP change
-    after the insert. ``seed`` optionally supplies rows for VMs inserted before
-    the feeds begin (status ``init``); feed facts override it. ``facts`` may
-    pass in :func:`vm_facts` of the same feeds, already computed.
+    after the insert. ``facts`` may pass in :func:`vm_facts` of the same feeds,
+    already computed.
     """
     facts = facts if facts is not None else vm_facts(vm_changes, vm_names, prefix)
     f = facts.filter(F.col("insert_seq").isNotNull())
@@ -349,14 +348,9 @@ def vm_state(vm_changes: DataFrame, vm_names: DataFrame, seed: DataFrame | None
           .when(c_ok, F.col("last_ip")).when(a_ok, F.col("activation_ip")))
     status = (F.when(F.col("delete_seq").isNotNull(), F.lit("drop"))
               .when(a_ok, F.lit("exist")).otherwise(F.lit("create")))
-    state = f.select("area", "vm_id", F.coalesce("first_name", F.lit(NO_NAME)).alias("vm_name"),
-                     ip.alias("ip_addr"), status.alias("status"), F.col("insert_ts").alias("create_time"),
-                     F.col("delete_ts").alias("drop_time"))
-    if seed is not None:
-        seeded = seed.select("area", "vm_id", "vm_name", "ip_addr", "status", "create_time", "drop_time") \
-            .join(state.select(*_VM), _VM, "left_anti")
-        state = state.unionByName(seeded)
-    return state
+    return f.select("area", "vm_id", F.coalesce("first_name", F.lit(NO_NAME)).alias("vm_name"),
+                    ip.alias("ip_addr"), status.alias("status"), F.col("insert_ts").alias("create_time"),
+                    F.col("delete_ts").alias("drop_time"))
 
 
 def disk_added(disk_changes: DataFrame, disk_backing: DataFrame) -> DataFrame:
@@ -381,16 +375,8 @@ def disk_resized(disk_changes: DataFrame) -> DataFrame:
         "lun_uuid", "event_time")
 
 
-def audit_log(vm_changes: DataFrame, disk_changes: DataFrame, vm_names: DataFrame, disk_backing: DataFrame,
-              prefix: str = SITE_PREFIX, facts: DataFrame | None = None) -> DataFrame:
-    """The whole 14-column audit log with every amendment applied.
-
-    ``facts`` may pass in :func:`vm_facts` of the same feeds, already stored,
-    so that a job also building the inventory aggregates the feeds once.
-    """
-    facts = facts if facts is not None else vm_facts(vm_changes, vm_names, prefix)
-    hw = _hardware_rows(vm_changes)
-    settle = _settle_facts(hw, facts)
+def written_rows(vm_changes: DataFrame, disk_changes: DataFrame, disk_backing: DataFrame) -> DataFrame:
+    """Every log row in one shape, as first written, with its position in the log as ``row_id``."""
     nulls = {"comment": "string", "own_ip": "string", "vdevice_id": "bigint", "update_key": "bigint",
              "lun_uuid": "string"}
 
@@ -401,10 +387,22 @@ def audit_log(vm_changes: DataFrame, disk_changes: DataFrame, vm_names: DataFram
 
     added = _disk_added_rows(disk_changes, disk_backing)
     rows = (shaped(_created_rows(vm_changes)).unionByName(shaped(_deleted_rows(vm_changes)))
-            .unionByName(shaped(hw)).unionByName(shaped(_ip_rows(vm_changes)))
+            .unionByName(shaped(_hardware_rows(vm_changes))).unionByName(shaped(_ip_rows(vm_changes)))
             .unionByName(shaped(added)).unionByName(shaped(_disk_removed_rows(disk_changes, added)))
             .unionByName(shaped(_disk_resized_rows(disk_changes))))
-    rows = rows.withColumn("row_id", _row_id(F.col("seq"), F.col("pos")))
+    return rows.withColumn("row_id", _row_id(F.col("seq"), F.col("pos")))
+
+
+def audit_log(vm_changes: DataFrame, disk_changes: DataFrame, vm_names: DataFrame, disk_backing: DataFrame,
+              prefix: str = SITE_PREFIX, facts: DataFrame | None = None) -> DataFrame:
+    """The whole 14-column audit log with every amendment applied.
+
+    ``facts`` may pass in :func:`vm_facts` of the same feeds, already stored,
+    so that a job also building the inventory aggregates the feeds once.
+    """
+    facts = facts if facts is not None else vm_facts(vm_changes, vm_names, prefix)
+    rows = written_rows(vm_changes, disk_changes, disk_backing)
+    settle = _settle_facts(_hardware_rows(vm_changes), facts)
     j = rows.join(facts, _VM, "left").join(settle, _VM + ["hd_type"], "left")
     created = (F.col("op_type") == 2) & F.col("hd_type").isin([h for h, _, _ in HARDWARE])
     settles = F.col("op_type").isin(1, 2) & F.col("hd_type").isin([h for h, _, _ in HARDWARE]) & (

@@ -118,6 +118,23 @@ def power_events(events: DataFrame) -> DataFrame:
                     "event_time", "username", "vm_name"))
 
 
+def vm_outages(power: DataFrame) -> DataFrame:
+    """When each VM was down: from the shutdown that stopped it to the next start or reboot.
+
+    Only the events at which a VM changes between up and down matter, so each
+    outage is one such event and the time of the next one. ``up_ts`` is NULL
+    while the VM is still down.
+    """
+    order = Window.partitionBy("area", "vm_id").orderBy("event_time", "event_id")
+    down = F.col("event_type") == "shutdown"
+    turns = (power.withColumn("down", down).withColumn("was_down", F.lag("down", 1, False).over(order))
+             .filter(F.col("down") != F.col("was_down")))
+    return (turns.withColumn("up_ts", F.lead("event_time").over(order)).filter("down")
+            .select("area", "vm_id", F.col("event_id").alias("down_event_id"), F.col("event_time").alias("down_ts"),
+                    "up_ts", F.timestamp_diff("SECOND", F.col("event_time"), F.col("up_ts")).alias("duration_s"),
+                    "username"))
+
+
 OPERATION_COLUMNS = ["area", "chain_id", "vm_id", "begin_event_id", "end_event_id", "event_type", "event_time",
                      "username", "vm_name", "to_vm_name", "from_host", "from_ds", "to_host", "to_ds"]
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audit as au
+from fleetlens.operators import capacity, seeds
 from fleetlens.session import materialize, scratch_path
 from fleetlens.operators import lifecycle as lc
 from fleetlens.sources.increments import OffsetStore, advance_offsets, read_increment
@@ -63,6 +64,22 @@ def vm_state(spark, root):
     return au.vm_state(t.vm_changes, t.vm_names)
 
 
+def seeded_vm_inventory(spark, root):
+    """The inventory with the VMs that were there before the feeds began."""
+    t = Tables(spark, root)
+    return seeds.seeded_inventory(t.vm_seed, t.vm_changes, t.vm_names)
+
+
+def seeded_vm_audit(spark, root):
+    """The audit log of the VMs that were there before the feeds began."""
+    return seeds.seeded_audit_log(Tables(spark, root).vm_seed, *_feeds(spark, root))
+
+
+def site_capacity_daily(spark, root):
+    t = Tables(spark, root)
+    return capacity.site_capacity_daily(t.vm_changes, t.disk_changes)
+
+
 def disk_added(spark, root):
     t = Tables(spark, root)
     return au.disk_added(t.disk_changes, t.disk_backing)

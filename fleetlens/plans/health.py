@@ -22,8 +22,10 @@ from fleetlens.operators.checks import performance as perf
 from fleetlens.operators.checks import replication as repl
 from fleetlens.operators.checks import sessions as sess
 from fleetlens.operators.checks import storage as stor
+from fleetlens.operators import alerts, capacity
 from fleetlens.operators import verdicts as vd
-from fleetlens.session import scratch_path
+from fleetlens.session import materialize, scratch_path
+from fleetlens.sources.increments import OffsetStore
 from fleetlens.sources.tables import Tables
 from fleetlens.sources.views import (VIEW_COLUMNS, MonitoringViews, read_relation as read_view_relation,
                                      stage_view_rows)
@@ -311,6 +313,26 @@ def complete_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return vd.complete_verdicts(_folded(inputs), inputs.collections, CHECK_NAMES)
 
 
+def storage_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alert lines for tablespaces and disk groups, with how full and how large each is."""
+    inputs = HealthInputs.from_root(spark, root)
+    spaces = alerts.usage_alerts(check_details(inputs, "tablespace_usage"), inputs.collections, "tablespace_usage",
+                                 "Tablespace", "tablespace_name", "total_mb", "MB")
+    groups = alerts.usage_alerts(check_details(inputs, "diskgroup_usage"), inputs.collections, "diskgroup_usage",
+                                 "Disk group", "name", "total_gb", "GB")
+    return spaces.unionByName(groups)
+
+
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each check of each database was not OK, and how bad it got."""
+    return alerts.incidents(fleet_health_report(spark, root))
+
+
+def tablespace_growth(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each tablespace grew over its database's last week of collections."""
+    return capacity.tablespace_growth(Tables(spark, root).db_view_rows)
+
+
 def grade(spark: SparkSession, root: str) -> DataFrame:
     """Two-level grading in both directions over fleet measures.
 
@@ -345,7 +367,44 @@ def read_relation_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Stored job.
+# Stored jobs.
+
+PUBLISH_OFFSETS = "db_id bigint, last_snapshot_ts timestamp_ntz"
+
+
+def fleet_health_increment(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the verdicts newer than the landed offsets, and return them as published."""
+    out = scratch_path(spark, "health-increment")
+    path = run_fleet_health_increment(spark, root, out)
+    return spark.read.parquet(path)
+
+
+def run_fleet_health_increment(spark: SparkSession, root: str, out: str) -> str:
+    """Verdicts of the collections that no earlier run published; returns the folder this run wrote.
+
+    The first run starts from the landed offsets, later ones from those stored
+    under ``out/state``. They advance only once the verdicts are written, so a
+    run that broke off is simply repeated. Exports and sessions are read for the
+    new collections alone; the repository counters stay whole for the
+    checks that look back.
+    """
+    t = Tables(spark, root)
+    store = OffsetStore(spark, os.path.join(out, "state"), PUBLISH_OFFSETS)
+    version = store.current_version()
+    offsets = store.offsets() if version else t.db_publish_offsets
+    fresh = materialize(t.db_collections.join(offsets, "db_id", "left").filter(
+        F.col("last_snapshot_ts").isNull() | (F.col("snapshot_ts") > F.col("last_snapshot_ts")))
+        .select(*t.db_collections.columns))
+    staged = os.path.join(out, "views", f"version={version + 1}")
+    stage_view_rows(t.db_view_rows.join(fresh, K, "left_semi").select(*t.db_view_rows.columns), staged)
+    views = spark.read.schema(t.db_view_rows.schema).parquet(staged)
+    verdicts = fleet_health_from(HealthInputs(fresh, t.db_sessions.join(fresh, K, "left_semi"), t.db_awr_stats, views))
+    path = os.path.join(out, "verdicts", f"version={version + 1}")
+    verdicts.write.mode("overwrite").parquet(path)
+    newest = fresh.groupBy("db_id").agg(F.max("snapshot_ts").alias("last_snapshot_ts"))
+    store.commit(offsets.unionByName(newest).groupBy("db_id").agg(F.max("last_snapshot_ts").alias("last_snapshot_ts")))
+    return path
+
 
 def run_fleet_health(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Stage the exports by view, write each check's detail rows, then the verdicts.

@@ -63,9 +63,11 @@ class OffsetStore:
     old ones, so a failure mid-write leaves the previous state in force.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str = OFFSET_SCHEMA):
         self.spark = spark
         self.path = path
+        self.schema = schema
+        self.columns = [column.split()[0] for column in schema.split(", ")]
 
     def _read(self, name: str) -> DataFrame | None:
         try:
@@ -87,8 +89,8 @@ class OffsetStore:
         version = self.current_version()
         df = self._read("offsets")
         if df is None or version == 0:
-            return self.spark.createDataFrame([], OFFSET_SCHEMA)
-        return df.filter(F.col("version") == version).select("area", "id", "cid")
+            return self.spark.createDataFrame([], self.schema)
+        return df.filter(F.col("version") == version).select(*self.columns)
 
     def companion(self, name: str, schema: str) -> DataFrame:
         """State written with the current offsets version (e.g. carried halves)."""
@@ -106,5 +108,5 @@ class OffsetStore:
         version = self.current_version() + 1
         for name, df in (companions or {}).items():
             df.write.mode("overwrite").parquet(os.path.join(self.path, name, f"version={version}"))
-        offsets.select("area", "id", "cid").write.mode("overwrite").parquet(os.path.join(self.path, "offsets", f"version={version}"))
+        offsets.select(*self.columns).write.mode("overwrite").parquet(os.path.join(self.path, "offsets", f"version={version}"))
         return version

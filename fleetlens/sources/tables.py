@@ -27,9 +27,12 @@ SCHEMAS: dict[str, str] = {
     "db_awr_stats": ("db_id bigint, instance_number bigint, snap_id bigint, startup_time timestamp_ntz, "
                      "begin_interval_time timestamp_ntz, end_interval_time timestamp_ntz, stat_name string, "
                      "value bigint"),
+    "db_publish_offsets": "db_id bigint, last_snapshot_ts timestamp_ntz",
     # Virtual-machine sites.
     "vm_changes": (f"area string, seq bigint, ts timestamp_ntz, op string, vm_id bigint, "
                    f"before {_VM_IMAGE}, after {_VM_IMAGE}"),
+    "vm_seed": ("area string, vm_id bigint, taken_ts timestamp_ntz, vm_name string, ip_addr string, status string, "
+                "create_time timestamp_ntz"),
     "disk_changes": (f"area string, seq bigint, ts timestamp_ntz, op string, vm_id bigint, "
                      f"before {_DISK_IMAGE}, after {_DISK_IMAGE}"),
     "vm_names": "area string, seq bigint, ts timestamp_ntz, vm_id bigint, name string",

@@ -23,6 +23,13 @@ is the last emitted version per key (:func:`current_audit_log`). A restart
 resumes from the stream checkpoint: a replayed batch rewrites its own
 partitions and compares only with earlier batches, so ids are neither lost
 nor repeated.
+
+Every batch adds files and superseded versions. :func:`compact` rewrites the
+current version of each row into few files under ``compacted/``, and from then
+on readers and the stream take those instead of the batches they cover. A
+compaction counts only once it is recorded in ``compactions/``, after its files
+are complete. It deletes nothing: batches it covers are still needed if the last
+one is replayed, and can be removed by a retention rule later.
 """
 
 from __future__ import annotations
@@ -43,8 +50,11 @@ AUDIT_DDL = ("id bigint, area string, vm_id bigint, vm_name string, ip_addr stri
              "update_key bigint, lun_uuid string")
 INVENTORY_DDL = ("area string, vm_id bigint, vm_name string, ip_addr string, status string, "
                  "create_time timestamp_ntz, drop_time timestamp_ntz")
+# The emitted tables: their columns and the key of a row.
+OUTPUTS = {"audit": (AUDIT_DDL, ["area", "id"]), "inventory": (INVENTORY_DDL, _VM)}
 INVENTORY_COLUMNS = [c.split()[0] for c in INVENTORY_DDL.split(", ")]
 BUCKETS = 16
+COMPACTION_DDL = "upto bigint, name string"
 
 
 def vm_bucket(buckets: int):
@@ -71,6 +81,41 @@ def latest_version(df: DataFrame, key: list[str], order: str = "batch") -> DataF
     return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
 
 
+def stored_versions(spark: SparkSession, out_dir: str, name: str, upto: int | None = None) -> DataFrame:
+    """Emitted rows of ``name`` in batches up to ``upto``: the newest compaction and the batches after it."""
+    ddl = f"{OUTPUTS[name][0]}, bucket int, batch bigint"
+    rows = spark.read.schema(ddl).parquet(os.path.join(out_dir, name))
+    base = compacted_upto(spark, out_dir, name, upto)
+    if base is not None:
+        rows = rows.filter(F.col("batch") > base).unionByName(
+            spark.read.schema(ddl).parquet(os.path.join(out_dir, "compacted", name, f"upto={base}")))
+    return rows if upto is None else rows.filter(F.col("batch") <= upto)
+
+
+def compacted_upto(spark: SparkSession, out_dir: str, name: str, upto: int | None = None) -> int | None:
+    """The last batch that a complete compaction of ``name`` covers, looking no further than ``upto``."""
+    done = spark.read.schema(COMPACTION_DDL).parquet(os.path.join(out_dir, "compactions")).filter(F.col("name") == name)
+    return (done if upto is None else done.filter(F.col("upto") <= upto)).agg(F.max("upto")).first()[0]
+
+
+def compact(spark: SparkSession, out_dir: str, name: str = "audit") -> str:
+    """Rewrite the current version of each row of ``audit`` or ``inventory`` into few files; returns their folder.
+
+    Run it while the stream is stopped, or between its batches.
+    """
+    newest = spark.read.schema("bucket int, batch bigint").parquet(os.path.join(out_dir, name)).agg(
+        F.max("batch")).first()[0]
+    base = compacted_upto(spark, out_dir, name)
+    upto = -1 if newest is None else newest
+    path = os.path.join(out_dir, "compacted", name, f"upto={upto}")
+    if base is None or base < upto:
+        (latest_version(stored_versions(spark, out_dir, name), OUTPUTS[name][1]).hint("rebalance", F.col("bucket"))
+         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+        (spark.createDataFrame([(upto, name)], COMPACTION_DDL).coalesce(1).write.mode("append").partitionBy("name")
+         .parquet(os.path.join(out_dir, "compactions")))
+    return path
+
+
 class AuditLogStream:
     """The per-batch step of the streamed audit log, writing under ``out_dir``."""
 
@@ -88,15 +133,17 @@ class AuditLogStream:
     def prepare(self) -> None:
         """Create every stored folder (empty) so that the first batch can read them."""
         outputs = {f"feeds/{name}": SCHEMAS[name] for name in FEEDS}
-        outputs.update({"audit": AUDIT_DDL, "inventory": INVENTORY_DDL})
+        outputs.update({name: ddl for name, (ddl, _) in OUTPUTS.items()})
         for name, ddl in outputs.items():
             (self.spark.createDataFrame([], f"{ddl}, bucket int, batch bigint").write.mode("append")
              .partitionBy("bucket", "batch").parquet(self.path(*name.split("/"))))
+        (self.spark.createDataFrame([], COMPACTION_DDL).write.mode("append").partitionBy("name")
+         .parquet(self.path("compactions")))
 
-    def _stored(self, name: str, ddl: str, upto: int, buckets: list[int]) -> DataFrame:
-        """Stored rows of batches up to ``upto`` in the given buckets (pruned by partition)."""
-        df = self.spark.read.schema(f"{ddl}, bucket int, batch bigint").parquet(self.path(*name.split("/")))
-        return df.filter((F.col("batch") <= upto) & F.col("bucket").isin(buckets)).drop("bucket")
+    def _feed(self, name: str, upto: int, buckets: list[int]) -> DataFrame:
+        """Stored feed rows of batches up to ``upto`` in the given buckets (pruned by partition)."""
+        df = self.spark.read.schema(f"{SCHEMAS[name]}, bucket int, batch bigint").parquet(self.path("feeds", name))
+        return df.filter((F.col("batch") <= upto) & F.col("bucket").isin(buckets)).drop("bucket", "batch")
 
     def _write_batch(self, df: DataFrame, path: str, batch_id: int) -> None:
         # One task per bucket writes that bucket's rows, so a batch adds at most
@@ -115,36 +162,32 @@ class AuditLogStream:
             touched = batch.select(*_VM).distinct()
             # At most ``self.buckets`` small integers reach the driver.
             buckets = [r[0] for r in touched.select(vm_bucket(self.buckets)).distinct().collect()]
-            feeds = {name: self._stored(f"feeds/{name}", SCHEMAS[name], batch_id, buckets).drop("batch")
-                     .join(touched, _VM, "left_semi") for name in FEEDS}
+            feeds = {name: self._feed(name, batch_id, buckets).join(touched, _VM, "left_semi") for name in FEEDS}
             backing = self.disk_backing.join(touched, _VM, "left_semi")
             log = au.audit_log(feeds["vm_changes"], feeds["disk_changes"], feeds["vm_names"], backing,
                                self.prefix).select(*au.AUDIT_COLUMNS)
             state = au.vm_state(feeds["vm_changes"], feeds["vm_names"], prefix=self.prefix).select(*INVENTORY_COLUMNS)
-            self._emit(log, "audit", AUDIT_DDL, ["area", "id"], touched, buckets, batch_id)
-            self._emit(state, "inventory", INVENTORY_DDL, _VM, touched, buckets, batch_id)
+            self._emit(log, "audit", touched, buckets, batch_id)
+            self._emit(state, "inventory", touched, buckets, batch_id)
         finally:
             batch.unpersist()
 
-    def _emit(self, rows: DataFrame, name: str, ddl: str, key: list[str], touched: DataFrame,
-              buckets: list[int], batch_id: int) -> None:
+    def _emit(self, rows: DataFrame, name: str, touched: DataFrame, buckets: list[int], batch_id: int) -> None:
         """Append the rows that differ from their last version emitted by an earlier batch."""
-        prior = self._stored(name, ddl, batch_id - 1, buckets).join(touched, _VM, "left_semi")
-        fresh = rows.subtract(latest_version(prior, key).select(*rows.columns))
+        prior = (stored_versions(self.spark, self.out_dir, name, batch_id - 1).filter(F.col("bucket").isin(buckets))
+                 .join(touched, _VM, "left_semi"))
+        fresh = rows.subtract(latest_version(prior, OUTPUTS[name][1]).select(*rows.columns))
         self._write_batch(fresh, self.path(name), batch_id)
 
 
 def current_audit_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """The audit table as it stands: the last emitted version of each ``(area, id)``."""
-    stored = spark.read.schema(f"{AUDIT_DDL}, bucket int, batch bigint").parquet(os.path.join(out_dir, "audit"))
-    return latest_version(stored, ["area", "id"]).select(*au.AUDIT_COLUMNS)
+    return latest_version(stored_versions(spark, out_dir, "audit"), ["area", "id"]).select(*au.AUDIT_COLUMNS)
 
 
 def current_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
     """The inventory as it stands: the last emitted version of each ``(area, vm_id)``."""
-    stored = spark.read.schema(f"{INVENTORY_DDL}, bucket int, batch bigint").parquet(
-        os.path.join(out_dir, "inventory"))
-    return latest_version(stored, _VM).select(*INVENTORY_COLUMNS)
+    return latest_version(stored_versions(spark, out_dir, "inventory"), _VM).select(*INVENTORY_COLUMNS)
 
 
 def run_audit_log_stream(spark: SparkSession, feed_paths: dict[str, str], backing_path: str, out_dir: str,
