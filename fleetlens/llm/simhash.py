@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 from math import ceil, log2
 
 import numpy as np
@@ -16,7 +15,7 @@ from xxhash import xxh64_intdigest
 from fleetlens.llm.common import stored, whole_text
 from fleetlens.llm.components import connected_components
 
-SUBTREE = 1 << 15  # fingerprints that a subtree of the trie should have
+SUBTREE = 1 << 13  # fingerprints that a subtree of the trie should have
 BLOCK = 1 << 17  # a subtree with more is dealt over several tasks
 FRONTIER = 1 << 18  # node pairs looked at together
 LEAF_PAIRS = 16  # node pairs with so few pairs of fingerprints are compared outright
@@ -132,27 +131,28 @@ def _links(most: int):
 def close_links(prints: DataFrame, n: int, most: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all of the ``n`` distinct fingerprints within ``most`` bits of each other.
 
-    The top bits of a fingerprint name its subtree. Each pair of subtrees whose
-    names differ in at most ``most`` bits is joined by one task, and each task
+    Cut into ``most + 1`` parts, two such fingerprints agree in at least one
+    part. So each fingerprint goes to one subtree per part, named by that part's
+    first bits, and each subtree is joined with itself by one task. How
+    often a fingerprint is copied doesn't depend on ``n``, and each task
     returns fewer links than it has fingerprints.
     """
-    bits = min(20, max(0, ceil(log2(max(1, n) / SUBTREE))))
-    masks = [sum(1 << bit for bit in chosen) for k in range(min(most, bits) + 1) for chosen in combinations(range(bits), k)]
-    name = F.shiftrightunsigned("fingerprint", 64 - bits) if bits else F.lit(0).cast("long")
-    named = prints.select("fingerprint", name.alias("own"))
-    # Large subtrees are cut into blocks, and each block meets each block of the other subtree.
-    sizes = (named.groupBy("own").count().where(F.col("count") > BLOCK)
-             .select("own", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-    block = F.when(F.col("blocks").isNull(), 0).otherwise(F.pmod(F.xxhash64("fingerprint"), "blocks")).cast("int")
-    dealt = named.join(sizes, "own", "left").select("fingerprint", "own", block.alias("own_block"))
-    met = (dealt.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-           .withColumn("other", F.col("own").bitwiseXOR(F.col("mask")))
-           .join(sizes.withColumnRenamed("own", "other"), "other", "left")
-           .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))))
-    own, other = F.struct("own", F.col("own_block").alias("block")), F.struct(F.col("other").alias("own"), F.col("other_block").alias("block"))
-    pairs = met.select("fingerprint", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"),
-                       (own > other).cast("int").alias("side"), (own == other).alias("same"))
-    return pairs.groupBy("low", "high").applyInArrow(_links(most), "a long, b long")
+    width = 64 // (most + 1)
+    bits = min(width, max(0, ceil(log2(max(1, n) / SUBTREE))))
+    names = [F.shiftrightunsigned("fingerprint", 64 - part * width - bits).bitwiseAND(F.lit((1 << bits) - 1))
+             for part in range(most + 1)]
+    subtree = ["part", "name"]
+    named = prints.select("fingerprint", F.posexplode(F.array(*names)).alias(*subtree))
+    # Large subtrees are cut into blocks, and each block meets each other block.
+    sizes = (named.groupBy(*subtree).count().where(F.col("count") > BLOCK)
+             .select(*subtree, F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1))
+    met = (named.join(sizes, subtree, "left")
+           .select("fingerprint", *subtree, F.pmod(F.xxhash64("fingerprint"), blocks).cast("int").alias("own"),
+                   F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")))
+    pairs = met.select("fingerprint", *subtree, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                       (F.col("own") > F.col("other")).cast("int").alias("side"), (F.col("own") == F.col("other")).alias("same"))
+    return pairs.groupBy(*subtree, "low", "high").applyInArrow(_links(most), "a long, b long")
 
 
 def fingerprint_groups(prints: DataFrame, most: int) -> DataFrame:
