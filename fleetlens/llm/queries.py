@@ -33,7 +33,7 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without passages of three lines that occur earlier."""
+    """All documents without passages of three sentences or lines that occur earlier."""
     return line_dedup.drop_repeated_lines(table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_removed")
 
 

@@ -109,6 +109,16 @@ def test_repeated_lines_keep_their_first_copy(documents, no_documents):
     assert line_dedup.drop_repeated_lines(no_documents).count() == 0
 
 
+def test_repeated_sentences_go_from_within_lines(spark):
+    one, two, three = (prose(k, 12) + end for k, end in ((20, "."), (21, '!"'), (22, "?")))
+    texts = [(1, f"Begin. {one} {two}  {three} End.\nlast"), (2, f"Other start.  {one} {two} {three} Other end.\n\nlast "), (3, f"{one}\n{two}\n{three}"),
+             (4, f"Own. {one} {two}\n{three} Rest."), (5, f"{one} {two} 3.14 e.g.x"), (6, "一。二！三？四。"), (7, "零。一。二！三？五")]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_lines, r.n_removed) for r in rows) == [
+        (1, texts[0][1], 2, 0), (2, "Other start.  Other end.\n\nlast ", 3, 1), (3, "", 3, 3),
+        (4, "Own.\nRest.", 2, 2), (5, texts[4][1], 1, 0), (6, texts[5][1], 1, 0), (7, "零。五", 1, 1)]
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))] if words else []
