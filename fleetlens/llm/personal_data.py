@@ -25,8 +25,16 @@ KINDS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Runs of at least six characters with four digits or more: what an unseen identifier may look like.
-IDENTIFIER = (r"(?<![A-Za-z0-9@._%+-])(?=(?:[A-Za-z@._%+-]*+[0-9]){4})[A-Za-z0-9@._%+-]{6,}+")
+#: What an unseen identifier may look like. Of any kind: runs of at least six characters with four digits or more.
+IDENTIFIER = r"(?<![A-Za-z0-9@._%+-])(?=(?:[A-Za-z@._%+-]*+[0-9]){4})[A-Za-z0-9@._%+-]{6,}+"
+#: Like an e-mail name: letters, then more letters or digits after a mark or digit. Plain words don't differ from other words.
+NAME = r"(?<![\p{L}0-9@._%+-])\p{L}++(?:[@._%+-]*+[\p{L}0-9]++)++"
+#: Like a phone or card number: 6 to 19 digits in groups, joined by a dot, or by spaces, brackets, slashes and hyphens.
+JOINT = r"(?:\.|\x20?[()/-]{0,2}\x20?)"
+NUMBER = rf"(?<![\p{{L}}0-9@._%+-])\+?\(?[0-9](?:{JOINT}[0-9]){{5,18}}+(?!{JOINT}[0-9]|[\p{{L}}@_%+])"
+#: The forms of candidates, and for each kind the place of its form.
+FORMS = (f"{NAME}|{IDENTIFIER}", IDENTIFIER, f"{NUMBER}|{IDENTIFIER}")
+FORM_OF = {"email": 0, "ip": 1, "card": 2, "phone": 2}
 ROUNDS = 3
 LEAST_SEEDS = 3  # different seeds that a trusted pattern must have found
 LEAST_TRUST = 0.8
@@ -64,28 +72,37 @@ def find_spans(text: Column, expression: str, rank: int) -> Column:
 
         def add(spans: Column, pair: Column) -> Column:
             start = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
-            before = F.lower(F.regexp_extract(F.substring(pair["gap"], -80, 80), r"(\S+\s+\S+)\s*$", 1))
+            last = F.try_element_at(spans, F.lit(-1))
+            before = F.concat(F.coalesce(F.concat(last["context"], last["value"]), F.lit("")), pair["gap"])
             return F.concat(spans, F.array(F.struct(
                 F.lit(rank).alias("rank"), start.alias("start"), (start + F.length(pair["match"])).alias("end"),
-                pair["match"].alias("value"), F.regexp_replace(before, r"\s+", " ").alias("context"))).cast(SPAN))
+                pair["match"].alias("value"), F.substring(before, -80, 80).alias("context"))).cast(SPAN))
+
+        def two_words(span: Column) -> Column:
+            words = F.lower(F.regexp_extract(span["context"], r"(\S+\s+\S+)\s*$", 1))
+            return span.withField("context", F.regexp_replace(words, r"\s+", " "))
 
         pairs = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-        return F.when(F.size(matches) > 0, F.aggregate(pairs, F.array().cast(SPAN), add)).otherwise(F.array().cast(SPAN))
+        return F.when(F.size(matches) > 0, F.transform(F.aggregate(pairs, F.array().cast(SPAN), add), two_words)).otherwise(F.array().cast(SPAN))
 
     return let(F.regexp_extract_all(text, F.lit(expression), F.lit(0)), place)
 
 
+def _form(rank: str) -> Column:
+    return F.get(F.array(*[F.lit(FORM_OF[kind]) for kind in KINDS]), F.col(rank))
+
+
 def trusted_patterns(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
     """The patterns (rank, context) to trust, after scores have spread over the graph of patterns and identifiers.
 
     A pattern scores the mean of the different identifiers it finds, with one
     unknown of score 0 added. An identifier scores like its best pattern, a
-    seed always 1. Only counts and scores per pattern and identifier are joined.
+    seed always 1. Candidates count for the kinds that have their form. Only counts and scores per pattern and identifier are joined.
     """
     rule, thing = ["rank", "context"], ["rank", "value"]
     known = seeds.where("context != ''").groupBy(*rule, "value").agg(F.lit(1.0).alias("seed"))
     supported = known.groupBy(*rule).agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    unseen = candidates.join(supported, "context").select(*rule, "value").distinct().withColumn("seed", F.lit(0.0))
+    unseen = candidates.join(supported.withColumn("form", _form("rank")), ["form", "context"]).select(*rule, "value").distinct().withColumn("seed", F.lit(0.0))
     edges = stored(known.join(supported.select(*rule), rule, "left_semi").union(unseen), "pattern-graph")
     scored = edges.withColumn("score", F.col("seed"))
     for _ in range(ROUNDS):
@@ -108,12 +125,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     base = F.concat(*[F.filter(find_spans(text, expression, rank), partial(_valid, kind))
                       for rank, (kind, expression) in enumerate(KINDS.items())])
     rows = documents.select("doc_id", whole_text().alias("text")).select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), base.alias("base"), find_spans(text, IDENTIFIER, -1).alias("others"))
+        "doc_id", F.monotonically_increasing_id().alias("row"), base.alias("base"),
+        F.concat(*[find_spans(text, expression, form) for form, expression in enumerate(FORMS)]).alias("others"))
     free = F.filter("others", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
     rows = stored(rows, "matches").withColumn("others", free)
-    others = rows.select("row", F.inline("others")).where("context != ''").drop("rank")
+    others = rows.select("row", F.inline("others")).where("context != ''").withColumnRenamed("rank", "form")
     patterns = trusted_patterns(rows.select(F.inline("base")), others)
-    added = (others.join(patterns, "context").groupBy("row")
+    added = (others.join(patterns.withColumn("form", _form("rank")), ["form", "context"]).groupBy("row")
              .agg(F.collect_set(F.struct("rank", "start", "end", "value", "context")).alias("added")))
     spans = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(SPAN))))
     return rows.join(added, "row", "left").select("doc_id", "base", spans.alias("spans"))

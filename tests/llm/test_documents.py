@@ -208,3 +208,15 @@ def test_personal_data_keeps_exact_matches_and_learns_contexts(spark, no_documen
     assert personal_data.find_personal_data(no_documents).count() == 0
 
 
+def test_learned_contexts_find_each_kind_in_its_own_form(spark):
+    # Made up for the test; no address or number belongs to anyone.
+    seeds = [(k, f"please e-mail to user{k}@mail.example now, or call me +1 555 010 {1000 + k} today") for k in range(12)]
+    texts = {100: "call me 0171 555 1234 today", 101: "call me (0171) 555-1234.", 102: "e-mail to jane.doe@localhost.", 103: "e-mail to jane_doe or jörg-b",
+             104: "e-mail to 0171 555 1234", 105: "call me jane_doe", 106: "e-mail to everyone", 107: "e-mail to agent-778899 now", 108: "see 0171 555 1234",
+             109: "call me " + "1 " * 5000 + "a-" * 5000}
+    found = personal_data.find_personal_data(spark.createDataFrame([*seeds, *texts.items()], "doc_id long, text string"))
+    spans = {r.doc_id: r.spans for r in found.select("doc_id", personal_data.described("spans").alias("spans")).collect() if r.doc_id >= 100}
+    assert spans == {100: "phone:8:21", 101: "phone:8:23", 102: "email:10:28", 103: "email:10:18", 104: "", 105: "", 106: "",
+                     107: "email:10:22", 108: "", 109: ""}
+
+
