@@ -127,11 +127,11 @@ def drop_repeated_bytes(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     runs = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_find_runs, RUNS)
     by_anchor = Window.partitionBy("anchor")
-    in_order = by_anchor.orderBy("surroundings", *PLACE)
-    same = ["surroundings", *PLACE[:2], "start"]
-    runs = (runs.withColumn("before", F.lag(F.struct(*same)).over(in_order))
+    alike = Window.partitionBy("anchor", "surroundings").orderBy(*PLACE)
+    # Runs of one document have one place, however often its row is repeated.
+    runs = (runs.withColumn("first", F.first(F.struct(*PLACE)).over(alike))
             .withColumn("several", F.min("surroundings").over(by_anchor) != F.max("surroundings").over(by_anchor))
-            .withColumn("repeated", F.coalesce(F.col("before.surroundings") == F.col("surroundings"), F.lit(False)))
+            .withColumn("repeated", F.struct(*PLACE) != F.col("first"))
             .where("several or repeated"))
     runs = stored(runs.select(*PLACE, "last", "repeated"), "runs")
     keyed = texts.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"),

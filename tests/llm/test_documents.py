@@ -101,6 +101,15 @@ def test_repeated_bytes_go_except_where_they_start_first(spark, no_documents):
     assert repeated_bytes.drop_repeated_bytes(no_documents).count() == 0
 
 
+def test_repeated_rows_are_one_document_and_keep_their_bytes(spark):
+    text, other = prose(50), prose(51)
+    again = f"{other} {text} {other}"
+    rows = repeated_bytes.drop_repeated_bytes(spark.createDataFrame(
+        [(1, text), (1, text), (1, other), (2, again), (2, again), (None, prose(52)), (None, prose(52))], "doc_id long, text string")).collect()
+    kept = by_text((r.doc_id, bytes(r.kept).decode(), r.n_spans) for r in rows)
+    assert kept == by_text([(1, text, 0), (1, text, 0), (1, other, 0), *[(2, "  ", 3)] * 2, *[(None, prose(52), 0)] * 2])
+
+
 def test_repeated_lines_keep_their_first_copy(documents, no_documents):
     rows = by_text((r.doc_id, r.text, r.n_removed) for r in line_dedup.drop_repeated_lines(documents).collect())
     changed = {4: (4, TEXTS[3][1], 0), 5: (5, "start", 3)}
