@@ -71,14 +71,28 @@ def separates(tokenizer: Tokenizer) -> bool:
     return alone == tokenizer.encode(" It's  a\n\tTest, é1 \n", add_special_tokens=False).ids
 
 
+def unseparating(tokenizer: Tokenizer) -> list[str]:
+    """The characters at which ``str.split`` cuts but that aren't mere white space to the tokenizer, such as U+001C."""
+    encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    apart = encode("ab") + encode("cd")
+    return [c for c in map(chr, range(0x3001)) if c.isspace() and encode(f"ab{c}cd") != apart]
+
+
 @cache
 def _encoder(tokenizer_json: str, dtype: str):
     """Once per Python worker: a function from a text to the bytes of its ids."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    if separates(tokenizer):
-        pieces = PieceIds(tokenizer, dtype)
-        return lambda text: b"".join(map(pieces.__getitem__, text.split()))
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype).tobytes()
+    whole = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype).tobytes()
+    if not separates(tokenizer):
+        return whole
+    pieces, special = PieceIds(tokenizer, dtype), unseparating(tokenizer)
+
+    def encode(text: str) -> bytes:
+        if any(c in text for c in special):
+            return whole(text)
+        return b"".join(map(pieces.__getitem__, text.split()))
+
+    return encode
 
 
 def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, end_id: int) -> DataFrame:

@@ -68,6 +68,16 @@ def test_token_files_hold_every_document_in_order(spark, documents, no_documents
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_token_files_keep_the_tokens_of_control_characters(spark):
+    path = vocabulary("word_bpe_49k.json")
+    # Made up for the test: every character at which Python splits, between two words.
+    texts = [(k, f"ab{c}cd {c} ef") for k, c in enumerate(c for c in map(chr, range(0x3001)) if c.isspace())]
+    manifest = token_files.write_token_files(spark.createDataFrame(texts, "doc_id long, text string"), path, scratch_path(spark, "tokens"), end_id=1)
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in token_files.read_token_files(spark, manifest).collect()}
+    tokenizer = Tokenizer.from_file(path)
+    assert found == {k: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for k, t in texts}
+
+
 def test_byte_pairs_equal_tiktoken_and_decode_to_the_text(documents, no_documents):
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
     encoding = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=byte_pairs.read_ranks(path), special_tokens={})
@@ -227,5 +237,3 @@ def test_learned_contexts_find_each_kind_in_its_own_form(spark):
     spans = {r.doc_id: r.spans for r in found.select("doc_id", personal_data.described("spans").alias("spans")).collect() if r.doc_id >= 100}
     assert spans == {100: "phone:8:21", 101: "phone:8:23", 102: "email:10:28", 103: "email:10:18", 104: "", 105: "", 106: "",
                      107: "email:10:22", 108: "", 109: ""}
-
-
