@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_pairs, decontamination, line_dedup, neighbours, quality, repeated_bytes, simhash, token_files, warc
+from fleetlens.llm import (byte_pairs, decontamination, filter_audit, line_dedup, mixing, neighbours, quality, repeated_bytes, simhash, token_files,
+                           warc)
 from fleetlens.llm import personal_data as pii
 from fleetlens.llm.common import table
 from fleetlens.session import scratch_path
@@ -85,3 +86,18 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the strings of 100 bytes that occur earlier: sizes, and the digest of what is left."""
     cleaned = repeated_bytes.drop_repeated_bytes(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the documents of all sources, whose weights are 1, 2 and 3 in turn, to as many words as there are."""
+    documents = table(spark, folder, "documents")
+    order = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))  # a row for each source
+    weights = documents.select("source").distinct().withColumn("weight", (order - 1) % 3 + 1)
+    sized = documents.select("doc_id", "source", mixing.word_count().alias("size"))
+    return mixing.mix_sources(sized, weights).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters keeps and removes, by language, at every step of all 120 orders."""
+    counts = filter_audit.text_filter_counts(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return filter_audit.audit_orders(counts, filter_audit.TEXT_FILTERS)
