@@ -36,6 +36,7 @@ NO_IP = "-1"
 # Hardware attributes: (hd_type, image field, position in the id).
 HARDWARE = [("mem", "mem_size_mb", 0), ("cpu", "num_vcpu", 1), ("nic", "num_nic", 2), ("disk", "num_disk", 3)]
 IP_POSITION = 4
+NO_END = 2 ** 63 - 1
 
 AUDIT_COLUMNS = ["id", "area", "vm_id", "vm_name", "ip_addr", "op_type", "hd_type", "old_value", "new_value",
                  "event_time", "comment", "vdevice_id", "update_key", "lun_uuid"]
@@ -48,176 +49,159 @@ def distinct_feed(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["area", "seq"])
 
 
-def _row_id(seq: Column, position: Column) -> Column:
-    return seq * 8 + position + 1
-
-
 def ip_fact_id(seq: Column) -> Column:
     """Log position of an IP fact: just after the hardware rows of the same change."""
     return seq * 8 + IP_POSITION + 1
 
 
-def _capacity(col: Column) -> Column:
-    return strip_edges(col).try_cast("bigint")
-
-
 # ---------------------------------------------------------------------------
 # Rows as first written.
 
-def _hardware_struct(old_from: str | None, new_from: str | None):
-    parts = []
-    for hd, field, pos in HARDWARE:
-        old = F.col(f"{old_from}.{field}") if old_from else F.lit(0).cast("bigint")
-        new = F.col(f"{new_from}.{field}") if new_from else F.lit(0).cast("bigint")
-        parts.append(F.struct(F.lit(hd).alias("hd_type"), F.lit(pos).alias("pos"),
-                              old.cast("bigint").alias("old_value"), new.cast("bigint").alias("new_value")))
-    return F.explode(F.array(*parts)).alias("hw")
-
-
-def _created_rows(vm_changes: DataFrame) -> DataFrame:
-    ins = distinct_feed(vm_changes).filter(F.col("op") == "INSERT")
-    return (ins.select("area", "seq", "vm_id", "ts", _hardware_struct(None, "after"))
-            .select("area", "seq", "vm_id", "hw.hd_type", "hw.pos", F.lit(2).alias("op_type"),
-                    F.lit(0).cast("bigint").alias("old_value"), "hw.new_value", F.col("ts").alias("event_time")))
+def _site_move(prefix: str) -> Column:
+    """Whether an update gives the VM another IP that starts with the site's prefix."""
+    new_ip = F.col("after.ip_address")
+    return (F.col("op") == "UPDATE") & new_ip.startswith(prefix) & ~new_ip.eqNullSafe(F.col("before.ip_address"))
 
 
-def _deleted_rows(vm_changes: DataFrame) -> DataFrame:
-    dels = distinct_feed(vm_changes).filter(F.col("op") == "DELETE")
-    return (dels.select("area", "seq", "vm_id", "ts", _hardware_struct("before", None))
-            .select("area", "seq", "vm_id", "hw.hd_type", "hw.pos", F.lit(3).alias("op_type"), "hw.old_value",
-                    F.lit(0).cast("bigint").alias("new_value"), F.col("ts").alias("event_time")))
+def _logged_move() -> Column:
+    """Whether an update's IP change is logged: both IPs known, the guest state unchanged."""
+    return ((F.col("op") == "UPDATE") & (F.col("before.ip_address") != F.col("after.ip_address"))
+            & (F.col("before.guest_state") == F.col("after.guest_state")))
 
 
-def _hardware_rows(vm_changes: DataFrame) -> DataFrame:
-    ups = distinct_feed(vm_changes).filter(F.col("op") == "UPDATE")
-    rows = ups.select("area", "seq", "vm_id", "ts", _hardware_struct("before", "after"))
-    # SQL comparison on purpose: a change to or from NULL is not logged.
-    return (rows.filter(F.col("hw.old_value") != F.col("hw.new_value"))
-            .select("area", "seq", "vm_id", "hw.hd_type", "hw.pos", F.lit(1).alias("op_type"), "hw.old_value",
-                    "hw.new_value", F.col("ts").alias("event_time")))
-
-
-def _ip_change_updates(vm_changes: DataFrame) -> DataFrame:
-    ups = distinct_feed(vm_changes).filter(F.col("op") == "UPDATE")
-    return ups.filter((F.col("before.ip_address") != F.col("after.ip_address"))
-                      & (F.col("before.guest_state") == F.col("after.guest_state")))
-
-
-def _ip_rows(vm_changes: DataFrame) -> DataFrame:
-    return _ip_change_updates(vm_changes).select(
-        "area", "seq", "vm_id", F.lit("ip").alias("hd_type"), F.lit(IP_POSITION).alias("pos"),
-        F.lit(1).alias("op_type"), F.lit(None).cast("bigint").alias("old_value"),
-        F.lit(None).cast("bigint").alias("new_value"), F.col("ts").alias("event_time"),
-        F.col("before.ip_address").alias("comment"), F.col("after.ip_address").alias("own_ip"))
+def vm_rows(vm_changes: DataFrame) -> DataFrame:
+    """Every log row that changes of VMs write: four per insert and delete, one per changed attribute and IP of an update.
 
+    One pass over the feed, from which copies are removed once.
+    """
+    zero = F.lit(0).cast("bigint")
+    null = F.lit(None).cast("bigint")
+    inserted, deleted = F.col("op") == "INSERT", F.col("op") == "DELETE"
+    op_type = F.when(inserted, 2).when(deleted, 3).otherwise(1)
+
+    def row(hd_type: str, pos: int, old: Column, new: Column, comment: Column, own_ip: Column) -> Column:
+        return F.struct(F.lit(hd_type).alias("hd_type"), F.lit(pos).alias("pos"), op_type.alias("op_type"),
+                        old.alias("old_value"), new.alias("new_value"), comment.alias("comment"), own_ip.alias("own_ip"))
+
+    text = F.lit(None).cast("string")
+    rows = []
+    for hd_type, field, pos in HARDWARE:
+        old, new = F.col(f"before.{field}"), F.col(f"after.{field}")
+        # SQL comparison on purpose: a change to or from NULL is not logged.
+        rows.append(F.when(inserted | deleted | (old != new), row(
+            hd_type, pos, F.when(inserted, zero).otherwise(old), F.when(deleted, zero).otherwise(new), text, text)))
+    rows.append(F.when(_logged_move(), row("ip", IP_POSITION, null, null, F.col("before.ip_address"), F.col("after.ip_address"))))
+    return distinct_feed(vm_changes).select("area", "seq", "vm_id", F.col("ts").alias("event_time"),
+                                            F.inline(F.array_compact(F.array(*rows))))
+
+
+def disk_rows(disk_changes: DataFrame, disk_backing: DataFrame | None = None) -> DataFrame:
+    """Every log row that changes of disks write: one per addition, removal and change of capacity.
+
+    An addition has the storage unit that the backing map gives for its disk; a
+    removal has it if the disk was added before; a resized disk has none.
+    Without a map there are no storage units.
+    """
+    disk = ["area", "vm_id", "update_key"]
+    inserted, deleted = F.col("op") == "INSERT", F.col("op") == "DELETE"
+    side = F.when(deleted, F.col("before")).otherwise(F.col("after"))
+    capacity = lambda image: strip_edges(F.col(f"{image}.hardware_device_capacity_in")).try_cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    changes = distinct_feed(disk_changes).select(
+        "area", "seq", "vm_id", F.lit("disk_space").alias("hd_type"), F.lit(0).alias("pos"),
+        F.when(inserted, 2).when(deleted, 3).otherwise(1).alias("op_type"),
+        F.when(inserted, zero).otherwise(capacity("before")).alias("old_value"),
+        F.when(deleted, zero).otherwise(capacity("after")).alias("new_value"), F.col("ts").alias("event_time"),
+        side["vdevice_id"].alias("vdevice_id"), side["update_key"].alias("update_key"))
+    changed = (F.col("op_type") != 1) | (F.col("old_value") != F.col("new_value"))
+    if disk_backing is None:
+        return changes.filter(changed).withColumn("lun_uuid", F.lit(None).cast("string"))
+    units = disk_backing.dropDuplicates(disk).select(*disk, F.col("device_backing_lun_uuid").alias("lun"))
+    first_added = F.min(F.when(F.col("op_type") == 2, F.col("seq"))).over(Window.partitionBy(*disk))
+    return (changes.join(units, disk, "left").withColumn("added", first_added)
+            .filter(changed)
+            .withColumn("lun_uuid", F.when((F.col("op_type") == 2) | ((F.col("op_type") == 3) & (F.col("added") < F.col("seq"))), F.col("lun")))
+            .drop("lun", "added"))
 
-def _backing(disk_backing: DataFrame) -> DataFrame:
-    return (disk_backing.dropDuplicates(["area", "vm_id", "update_key"])
-            .select("area", "vm_id", "update_key", F.col("device_backing_lun_uuid").alias("lun_uuid")))
 
+def written_rows(vm_changes: DataFrame, disk_changes: DataFrame, disk_backing: DataFrame) -> DataFrame:
+    """Every log row in one shape, as first written, with its position in the log as ``row_id``."""
+    rows = vm_rows(vm_changes).unionByName(disk_rows(disk_changes, disk_backing), allowMissingColumns=True)
+    return rows.withColumn("row_id", F.col("seq") * 8 + F.col("pos") + 1)
 
-def _disk_added_rows(disk_changes: DataFrame, disk_backing: DataFrame) -> DataFrame:
-    adds = distinct_feed(disk_changes).filter(F.col("op") == "INSERT").select(
-        "area", "seq", "vm_id", F.col("after.vdevice_id").alias("vdevice_id"),
-        F.col("after.update_key").alias("update_key"),
-        _capacity(F.col("after.hardware_device_capacity_in")).alias("new_value"), F.col("ts").alias("event_time"))
-    return (adds.join(_backing(disk_backing), ["area", "vm_id", "update_key"], "left")
-            .select("area", "seq", "vm_id", F.lit("disk_space").alias("hd_type"), F.lit(0).alias("pos"),
-                    F.lit(2).alias("op_type"), F.lit(0).cast("bigint").alias("old_value"), "new_value",
-                    "event_time", "vdevice_id", "update_key", "lun_uuid"))
 
+# ---------------------------------------------------------------------------
+# Per-VM facts.
 
-def _disk_removed_rows(disk_changes: DataFrame, added: DataFrame) -> DataFrame:
-    """Removal rows; the LUN comes from the latest earlier addition of the same disk.
+def _lives(changes: DataFrame) -> DataFrame:
+    """Each insert of a VM id with the span of log positions it answers for, ``life_from`` to before ``life_to``.
 
-    An as-of lookup: additions and removals of one ``(area, vm_id,
-    update_key)`` are ordered by ``seq`` and the latest addition's LUN is
-    carried forward (kept inside a struct so that an addition without a LUN
-    still counts as the latest one).
+    An id may be inserted again after its VM was deleted. The first life also
+    takes what the feed holds from before its insert.
     """
-    removes = distinct_feed(disk_changes).filter(F.col("op") == "DELETE").select(
-        "area", "seq", "vm_id", F.col("before.vdevice_id").alias("vdevice_id"),
-        F.col("before.update_key").alias("update_key"),
-        _capacity(F.col("before.hardware_device_capacity_in")).alias("old_value"), F.col("ts").alias("event_time"))
-    disk = ["area", "vm_id", "update_key"]
-    marks = added.select(*disk, "seq", F.struct("lun_uuid").alias("found"), F.lit(False).alias("is_removal"))
-    probes = removes.select(*disk, "seq", F.lit(None).cast("struct<lun_uuid:string>").alias("found"),
-                            F.lit(True).alias("is_removal"))
-    w = Window.partitionBy(*disk).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    lun = (marks.unionByName(probes)
-           .withColumn("carried", F.last("found", ignorenulls=True).over(w))
-           .filter("is_removal").select("area", "seq", F.col("carried.lun_uuid").alias("lun_uuid")))
-    return (removes.join(lun, ["area", "seq"], "left")
-            .select("area", "seq", "vm_id", F.lit("disk_space").alias("hd_type"), F.lit(0).alias("pos"),
-                    F.lit(3).alias("op_type"), "old_value", F.lit(0).cast("bigint").alias("new_value"),
-                    "event_time", "vdevice_id", "update_key", "lun_uuid"))
-
-
-def _disk_resized_rows(disk_changes: DataFrame) -> DataFrame:
-    ups = distinct_feed(disk_changes).filter(F.col("op") == "UPDATE").select(
-        "area", "seq", "vm_id", F.col("after.vdevice_id").alias("vdevice_id"),
-        F.col("after.update_key").alias("update_key"),
-        _capacity(F.col("before.hardware_device_capacity_in")).alias("old_value"),
-        _capacity(F.col("after.hardware_device_capacity_in")).alias("new_value"), F.col("ts").alias("event_time"))
-    return (ups.filter(F.col("old_value") != F.col("new_value"))
-            .select("area", "seq", "vm_id", F.lit("disk_space").alias("hd_type"), F.lit(0).alias("pos"),
-                    F.lit(1).alias("op_type"), "old_value", "new_value", "event_time", "vdevice_id", "update_key",
-                    F.lit(None).cast("string").alias("lun_uuid")))
+    order = Window.partitionBy(*_VM).orderBy("seq")
+    return changes.filter(F.col("op") == "INSERT").select(
+        *_VM, F.col("seq").alias("insert_seq"), F.col("ts").alias("insert_ts"),
+        F.when(F.lag("seq").over(order).isNull(), F.lit(0)).otherwise(F.col("seq")).alias("life_from"),
+        F.coalesce(F.lead("seq").over(order), F.lit(NO_END)).alias("life_to"))
 
 
-# ---------------------------------------------------------------------------
-# Per-VM facts.
+def in_life(rows: DataFrame, lives: DataFrame, how: str = "left") -> DataFrame:
+    """``rows`` with the columns of the life of their VM that their ``seq`` falls into."""
+    own = lives.withColumnsRenamed({"area": "__area", "vm_id": "__vm"})
+    same = ((F.col("area") == F.col("__area")) & (F.col("vm_id") == F.col("__vm"))
+            & (F.col("seq") >= F.col("life_from")) & (F.col("seq") < F.col("life_to")))
+    return rows.join(own, same, how).drop("__area", "__vm")
 
-def vm_facts(vm_changes: DataFrame, vm_names: DataFrame, prefix: str = SITE_PREFIX) -> DataFrame:
-    """One row per VM seen in the feeds with every fact the amendments need.
 
-    ``insert_seq/insert_ts`` (latest insert), ``delete_seq/delete_ts``,
-    ``first_name/first_name_seq`` (first name after the insert),
-    ``first_any_name_seq`` (first name at all, which ends the unnamed period),
-    ``activation_seq/activation_ip`` (first site IP while status is create),
-    ``last_ip_seq/last_ip`` (last logged IP change).
+def vm_facts(vm_changes: DataFrame, vm_names: DataFrame, prefix: str = SITE_PREFIX) -> DataFrame:
+    """One row per life of each VM seen in the feeds, with every fact the amendments need.
+
+    Of the life: ``insert_seq/insert_ts``, ``delete_seq/delete_ts``,
+    ``first_name/first_name_seq`` (first name after the insert) and
+    ``activation_seq/activation_ip`` (first site IP before the delete). Of the
+    VM as a whole: ``first_any_name_seq`` (first name at all, which ends the
+    unnamed period), ``last_ip_seq/last_ip`` (last logged IP change) and
+    ``settled_<hd_type>`` (seq and value of the attribute's last change made
+    while the VM was unnamed). A VM without an insert has one row.
     """
-    changes = distinct_feed(vm_changes)
-    names = distinct_feed(vm_names)
-    life = changes.groupBy(*_VM).agg(
-        F.max(F.when(F.col("op") == "INSERT", F.col("seq"))).alias("insert_seq"),
-        F.max_by(F.when(F.col("op") == "INSERT", F.col("ts")),
-                 F.when(F.col("op") == "INSERT", F.col("seq"))).alias("insert_ts"),
-        F.max(F.when(F.col("op") == "DELETE", F.col("seq"))).alias("delete_seq"),
-        F.max_by(F.when(F.col("op") == "DELETE", F.col("ts")),
-                 F.when(F.col("op") == "DELETE", F.col("seq"))).alias("delete_ts"))
+    changes, names = distinct_feed(vm_changes), distinct_feed(vm_names)
+    lives = _lives(changes)
+    life = [*_VM, "insert_seq"]
+    later = F.col("seq") > F.col("insert_seq")
+    at_site = F.when(_site_move(prefix), F.col("seq"))
+    deleted = F.when(F.col("op") == "DELETE", F.col("seq"))
+    marks = (in_life(changes.filter(_site_move(prefix) | (F.col("op") == "DELETE")), lives, "inner").filter(later)
+             .groupBy(*life).agg(
+                 F.min(deleted).alias("first_delete_seq"), F.max(deleted).alias("delete_seq"), F.max_by("ts", deleted).alias("delete_ts"),
+                 F.min(at_site).alias("site_seq"), F.min_by("after.ip_address", at_site).alias("site_ip")))
+    named = (in_life(names, lives, "inner").filter(later)
+             .groupBy(*life).agg(F.min_by("name", "seq").alias("first_name"), F.min("seq").alias("first_name_seq")))
     any_name = names.groupBy(*_VM).agg(F.min("seq").alias("first_any_name_seq"))
-    named = (names.join(life.select(*_VM, "insert_seq"), _VM, "inner")
-             .filter(F.col("seq") > F.col("insert_seq"))
-             .groupBy(*_VM).agg(F.min_by("name", "seq").alias("first_name"), F.min("seq").alias("first_name_seq")))
-    activation = (changes.filter(F.col("op") == "UPDATE")
-                  .filter(F.col("after.ip_address").startswith(prefix)
-                          & ~F.col("after.ip_address").eqNullSafe(F.col("before.ip_address")))
-                  .join(life.select(*_VM, "insert_seq", "delete_seq"), _VM, "inner")
-                  .filter((F.col("seq") > F.col("insert_seq"))
-                          & (F.col("delete_seq").isNull() | (F.col("seq") < F.col("delete_seq"))))
-                  .groupBy(*_VM).agg(F.min("seq").alias("activation_seq"),
-                                     F.min_by("after.ip_address", "seq").alias("activation_ip")))
-    last_ip = (_ip_change_updates(vm_changes).groupBy(*_VM)
-               .agg(F.max("seq").alias("last_ip_seq"), F.max_by("after.ip_address", "seq").alias("last_ip")))
-    return (life.join(any_name, _VM, "full").join(named, _VM, "left")
-            .join(activation, _VM, "left").join(last_ip, _VM, "full"))
-
-
-def _settle_facts(hardware_rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per VM and attribute: the last hardware change made while the VM was unnamed."""
-    return (hardware_rows.join(facts.select(*_VM, "first_any_name_seq"), _VM, "left")
-            .filter(F.col("first_any_name_seq").isNull() | (F.col("seq") < F.col("first_any_name_seq")))
-            .groupBy(*_VM, "hd_type")
-            .agg(F.max("seq").alias("settle_seq"), F.max_by("new_value", "seq").alias("settle_value")))
+    unnamed = F.col("first_any_name_seq").isNull() | (F.col("seq") < F.col("first_any_name_seq"))
+    moved = F.when(_logged_move(), F.col("seq"))
+    settled = [F.max(F.when(unnamed & (F.col("op") == "UPDATE") & (F.col(f"before.{field}") != F.col(f"after.{field}")),
+                            F.struct("seq", F.col(f"after.{field}").alias("value")))).alias(f"settled_{hd}") for hd, field, _ in HARDWARE]
+    whole = (changes.join(any_name, _VM, "full").groupBy(*_VM).agg(
+        F.max("first_any_name_seq").alias("first_any_name_seq"), F.max(moved).alias("last_ip_seq"),
+        F.max_by("after.ip_address", moved).alias("last_ip"), *settled))
+    active = F.col("site_seq") < F.coalesce("first_delete_seq", F.lit(NO_END))
+    return (whole.join(lives, _VM, "left").join(marks, life, "left").join(named, life, "left")
+            .withColumns({"life_from": F.coalesce("life_from", F.lit(0)), "life_to": F.coalesce("life_to", F.lit(NO_END)),
+                          "activation_seq": F.when(active, F.col("site_seq")), "activation_ip": F.when(active, F.col("site_ip"))})
+            .drop("first_delete_seq", "site_seq", "site_ip"))
+
+
+def fact_seqs() -> list[Column]:
+    """The changes and names that the facts of a row of :func:`vm_facts` rest on, by seq."""
+    return [*map(F.col, ["activation_seq", "last_ip_seq", "first_name_seq", "first_any_name_seq"]),
+            *[F.col(f"settled_{hd_type}.seq") for hd_type, _, _ in HARDWARE]]
 
 
 def _name_at(seq: Column, created: Column) -> Column:
     """Name of the VM in the log: creation rows are backfilled; others as of their seq."""
     named_before = F.col("first_name_seq").isNotNull() & (F.col("first_name_seq") < seq)
-    return (F.when(created & F.col("first_name").isNotNull(), F.col("first_name"))
-            .when(~created & named_before, F.col("first_name"))
-            .otherwise(F.lit(NO_NAME)))
+    return F.when((created & F.col("first_name").isNotNull()) | named_before, F.col("first_name")).otherwise(F.lit(NO_NAME))
 
 
 def _ip_at(row_id: Column, op_type: Column) -> Column:
@@ -244,95 +228,96 @@ def _ip_at(row_id: Column, op_type: Column) -> Column:
             .otherwise(F.lit(NO_IP)))
 
 
+def _settled_value() -> Column:
+    """A hardware row's new value: the attribute's last one from the unnamed period, if that came later."""
+    value = F.col("new_value")
+    for hd_type, _, _ in HARDWARE:
+        fact = F.col(f"settled_{hd_type}")
+        value = F.when((F.col("hd_type") == hd_type) & F.col("op_type").isin(1, 2) & (fact["seq"] > F.col("seq")),
+                       fact["value"]).otherwise(value)
+    return value
+
+
+def amended(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """The log rows as the facts leave them, in the columns of the log.
+
+    Amending rows again with facts from a feed that has grown gives what the
+    whole feed would, as long as it grew at its end.
+    """
+    created = (F.col("op_type") == 2) & (F.col("hd_type") != "disk_space")
+    ip = F.when(F.col("hd_type") == "ip", F.col("own_ip")).otherwise(_ip_at(F.col("row_id"), F.col("op_type")))
+    return in_life(rows, facts).select(
+        F.col("row_id").alias("id"), "area", "vm_id", _name_at(F.col("seq"), created).alias("vm_name"), ip.alias("ip_addr"),
+        "op_type", "hd_type", "old_value", _settled_value().alias("new_value"), "event_time", "comment", "vdevice_id",
+        "update_key", "lun_uuid")
+
+
 # ---------------------------------------------------------------------------
 # Public operators: each returns the rows or amendments its name says.
 
 def vm_created(vm_changes: DataFrame) -> DataFrame:
     """Four op-2 rows per VM insert: mem, cpu, nic, disk from 0 to their first values."""
-    return _created_rows(vm_changes).select(
+    return vm_rows(vm_changes.filter(F.col("op") == "INSERT")).select(
         "area", "seq", "vm_id", "hd_type", "op_type", "old_value", "new_value",
         F.lit(NO_NAME).alias("vm_name"), F.lit(NO_IP).alias("ip_addr"), "event_time")
 
 
-def _ip_history_at(rows: DataFrame, vm_changes: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add ``written_ip``: the VM state's IP just before each row, by an as-of lookup.
+def vm_deleted(vm_changes: DataFrame, vm_names: DataFrame) -> DataFrame:
+    """Four op-3 rows per VM delete, from the last values to 0, with the VM's name and IP at that seq.
 
-    IP facts (activations and logged IP changes after the insert) and the rows
-    are ordered per VM by log position and the latest fact is carried forward.
+    The IP is found by an as-of lookup: the IPs that the VM's state took and
+    the deletes are ordered by seq, and the latest IP is carried forward.
     """
-    changes = _ip_change_updates(vm_changes).join(facts.select(*_VM, "insert_seq"), _VM, "inner") \
-        .filter(F.col("seq") > F.col("insert_seq")) \
-        .select(*_VM, ip_fact_id(F.col("seq")).alias("pos_key"), F.col("after.ip_address").alias("fact_ip"))
-    acts = facts.filter(F.col("activation_seq").isNotNull()).select(
-        *_VM, ip_fact_id(F.col("activation_seq")).alias("pos_key"), F.col("activation_ip").alias("fact_ip"))
-    fact_rows = changes.unionByName(acts).select(*_VM, "pos_key", "fact_ip",
-                                                 F.lit(None).cast("bigint").alias("__rid"))
-    probe = rows.select(*_VM, F.col("row_id").alias("pos_key"), F.lit(None).cast("string").alias("fact_ip"),
-                        F.col("row_id").alias("__rid"))
-    w = Window.partitionBy(*_VM).orderBy("pos_key", F.col("__rid").isNotNull()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    found = (fact_rows.unionByName(probe)
-             .withColumn("written_ip", F.last("fact_ip", ignorenulls=True).over(w))
-             .filter(F.col("__rid").isNotNull()).select(*_VM, F.col("__rid").alias("row_id"), "written_ip"))
-    return rows.join(found, _VM + ["row_id"], "left").withColumn(
-        "written_ip", F.coalesce("written_ip", F.lit(NO_IP)))
-
-
-def vm_deleted(vm_changes: DataFrame, vm_names: DataFrame) -> DataFrame:
-    """Four op-3 rows per VM delete, from the last values to 0, with the VM's name and IP at that seq."""
     facts = vm_facts(vm_changes, vm_names)
-    rows = _deleted_rows(vm_changes).withColumn("row_id", _row_id(F.col("seq"), F.col("pos")))
-    with_ip = _ip_history_at(rows, vm_changes, facts).join(facts, _VM, "left")
-    return with_ip.select("area", "seq", "vm_id", "hd_type", "op_type", "old_value", "new_value",
-                          _name_at(F.col("seq"), F.lit(False)).alias("vm_name"),
-                          F.col("written_ip").alias("ip_addr"), "event_time")
+    deleted = in_life(vm_rows(vm_changes.filter(F.col("op") == "DELETE")), facts)
+    moves = in_life(distinct_feed(vm_changes).filter(_logged_move()), facts, "inner").filter(F.col("seq") > F.col("insert_seq"))
+    taken = moves.select(*_VM, "insert_seq", "seq", F.col("after.ip_address").alias("state_ip")).unionByName(
+        facts.filter(F.col("activation_seq").isNotNull())
+        .select(*_VM, "insert_seq", F.col("activation_seq").alias("seq"), F.col("activation_ip").alias("state_ip")))
+    before = Window.partitionBy(*_VM, "insert_seq").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    return (deleted.unionByName(taken, allowMissingColumns=True)
+            .withColumn("ip_addr", F.coalesce(F.last("state_ip", ignorenulls=True).over(before), F.lit(NO_IP)))
+            .filter(F.col("hd_type").isNotNull())
+            .select("area", "seq", "vm_id", "hd_type", "op_type", "old_value", "new_value",
+                    _name_at(F.col("seq"), F.lit(False)).alias("vm_name"), "ip_addr", "event_time"))
 
 
 def hardware_changes(vm_changes: DataFrame) -> DataFrame:
     """An op-1 row per update and changed attribute (both values known and different)."""
-    return _hardware_rows(vm_changes).select("area", "seq", "vm_id", "hd_type", "op_type", "old_value",
-                                             "new_value", "event_time")
+    return vm_rows(vm_changes.filter(F.col("op") == "UPDATE")).filter(F.col("hd_type") != "ip").select(
+        "area", "seq", "vm_id", "hd_type", "op_type", "old_value", "new_value", "event_time")
 
 
 def ip_changes(vm_changes: DataFrame) -> DataFrame:
     """An op-1 ``ip`` row per IP change with unchanged guest state; the old IP is the comment."""
-    return _ip_rows(vm_changes).select("area", "seq", "vm_id", "op_type", "hd_type", "comment",
-                                       F.col("own_ip").alias("ip_addr"), "event_time")
+    return vm_rows(vm_changes.filter(_logged_move())).filter(F.col("hd_type") == "ip").select(
+        "area", "seq", "vm_id", "op_type", "hd_type", "comment", F.col("own_ip").alias("ip_addr"), "event_time")
 
 
 def settle_provisional(vm_changes: DataFrame, vm_names: DataFrame) -> DataFrame:
     """Final ``new_value`` of every creation and hardware row after unnamed-period updates."""
-    facts = vm_facts(vm_changes, vm_names)
-    hw = _hardware_rows(vm_changes)
-    rows = _created_rows(vm_changes).unionByName(hw)
-    settle = _settle_facts(hw, facts)
-    return (rows.join(settle, _VM + ["hd_type"], "left")
-            .select("area", "seq", "hd_type", "vm_id",
-                    F.when(F.col("settle_seq") > F.col("seq"), F.col("settle_value"))
-                    .otherwise(F.col("new_value")).alias("new_value")))
-
-
-def activate_on_first_ip(vm_changes: DataFrame, vm_names: DataFrame | None = None,
-                         prefix: str = SITE_PREFIX) -> DataFrame:
-    """The update at which each VM left ``create`` for ``exist`` by getting its first site IP."""
-    names = vm_names if vm_names is not None else vm_changes.sparkSession.createDataFrame(
-        [], "area string, seq bigint, ts timestamp_ntz, vm_id bigint, name string")
-    facts = vm_facts(vm_changes, names, prefix)
-    return facts.filter(F.col("activation_seq").isNotNull()).select(
-        "area", "vm_id", F.col("activation_seq").alias("seq"), F.col("activation_ip").alias("ip_addr"),
-        F.lit("create").alias("from_status"), F.lit("exist").alias("to_status"))
+    rows = vm_rows(vm_changes.filter(F.col("op") != "DELETE")).filter(F.col("hd_type") != "ip")
+    return in_life(rows, vm_facts(vm_changes, vm_names)).select(
+        "area", "seq", "hd_type", "vm_id", _settled_value().alias("new_value"))
+
+
+def activate_on_first_ip(vm_changes: DataFrame, vm_names: DataFrame, prefix: str = SITE_PREFIX) -> DataFrame:
+    """The update at which each VM first left ``create`` for ``exist`` by getting a site IP."""
+    active = vm_facts(vm_changes, vm_names, prefix).filter(F.col("activation_seq").isNotNull())
+    return active.groupBy(*_VM).agg(F.min("activation_seq").alias("seq"), F.min_by("activation_ip", "activation_seq").alias("ip_addr")).select(
+        *_VM, "seq", "ip_addr", F.lit("create").alias("from_status"), F.lit("exist").alias("to_status"))
 
 
 def backfill_names(vm_changes: DataFrame, vm_names: DataFrame) -> DataFrame:
-    """The first name after the insert, on each creation row of the VM."""
+    """The first name after each insert, on the creation rows that it wrote."""
     facts = vm_facts(vm_changes, vm_names).filter(F.col("first_name").isNotNull())
-    return (_created_rows(vm_changes).join(facts.select(*_VM, "first_name"), _VM, "inner")
-            .select("area", "seq", "hd_type", "vm_id", F.col("first_name").alias("vm_name")))
+    return in_life(vm_rows(vm_changes.filter(F.col("op") == "INSERT")), facts, "inner").select(
+        "area", "seq", "hd_type", "vm_id", F.col("first_name").alias("vm_name"))
 
 
 def vm_state(vm_changes: DataFrame, vm_names: DataFrame, prefix: str = SITE_PREFIX,
              facts: DataFrame | None = None) -> DataFrame:
-    """Current inventory: one row per VM ever inserted.
+    """Current inventory: one row per VM ever inserted, from its latest insert on.
 
     Status is ``drop`` once deleted, ``exist`` once activated, else ``create``.
     The IP is the later of the activation IP and the last logged IP change
@@ -340,7 +325,7 @@ def vm_state(vm_changes: DataFrame, vm_names: DataFrame, prefix: str = SITE_PREF
     already computed.
     """
     facts = facts if facts is not None else vm_facts(vm_changes, vm_names, prefix)
-    f = facts.filter(F.col("insert_seq").isNotNull())
+    f = facts.filter(F.col("insert_seq").isNotNull() & (F.col("life_to") == NO_END))
     c_ok = F.col("last_ip_seq").isNotNull() & (F.col("last_ip_seq") > F.col("insert_seq"))
     a_ok = F.col("activation_seq").isNotNull()
     ip = (F.when(c_ok & a_ok, F.when(F.col("activation_seq") > F.col("last_ip_seq"), F.col("activation_ip"))
@@ -353,44 +338,24 @@ def vm_state(vm_changes: DataFrame, vm_names: DataFrame, prefix: str = SITE_PREF
                     F.col("delete_ts").alias("drop_time"))
 
 
+def _disk_operator(disk_changes: DataFrame, disk_backing: DataFrame | None, op_type: int) -> DataFrame:
+    return disk_rows(disk_changes, disk_backing).filter(F.col("op_type") == op_type).select(
+        "area", "seq", "vm_id", "op_type", "hd_type", "old_value", "new_value", "vdevice_id", "update_key", "lun_uuid", "event_time")
+
+
 def disk_added(disk_changes: DataFrame, disk_backing: DataFrame) -> DataFrame:
     """An op-2 ``disk_space`` row per new disk, with its storage unit from the backing map."""
-    return _disk_added_rows(disk_changes, disk_backing).select(
-        "area", "seq", "vm_id", "op_type", "hd_type", "old_value", "new_value", "vdevice_id", "update_key",
-        "lun_uuid", "event_time")
+    return _disk_operator(disk_changes.filter(F.col("op") == "INSERT"), disk_backing, 2)
 
 
 def disk_removed(disk_changes: DataFrame, disk_backing: DataFrame) -> DataFrame:
-    """An op-3 ``disk_space`` row per removed disk; the LUN comes from its latest earlier addition."""
-    added = _disk_added_rows(disk_changes, disk_backing)
-    return _disk_removed_rows(disk_changes, added).select(
-        "area", "seq", "vm_id", "op_type", "hd_type", "old_value", "new_value", "vdevice_id", "update_key",
-        "lun_uuid", "event_time")
+    """An op-3 ``disk_space`` row per removed disk, with the storage unit of its addition."""
+    return _disk_operator(disk_changes.filter(F.col("op") != "UPDATE"), disk_backing, 3)
 
 
 def disk_resized(disk_changes: DataFrame) -> DataFrame:
-    """An op-1 ``disk_space`` row per capacity change; no LUN."""
-    return _disk_resized_rows(disk_changes).select(
-        "area", "seq", "vm_id", "op_type", "hd_type", "old_value", "new_value", "vdevice_id", "update_key",
-        "lun_uuid", "event_time")
-
-
-def written_rows(vm_changes: DataFrame, disk_changes: DataFrame, disk_backing: DataFrame) -> DataFrame:
-    """Every log row in one shape, as first written, with its position in the log as ``row_id``."""
-    nulls = {"comment": "string", "own_ip": "string", "vdevice_id": "bigint", "update_key": "bigint",
-             "lun_uuid": "string"}
-
-    def shaped(df: DataFrame) -> DataFrame:
-        return df.select("area", "seq", "vm_id", "hd_type", F.col("pos").cast("int").alias("pos"),
-                         F.col("op_type").cast("int").alias("op_type"), "old_value", "new_value", "event_time",
-                         *[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in nulls.items()])
-
-    added = _disk_added_rows(disk_changes, disk_backing)
-    rows = (shaped(_created_rows(vm_changes)).unionByName(shaped(_deleted_rows(vm_changes)))
-            .unionByName(shaped(_hardware_rows(vm_changes))).unionByName(shaped(_ip_rows(vm_changes)))
-            .unionByName(shaped(added)).unionByName(shaped(_disk_removed_rows(disk_changes, added)))
-            .unionByName(shaped(_disk_resized_rows(disk_changes))))
-    return rows.withColumn("row_id", _row_id(F.col("seq"), F.col("pos")))
+    """An op-1 ``disk_space`` row per capacity change; no storage unit."""
+    return _disk_operator(disk_changes.filter(F.col("op") == "UPDATE"), None, 1)
 
 
 def audit_log(vm_changes: DataFrame, disk_changes: DataFrame, vm_names: DataFrame, disk_backing: DataFrame,
@@ -401,19 +366,7 @@ def audit_log(vm_changes: DataFrame, disk_changes: DataFrame, vm_names: DataFram
     so that a job also building the inventory aggregates the feeds once.
     """
     facts = facts if facts is not None else vm_facts(vm_changes, vm_names, prefix)
-    rows = written_rows(vm_changes, disk_changes, disk_backing)
-    settle = _settle_facts(_hardware_rows(vm_changes), facts)
-    j = rows.join(facts, _VM, "left").join(settle, _VM + ["hd_type"], "left")
-    created = (F.col("op_type") == 2) & F.col("hd_type").isin([h for h, _, _ in HARDWARE])
-    settles = F.col("op_type").isin(1, 2) & F.col("hd_type").isin([h for h, _, _ in HARDWARE]) & (
-        F.col("settle_seq") > F.col("seq"))
-    rid = F.col("row_id")
-    ip = F.when(F.col("hd_type") == "ip", F.col("own_ip")).otherwise(_ip_at(rid, F.col("op_type")))
-    return j.select(
-        rid.alias("id"), "area", "vm_id", _name_at(F.col("seq"), created).alias("vm_name"), ip.alias("ip_addr"),
-        "op_type", "hd_type", "old_value",
-        F.when(settles, F.col("settle_value")).otherwise(F.col("new_value")).alias("new_value"),
-        "event_time", "comment", "vdevice_id", "update_key", "lun_uuid")
+    return amended(written_rows(vm_changes, disk_changes, disk_backing), facts)
 
 
 # ---------------------------------------------------------------------------

@@ -7,8 +7,8 @@ root)`` functions run a job over the tables under ``root`` until every landed
 file is processed and return the result as it stands.
 """
 
-from fleetlens.streaming.audit import audit_log_stream, vm_audit_log_stream
+from fleetlens.streaming.audit import audit_log_stream, site_audit_stream
 from fleetlens.streaming.lifecycle import pair_events_stream
 from fleetlens.streaming.metrics import jvm_metric_stream
 
-__all__ = ["audit_log_stream", "vm_audit_log_stream", "pair_events_stream", "jvm_metric_stream"]
+__all__ = ["audit_log_stream", "site_audit_stream", "pair_events_stream", "jvm_metric_stream"]

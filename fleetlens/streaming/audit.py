@@ -2,27 +2,28 @@
 
 The three feeds (``vm_changes``, ``disk_changes``, ``vm_names``) are read as
 file streams with their declared schemas and unioned into one stream, so
-that one micro-batch sees every feed's new rows together. Each batch:
+that one micro-batch sees every feed's new rows together.
 
-1. stores its feed rows under ``feeds/<feed>/bucket=<b>/batch=<id>``; this
-   store is the per-VM state, and the partitions are overwritten on a replay
-   of the batch;
-2. rebuilds the audit rows and the inventory of the VMs the batch touched,
-   from their whole stored feeds (``disk_backing`` is a static lookup);
-3. appends to ``audit/`` and ``inventory/`` only the rows that differ from the
-   last emitted version, tagged with the bucket and the batch id.
+Between batches the stream remembers a state for each VM: the few feed rows
+that its facts rest on (see :func:`fleetlens.operators.audit.vm_facts`), such as
+its insert, first name and last IP change. The state and a batch's new rows give
+the same facts as the whole feeds would. So a batch
 
-Every stored row carries ``bucket``, a hash of ``(area, vm_id)`` into a fixed
-number of buckets, as its first partition column. A batch reads back only
-the buckets of the VMs it touched, so the history a batch scans is bounded by
-what it touched rather than by everything stored so far.
+1. stores its feed rows under ``feeds/<feed>/bucket=<b>/batch=<id>``;
+2. reads the state of the VMs it touches and works out their new facts;
+3. writes the log rows of its own changes, and reads earlier log rows only of
+   VMs whose facts changed, to emit those that the facts amend again;
+4. writes the inventory rows that changed, and the new states.
+
+Only if a row arrives late, after rows of its VM with a higher seq, are that
+VM's stored feeds read from the start. All writes go to partitions of the
+batch's own id, so a replay after a failure replaces them.
 
-A row's id is fixed by its feed row's ``seq``, so a late row is placed by seq
-and an amendment re-emits the amended rows under their ids. The current table
-is the last emitted version per key (:func:`current_audit_log`). A restart
-resumes from the stream checkpoint: a replayed batch rewrites its own
-partitions and compares only with earlier batches, so ids are neither lost
-nor repeated.
+Every stored row carries ``bucket``, a hash of ``(area, vm_id)`` into a fixed
+number of buckets, as its first partition column. A batch reads only the
+buckets of the VMs it touched. A row's id is fixed by its feed row's ``seq``, so
+amended rows are emitted again under their ids, and the current table is the
+last emitted version per key (:func:`current_audit_log`).
 
 Every batch adds files and superseded versions. :func:`compact` rewrites the
 current version of each row into few files under ``compacted/``, and from then
@@ -40,8 +41,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audit as au
+from fleetlens.operators import seeds
 from fleetlens.session import scratch_path
-from fleetlens.sources.tables import SCHEMAS, schema_of, stream_path, table_path
+from fleetlens.sources.tables import SCHEMAS, read_table, schema_of, stream_path, table_path
 
 FEEDS = ("vm_changes", "disk_changes", "vm_names")
 _VM = ["area", "vm_id"]
@@ -53,7 +55,11 @@ INVENTORY_DDL = ("area string, vm_id bigint, vm_name string, ip_addr string, sta
 # The emitted tables: their columns and the key of a row.
 OUTPUTS = {"audit": (AUDIT_DDL, ["area", "id"]), "inventory": (INVENTORY_DDL, _VM)}
 INVENTORY_COLUMNS = [c.split()[0] for c in INVENTORY_DDL.split(", ")]
+# What is remembered of a VM between batches: the feed rows that its facts rest on.
+STATE_DDL = "area string, vm_id bigint, newest bigint, " + ", ".join(
+    f"{name} array<struct<{SCHEMAS[name]}>>" for name in FEEDS)
 BUCKETS = 16
+SEED_BATCH = -1
 COMPACTION_DDL = "upto bigint, name string"
 
 
@@ -117,67 +123,134 @@ def compact(spark: SparkSession, out_dir: str, name: str = "audit") -> str:
 
 
 class AuditLogStream:
-    """The per-batch step of the streamed audit log, writing under ``out_dir``."""
+    """The per-batch step of the streamed audit log, writing under ``out_dir``.
+
+    With ``vm_seed`` the log and inventory also cover the VMs that a site had
+    before its auditing was switched on.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str, disk_backing: DataFrame, prefix: str = au.SITE_PREFIX,
-                 buckets: int = BUCKETS):
+                 buckets: int = BUCKETS, vm_seed: DataFrame | None = None):
         self.spark = spark
         self.out_dir = out_dir
         self.disk_backing = disk_backing
         self.prefix = prefix
         self.buckets = buckets
+        self.vm_seed = vm_seed
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.out_dir, *parts)
 
     def prepare(self) -> None:
-        """Create every stored folder (empty) so that the first batch can read them."""
+        """Create every stored folder (empty) so that the first batch can read them; seeded VMs enter the inventory."""
         outputs = {f"feeds/{name}": SCHEMAS[name] for name in FEEDS}
-        outputs.update({name: ddl for name, (ddl, _) in OUTPUTS.items()})
+        outputs |= {name: ddl for name, (ddl, _) in OUTPUTS.items()} | {"state": STATE_DDL}
         for name, ddl in outputs.items():
             (self.spark.createDataFrame([], f"{ddl}, bucket int, batch bigint").write.mode("append")
              .partitionBy("bucket", "batch").parquet(self.path(*name.split("/"))))
         (self.spark.createDataFrame([], COMPACTION_DDL).write.mode("append").partitionBy("name")
          .parquet(self.path("compactions")))
+        if self.vm_seed is not None:
+            nothing = [self.spark.createDataFrame([], SCHEMAS[name]) for name in ("vm_changes", "vm_names")]
+            self._write_batch(seeds.seeded_inventory(self.vm_seed, *nothing, self.prefix), self.path("inventory"), SEED_BATCH)
 
-    def _feed(self, name: str, upto: int, buckets: list[int]) -> DataFrame:
-        """Stored feed rows of batches up to ``upto`` in the given buckets (pruned by partition)."""
-        df = self.spark.read.schema(f"{SCHEMAS[name]}, bucket int, batch bigint").parquet(self.path("feeds", name))
-        return df.filter((F.col("batch") <= upto) & F.col("bucket").isin(buckets)).drop("bucket", "batch")
+    def _stored(self, name: str, ddl: str, before: int, buckets: list[int]) -> DataFrame:
+        """Rows that batches before ``before`` stored in the given buckets (pruned by partition)."""
+        rows = self.spark.read.schema(f"{ddl}, bucket int, batch bigint").parquet(self.path(*name.split("/")))
+        return rows.filter((F.col("batch") < before) & F.col("bucket").isin(buckets))
 
     def _write_batch(self, df: DataFrame, path: str, batch_id: int) -> None:
-        # One task per bucket writes that bucket's rows, so a batch adds at most
-        # one file per bucket instead of one per task and bucket.
+        # Small buckets fill one file each; a first load's large ones are spread over many tasks.
         (df.withColumn("bucket", vm_bucket(self.buckets)).withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .repartition(self.buckets, "bucket")
+         .hint("rebalance", F.col("bucket"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch").parquet(path))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        kept = [batch]
         try:
+            new = {name: batch.filter(F.col("feed") == name).select(f"{name}.*") for name in FEEDS}
             for name in FEEDS:
-                rows = batch.filter(F.col("feed") == name).select(f"{name}.*")
-                self._write_batch(rows, self.path("feeds", name), batch_id)
-            touched = batch.select(*_VM).distinct()
+                self._write_batch(new[name], self.path("feeds", name), batch_id)
             # At most ``self.buckets`` small integers reach the driver.
-            buckets = [r[0] for r in touched.select(vm_bucket(self.buckets)).distinct().collect()]
-            feeds = {name: self._feed(name, batch_id, buckets).join(touched, _VM, "left_semi") for name in FEEDS}
-            backing = self.disk_backing.join(touched, _VM, "left_semi")
-            log = au.audit_log(feeds["vm_changes"], feeds["disk_changes"], feeds["vm_names"], backing,
-                               self.prefix).select(*au.AUDIT_COLUMNS)
-            state = au.vm_state(feeds["vm_changes"], feeds["vm_names"], prefix=self.prefix).select(*INVENTORY_COLUMNS)
-            self._emit(log, "audit", touched, buckets, batch_id)
-            self._emit(state, "inventory", touched, buckets, batch_id)
+            buckets = [r[0] for r in batch.select(vm_bucket(self.buckets)).distinct().collect()]
+            vms = self._touched(batch, batch_id, buckets).persist()
+            known = {name: self._known(name, new[name], vms, batch_id, buckets).persist() for name in FEEDS}
+            # Seeded VMs follow rules of their own.
+            others = known if self.vm_seed is None else {name: rows.join(self.vm_seed, _VM, "left_anti") for name, rows in known.items()}
+            facts = au.vm_facts(others["vm_changes"], others["vm_names"], self.prefix).persist()
+            amending = self._amending(vms, facts).persist()
+            kept += [vms, facts, amending, *known.values()]
+            backing = self.disk_backing.join(vms, _VM, "left_semi")
+
+            prior = latest_version(stored_versions(self.spark, self.out_dir, "audit", batch_id - 1)
+                                   .filter(F.col("bucket").isin(buckets)).join(amending, _VM, "left_semi"), ["area", "id"])
+            own = (au.written_rows(others["vm_changes"], others["disk_changes"], backing).drop("pos")
+                   .join(vms.select(*_VM, "whole", "first_new"), _VM)
+                   .filter(F.col("whole") | (F.col("seq") >= F.col("first_new"))).drop("whole", "first_new"))
+            earlier = prior.join(amending.filter(~F.col("whole")), _VM, "left_semi").withColumns(
+                {"row_id": F.col("id"), "seq": F.floor((F.col("id") - 1) / 8), "own_ip": F.col("ip_addr")})
+            log = au.amended(own.unionByName(earlier.select(*own.columns)), facts)
+            state = au.vm_state(others["vm_changes"], others["vm_names"], facts=facts)
+            if self.vm_seed is not None:
+                seed = self.vm_seed.join(vms, _VM, "left_semi")
+                log = log.unionByName(seeds.seeded_audit_log(seed, *known.values(), backing, self.prefix))
+                inventory = seeds.seeded_inventory(seed, known["vm_changes"], known["vm_names"], self.prefix)
+                state = state.unionByName(inventory.join(seed, _VM, "left_semi"))
+
+            self._write_batch(log.select(*au.AUDIT_COLUMNS).subtract(prior.select(*au.AUDIT_COLUMNS)), self.path("audit"), batch_id)
+            listed = (stored_versions(self.spark, self.out_dir, "inventory", batch_id - 1)
+                      .filter(F.col("bucket").isin(buckets)).join(vms, _VM, "left_semi"))
+            self._write_batch(state.select(*INVENTORY_COLUMNS).subtract(latest_version(listed, _VM).select(*INVENTORY_COLUMNS)),
+                              self.path("inventory"), batch_id)
+            self._write_batch(self._remembered(vms, known, facts), self.path("state"), batch_id)
         finally:
-            batch.unpersist()
-
-    def _emit(self, rows: DataFrame, name: str, touched: DataFrame, buckets: list[int], batch_id: int) -> None:
-        """Append the rows that differ from their last version emitted by an earlier batch."""
-        prior = (stored_versions(self.spark, self.out_dir, name, batch_id - 1).filter(F.col("bucket").isin(buckets))
-                 .join(touched, _VM, "left_semi"))
-        fresh = rows.subtract(latest_version(prior, OUTPUTS[name][1]).select(*rows.columns))
-        self._write_batch(fresh, self.path(name), batch_id)
+            for df in reversed(kept):  # those built on others first
+                df.unpersist()
+
+    def _touched(self, batch: DataFrame, batch_id: int, buckets: list[int]) -> DataFrame:
+        """The batch's VMs with what is remembered of them; ``whole`` if their feeds must be read again from the start.
+
+        That is so if one of their new rows belongs before rows already seen, and for seeded VMs.
+        """
+        seq = F.coalesce(*[F.col(f"{name}.seq") for name in FEEDS])
+        seen = batch.groupBy(*_VM).agg(F.min(seq).alias("first_new"), F.max(seq).alias("last_new"))
+        state = latest_version(self._stored("state", STATE_DDL, batch_id, buckets).join(seen, _VM, "left_semi"), _VM).drop("bucket", "batch")
+        vms = seen.join(state, _VM, "left").withColumn("whole", F.coalesce(F.col("newest") >= F.col("first_new"), F.lit(False)))
+        if self.vm_seed is None:
+            return vms
+        seeded = self.vm_seed.select(*_VM, F.lit(True).alias("seeded")).distinct()
+        return vms.join(seeded, _VM, "left").withColumn("whole", F.col("whole") | F.coalesce("seeded", F.lit(False))).drop("seeded")
+
+    @staticmethod
+    def _amending(vms: DataFrame, facts: DataFrame) -> DataFrame:
+        """The VMs whose earlier log rows may change: a fact of theirs is from this batch, or they are read again."""
+        newest = facts.groupBy(*_VM).agg(F.max(F.greatest(*au.fact_seqs())).alias("newest_fact"))
+        return (vms.join(newest, _VM, "left").filter(F.col("whole") | (F.col("newest_fact") >= F.col("first_new")))
+                .select(*_VM, "whole"))
+
+    def _known(self, name: str, new: DataFrame, vms: DataFrame, batch_id: int, buckets: list[int]) -> DataFrame:
+        """A feed's new rows, and of its earlier ones those that the VMs' facts rest on (or all, see :meth:`_touched`)."""
+        remembered = vms.filter(~F.col("whole")).select(F.inline(name))
+        again = self._stored(f"feeds/{name}", SCHEMAS[name], batch_id, buckets).join(vms.filter("whole"), _VM, "left_semi")
+        return new.unionByName(remembered).unionByName(again.select(*new.columns))
+
+    def _remembered(self, vms: DataFrame, known: dict[str, DataFrame], facts: DataFrame) -> DataFrame:
+        """The state of each VM: the few feed rows that decide its facts, and the greatest seq seen."""
+        deciding = facts.select(*_VM, F.explode(F.array(*au.fact_seqs())).alias("seq")).distinct()
+        at_seq = [*_VM, "seq"]
+        changes, names = au.distinct_feed(known["vm_changes"]), au.distinct_feed(known["vm_names"])
+        lives = changes.filter(F.col("op") != "UPDATE")
+        moves = changes.filter(F.col("op") == "UPDATE").join(deciding, at_seq, "left_semi")
+        added = known["disk_changes"].filter(F.col("op") == "INSERT")
+        first_added = added.groupBy(*_VM, "after.update_key").agg(F.min_by(F.struct(*added.columns), "seq").alias("row")).select("row.*")
+        state = vms.select(*_VM, F.greatest("newest", "last_new").alias("newest"))
+        for name, rows in (("vm_changes", lives.unionByName(moves)), ("disk_changes", first_added),
+                           ("vm_names", names.join(deciding, at_seq, "left_semi"))):
+            lists = rows.groupBy(*_VM).agg(F.collect_list(F.struct(*rows.columns)).alias(name))
+            state = state.join(lists, _VM, "left")
+        return state
 
 
 def current_audit_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -192,14 +265,15 @@ def current_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_audit_log_stream(spark: SparkSession, feed_paths: dict[str, str], backing_path: str, out_dir: str,
                          checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, processing_time: str = "1 minute"):
+                         available_now: bool = True, processing_time: str = "1 minute", vm_seed: DataFrame | None = None):
     """Start (or resume) the streamed audit log; returns the started query.
 
+    ``vm_seed`` adds the VMs that a site had before its auditing was switched on.
     With ``available_now`` the query processes every file present and stops;
     otherwise it runs on a ``processing_time`` trigger until stopped.
     """
     backing = spark.read.schema(schema_of("disk_backing")).parquet(backing_path)
-    job = AuditLogStream(spark, out_dir, backing)
+    job = AuditLogStream(spark, out_dir, backing, vm_seed=vm_seed)
     job.prepare()
     writer = (feed_stream(spark, feed_paths, max_files_per_trigger).writeStream
               .foreachBatch(job.process).option("checkpointLocation", checkpoint_dir)
@@ -208,21 +282,20 @@ def run_audit_log_stream(spark: SparkSession, feed_paths: dict[str, str], backin
     return writer.start()
 
 
-def _run_over_tables(spark: SparkSession, root: str) -> str:
+def _run_over_tables(spark: SparkSession, root: str, vm_seed: DataFrame | None = None) -> str:
     work = scratch_path(spark, "audit-log-stream")
     query = run_audit_log_stream(spark, {name: table_path(root, name) for name in FEEDS},
                                  table_path(root, "disk_backing"), os.path.join(work, "out"),
-                                 os.path.join(work, "checkpoint"))
+                                 os.path.join(work, "checkpoint"), vm_seed=vm_seed)
     query.awaitTermination()
     return os.path.join(work, "out")
 
 
 def audit_log_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the landed feeds through the job and return the final emitted state per ``(area, id)``."""
+    """The audit table as the stream leaves it: the last version of each row, after the landed feeds have arrived."""
     return current_audit_log(spark, _run_over_tables(spark, root))
 
 
-def vm_audit_log_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The audit table kept current by the streamed job, after the landed feeds have arrived."""
-    return current_audit_log(spark, _run_over_tables(spark, root))
-
+def site_audit_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The same for whole sites, with the VMs that were there before auditing was switched on."""
+    return current_audit_log(spark, _run_over_tables(spark, root, read_table(spark, root, "vm_seed")))

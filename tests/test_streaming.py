@@ -9,12 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audit as au
 from fleetlens.operators import lifecycle as lc
 from fleetlens.operators import metrics as mx
-from fleetlens.sources.tables import read_table, schema_of
+from fleetlens.operators import seeds
+from fleetlens.sources.tables import SCHEMAS, read_table, schema_of
 from fleetlens.streaming import audit as audit_stream
 from fleetlens.streaming import lifecycle as pair_stream
 from fleetlens.streaming import metrics as metric_stream
@@ -77,10 +79,7 @@ def test_audit_stream_matches_batch_across_restart(spark, odd_dir, tmp_path):
 def test_audit_batch_step_is_idempotent(spark, odd_dir, tmp_path):
     """A micro-batch replayed after a failure leaves the same output as one clean run."""
     feeds = {name: read_table(spark, odd_dir, name) for name in audit_stream.FEEDS}
-    batch = None
-    for name, df in feeds.items():
-        tagged = df.select(F.lit(name).alias("feed"), "area", "vm_id", F.struct(*df.columns).alias(name))
-        batch = tagged if batch is None else batch.unionByName(tagged, allowMissingColumns=True)
+    batch = arrivals(feeds, F.lit(True))
     job = audit_stream.AuditLogStream(spark, str(tmp_path / "out"), read_table(spark, odd_dir, "disk_backing"))
     job.prepare()
     job.process(batch, 0)
@@ -91,6 +90,73 @@ def test_audit_batch_step_is_idempotent(spark, odd_dir, tmp_path):
         "vm_changes", "disk_changes", "vm_names", "disk_backing")]).count()
 
 
+def arrivals(feeds: dict, part) -> DataFrame:
+    """The rows of all feeds for which ``part`` holds, as one micro-batch."""
+    batch = None
+    for name, df in feeds.items():
+        tagged = df.filter(part).select(F.lit(name).alias("feed"), "area", "vm_id", F.struct(*df.columns).alias(name))
+        batch = tagged if batch is None else batch.unionByName(tagged, allowMissingColumns=True)
+    return batch
+
+
+def test_batches_in_order_need_no_earlier_feed_rows(spark, odd_dir, tmp_path, monkeypatch):
+    feeds = {name: read_table(spark, odd_dir, name) for name in audit_stream.FEEDS}
+    backing, seed = read_table(spark, odd_dir, "disk_backing"), read_table(spark, odd_dir, "vm_seed").limit(0)
+    job = audit_stream.AuditLogStream(spark, str(tmp_path / "log"), backing, vm_seed=seed)
+    job.prepare()
+    stored = job._stored
+    monkeypatch.setattr(job, "_stored", lambda name, *rest: stored(name, *rest).filter(F.lit(not name.startswith("feeds/"))))
+    ends = [-1, *(int(q) for q in feeds["vm_changes"].agg(F.percentile("seq", F.array(*map(F.lit, (0.3, 0.5, 0.8))))).first()[0]), 2 ** 62]
+    for n, (low, high) in enumerate(zip(ends, ends[1:])):
+        job.process(arrivals(feeds, (F.col("seq") > low) & (F.col("seq") <= high)), n)
+    want = au.audit_log(*feeds.values(), backing).select(*au.AUDIT_COLUMNS)
+    assert_same_rows(spark_rows(audit_stream.current_audit_log(spark, job.out_dir)), spark_rows(want))
+    inventory = au.vm_state(feeds["vm_changes"], feeds["vm_names"]).select(*audit_stream.INVENTORY_COLUMNS)
+    assert_same_rows(spark_rows(audit_stream.current_inventory(spark, job.out_dir)), spark_rows(inventory))
+
+
+def test_site_stream_covers_seeded_vms(spark, odd_dir, tmp_path):
+    feeds = {name: read_table(spark, odd_dir, name) for name in audit_stream.FEEDS}
+    backing, seed = read_table(spark, odd_dir, "disk_backing"), read_table(spark, odd_dir, "vm_seed")
+    job = audit_stream.AuditLogStream(spark, str(tmp_path / "log"), backing, vm_seed=seed)
+    job.prepare()
+    for n, part in enumerate([F.col("seq") % 3 == 0, F.col("seq") % 3 > 0]):
+        job.process(arrivals(feeds, part), n)
+    tables = [feeds["vm_changes"], feeds["disk_changes"], feeds["vm_names"], backing]
+    unseeded = au.audit_log(*tables).join(seed, ["area", "vm_id"], "left_anti").select(*au.AUDIT_COLUMNS)
+    want = unseeded.unionByName(seeds.seeded_audit_log(seed, *tables).select(*au.AUDIT_COLUMNS))
+    assert_same_rows(spark_rows(audit_stream.current_audit_log(spark, job.out_dir)), spark_rows(want))
+    inventory = seeds.seeded_inventory(seed, feeds["vm_changes"], feeds["vm_names"]).select(*audit_stream.INVENTORY_COLUMNS)
+    assert_same_rows(spark_rows(audit_stream.current_inventory(spark, job.out_dir)), spark_rows(inventory))
+
+
+def test_an_id_inserted_again_lives_twice(spark, tmp_path):
+    # Made up for the test: VM 1 is dropped and its id given to a new VM.
+    at = lambda day: dt.datetime(2024, 3, day)
+    image = lambda ip, mem=1024: (mem, 2, 1, 1, ip, "running")
+    changes = spark.createDataFrame([
+        ("dc", 10, at(1), "INSERT", 1, None, image(None)), ("dc", 12, at(1), "UPDATE", 1, image(None), image("162.0.0.1")),
+        ("dc", 20, at(2), "DELETE", 1, image("162.0.0.1"), None), ("dc", 25, at(2), "UPDATE", 1, image(None), image("162.0.0.9")),
+        ("dc", 30, at(3), "INSERT", 1, None, image(None, 4096)), ("dc", 33, at(4), "UPDATE", 1, image(None, 4096), image("162.0.0.2", 4096))],
+        SCHEMAS["vm_changes"])
+    names = spark.createDataFrame([("dc", 11, at(1), 1, "old"), ("dc", 31, at(3), 1, "new")], SCHEMAS["vm_names"])
+    disks, backing = (spark.createDataFrame([], SCHEMAS[n]) for n in ("disk_changes", "disk_backing"))
+    state = lambda upto: [tuple(r)[2:] for r in au.vm_state(changes.filter(F.col("seq") <= upto), names.filter(F.col("seq") <= upto)).collect()]
+    assert state(25) == [("old", "162.0.0.1", "drop", at(1), at(2))]
+    assert state(30) == [("None", None, "create", at(3), None)]
+    assert state(33) == [("new", "162.0.0.2", "exist", at(3), None)]
+    assert [(r.seq, r.ip_addr) for r in au.activate_on_first_ip(changes, names).collect()] == [(12, "162.0.0.1")]
+    want = au.audit_log(changes, disks, names, backing).select(*au.AUDIT_COLUMNS)
+    assert {((r.id - 1) // 8, r.vm_name, r.ip_addr) for r in want.collect()} == {
+        (10, "old", "162.0.0.1"), (20, "old", "162.0.0.1"), (30, "new", "162.0.0.2")}
+    job = audit_stream.AuditLogStream(spark, str(tmp_path / "log"), backing)
+    job.prepare()
+    feeds = dict(zip(audit_stream.FEEDS, (changes, disks, names)))
+    for n, (low, high) in enumerate([(0, 11), (11, 25), (25, 30), (30, 99)]):
+        job.process(arrivals(feeds, (F.col("seq") > low) & (F.col("seq") <= high)), n)
+    assert_same_rows(spark_rows(audit_stream.current_audit_log(spark, job.out_dir)), spark_rows(want))
+
+
 def test_metric_stream_matches_batch_with_late_and_repeated_samples(spark, odd_dir, tmp_path):
     samples = pq.read_table(os.path.join(odd_dir, "jvm_samples.parquet"))
     ts = pc.cast(samples.column("sample_ts"), "int64")
