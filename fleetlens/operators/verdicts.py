@@ -1,9 +1,7 @@
 """Verdicts: from a check's detail rows to one state per collection.
 
 ``worst_status`` reduces detail rows to the worst state, ``render_report``
-folds them into a message and ``label=value`` performance data, and
-``complete_verdicts`` gives a state to collections where a check produced no
-rows at all (a failed collection, or the check's empty-result policy).
+folds them into a message and ``label=value`` performance data.
 """
 
 from __future__ import annotations
@@ -88,23 +86,3 @@ def _message(code: Column, n_rows: Column, bad: Column, check: str | None) -> Co
 def distinct_collections(collections: DataFrame) -> DataFrame:
     """One row per collection attempt; exported copies count once."""
     return collections.dropDuplicates(K).select(*K, "error")
-
-
-def complete_verdicts(verdicts: DataFrame, collections: DataFrame, checks: list[str],
-                      policy: dict | None = None) -> DataFrame:
-    """Verdicts for each collection and check without detail rows.
-
-    ``verdicts`` has at least ``db_id, snapshot_ts, check`` for the pairs that
-    had rows. A failed collection is CRITICAL with its error text; otherwise
-    the check's empty policy applies (OK unless listed), with no message.
-    """
-    policy = EMPTY_POLICY if policy is None else policy
-    grid = distinct_collections(collections).withColumn(
-        "check", F.explode(F.array(*[F.lit(c) for c in checks])))
-    missing = grid.join(verdicts.select(*K, "check").distinct(), K + ["check"], "left_anti")
-    by_policy = F.create_map(*[x for name, state in policy.items() for x in (F.lit(name), F.lit(state))])
-    return missing.select(
-        *K, "check",
-        F.when(F.col("error").isNotNull(), F.lit(CRITICAL))
-        .otherwise(F.coalesce(by_policy[F.col("check")], F.lit(OK))).alias("status"),
-        F.when(F.col("error").isNotNull(), F.col("error")).alias("message"))

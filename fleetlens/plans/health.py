@@ -2,10 +2,9 @@
 
 The per-check functions here (``tablespace_usage(spark, root)`` ...) read the
 landed tables under ``root`` and return that check's detail rows.
-``fleet_health_report`` runs all thirty checks and returns one verdict per
-collection and check; ``run_fleet_health`` is the stored form of the same job:
-it stages the exports by view, writes detail rows per check, then the verdict
-table partitioned by snapshot day.
+``fleet_health_report`` gives one verdict per collection and check; all thirty
+checks are worked out together, in one pass over the exports (see
+:mod:`fleetlens.operators.fleet_checks`).
 """
 
 from __future__ import annotations
@@ -14,21 +13,20 @@ import os
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.status import OK, status_code, status_name
+from fleetlens.functions.status import status_name
 from fleetlens.operators.checks import performance as perf
 from fleetlens.operators.checks import replication as repl
 from fleetlens.operators.checks import sessions as sess
 from fleetlens.operators.checks import storage as stor
-from fleetlens.operators import alerts, capacity
+from fleetlens.operators import alerts, capacity, fleet_checks
 from fleetlens.operators import verdicts as vd
 from fleetlens.session import materialize, scratch_path
 from fleetlens.sources.increments import OffsetStore
 from fleetlens.sources.tables import Tables
-from fleetlens.sources.views import (VIEW_COLUMNS, MonitoringViews, read_relation as read_view_relation,
-                                     stage_view_rows)
+from fleetlens.sources.views import MonitoringViews, read_relation as read_view_relation, unusable_rows
 
 K = ["db_id", "snapshot_ts"]
 
@@ -40,13 +38,13 @@ class HealthInputs:
         self.collections = collections
         self.sessions = sessions
         self.awr = awr
+        self.view_rows = view_rows
         self.views = MonitoringViews(view_rows)
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str, view_rows: DataFrame | None = None) -> "HealthInputs":
+    def from_root(cls, spark: SparkSession, root: str) -> "HealthInputs":
         t = Tables(spark, root)
-        return cls(t.db_collections, t.db_sessions, t.db_awr_stats,
-                   view_rows if view_rows is not None else t.db_view_rows)
+        return cls(t.db_collections, t.db_sessions, t.db_awr_stats, t.db_view_rows)
 
     def undo_settings(self) -> DataFrame:
         """Undo tablespace name, retention and block size per collection (lowest instance)."""
@@ -58,115 +56,68 @@ class HealthInputs:
 
 @dataclass(frozen=True)
 class CheckSpec:
-    """How to run one check and how its rows read in a report."""
+    """How to get one check's detail rows, and how they are sorted."""
 
     name: str
     build: Callable[[HealthInputs], DataFrame]
-    perf: Callable[[], list[tuple[Column, Column]]]
     order: tuple = ()  # column names, "-name" for descending
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
-
-
-def _inst(col: str = "inst_id") -> Column:
-    return F.concat(F.lit("inst"), F.coalesce(F.col(col).cast("string"), F.lit("_total")))
-
-
 CHECKS: list[CheckSpec] = [
     CheckSpec("tablespace_usage",
               lambda i: stor.tablespace_usage(i.views["dba_data_files"], i.views["dba_free_space"], 80, 90),
-              lambda: [(_c("tablespace_name"), _c("util_pct"))],
               ("db_id", "snapshot_ts", "-util_pct", "tablespace_name")),
     CheckSpec("tablespace_size",
               lambda i: stor.tablespace_size(i.views["dba_data_files"], i.views["dba_free_space"], 1),
-              lambda: [(_c("tablespace_name"), _c("used_gb"))],
               ("db_id", "snapshot_ts", "-used_gb", "tablespace_name")),
-    CheckSpec("diskgroup_usage", lambda i: stor.diskgroup_usage(i.views["v$asm_diskgroup"], 80, 90),
-              lambda: [(_c("name"), _c("util_pct"))]),
-    CheckSpec("recovery_area_usage", lambda i: stor.recovery_area_usage(i.views["v$recovery_area_usage"], 80, 90),
-              lambda: [(F.lit("used_pct"), _c("used_pct"))]),
+    CheckSpec("diskgroup_usage", lambda i: stor.diskgroup_usage(i.views["v$asm_diskgroup"], 80, 90)),
+    CheckSpec("recovery_area_usage", lambda i: stor.recovery_area_usage(i.views["v$recovery_area_usage"], 80, 90)),
     CheckSpec("archive_dest_usage",
               lambda i: stor.archive_dest_usage(i.views["v$archive_dest"], i.views["v$recovery_file_dest"],
-                                                i.views["v$asm_diskgroup"], 80, 90),
-              lambda: [(F.concat(F.lit("dest"), _c("dest_id").cast("string"), F.lit("_"), _c("diskgroup")),
-                        _c("util_pct"))]),
-    CheckSpec("archive_volume", lambda i: stor.archive_volume(i.collections, i.views["v$archived_log"], 200, 100),
-              lambda: [(F.lit("n_logs"), _c("n_logs")), (F.lit("size_gb"), _c("size_gb"))]),
-    CheckSpec("session_waits", lambda i: sess.session_waits(i.sessions, 5, 10, 240),
-              lambda: [(F.concat(F.lit("event"), F.coalesce(_c("event_no").cast("string"), F.lit("_total"))),
-                        _c("n_sessions"))]),
+                                                i.views["v$asm_diskgroup"], 80, 90)),
+    CheckSpec("archive_volume", lambda i: stor.archive_volume(i.collections, i.views["v$archived_log"], 200, 100)),
+    CheckSpec("session_waits", lambda i: sess.session_waits(i.sessions, 5, 10, 240)),
     CheckSpec("session_capacity",
-              lambda i: sess.session_capacity(i.sessions, i.views.parameter("sessions"), 80, 90),
-              lambda: [(_inst(), _c("used_pct"))]),
+              lambda i: sess.session_capacity(i.sessions, i.views.parameter("sessions"), 80, 90)),
     CheckSpec("process_capacity",
-              lambda i: sess.process_capacity(i.views["gv$process"], i.views.parameter("processes"), 80, 90),
-              lambda: [(_inst(), _c("used_pct"))]),
+              lambda i: sess.process_capacity(i.views["gv$process"], i.views.parameter("processes"), 80, 90)),
     CheckSpec("long_transactions",
               lambda i: sess.long_transactions(i.views["gv$transaction"], i.sessions,
-                                               i.views.parameter("db_block_size")),
-              lambda: [(F.concat(_inst(), F.lit("_sid"), _c("sid").cast("string")), _c("age_s"))]),
-    CheckSpec("daily_commits", lambda i: sess.daily_commits(i.collections, i.awr),
-              lambda: [(_inst("instance_number"), _c("commits"))]),
-    CheckSpec("long_op_histogram", lambda i: sess.long_op_histogram(i.views["gv$session_longops"]),
-              lambda: [(F.concat(_inst(), F.lit("_"), F.lit(n)), _c(n))
-                       for n in ["b6_10", "b11_30", "b31_60", "b61_600", "b601_1200", "b1200_plus"]]),
+                                               i.views.parameter("db_block_size"))),
+    CheckSpec("daily_commits", lambda i: sess.daily_commits(i.collections, i.awr)),
+    CheckSpec("long_op_histogram", lambda i: sess.long_op_histogram(i.views["gv$session_longops"])),
     CheckSpec("undo_health",
               lambda i: sess.undo_health(i.views["v$undostat"], i.views["dba_data_files"],
-                                         i.views.parameter("undo_tablespace", per_instance=False)),
-              lambda: [(F.lit("usage_pct"), _c("usage_pct")), (F.lit("snapshot_too_old"), _c("max_snapshot_too_old")),
-                       (F.lit("no_space"), _c("max_no_space"))]),
+                                         i.views.parameter("undo_tablespace", per_instance=False))),
     CheckSpec("undo_sizing",
-              lambda i: sess.undo_sizing(i.views["v$undostat"], i.views["dba_data_files"], i.undo_settings()),
-              lambda: [(F.lit("used_pct"), _c("used_pct"))]),
-    CheckSpec("account_changes", lambda i: perf.account_changes(i.views["t_hist_user_state"]),
-              lambda: [(F.lit("code"), _c("code"))]),
+              lambda i: sess.undo_sizing(i.views["v$undostat"], i.views["dba_data_files"], i.undo_settings())),
+    CheckSpec("account_changes", lambda i: perf.account_changes(i.views["t_hist_user_state"])),
     CheckSpec("cache_hit_ratios",
               lambda i: perf.cache_hit_ratios(i.views["gv$sysstat"], i.views["gv$librarycache"],
                                               i.views["gv$rowcache"], i.views["gv$pgastat"], i.views["gv$latch"],
-                                              90, 80),
-              lambda: [(F.concat(_c("ratio"), F.lit("_"), _inst()), _c("hit_pct"))]),
-    CheckSpec("db_time_load", lambda i: perf.db_time_load(i.collections, i.awr, 2),
-              lambda: [(F.concat(_inst("instance_number"), F.lit("_snap"), _c("snap_id").cast("string")),
-                        _c("minutes"))]),
-    CheckSpec("recent_restarts", lambda i: perf.recent_restarts(i.views["gv$instance"], 3600),
-              lambda: [(_inst(), _c("uptime_s"))]),
-    CheckSpec("active_sessions", lambda i: perf.active_sessions(i.views["gv$sysmetric"]),
-              lambda: [(_inst(), _c("value"))]),
-    CheckSpec("redo_rate", lambda i: perf.redo_rate(i.views["gv$sysmetric"]),
-              lambda: [(_inst(), _c("kib_per_s"))]),
-    CheckSpec("logical_read_rate", lambda i: perf.logical_read_rate(i.views["gv$sysmetric"]),
-              lambda: [(_inst(), _c("reads_per_s"))]),
-    CheckSpec("physical_read_rate", lambda i: perf.physical_read_rate(i.views["gv$sysmetric"]),
-              lambda: [(_inst(), _c("kib_per_s"))]),
-    CheckSpec("physical_write_rate", lambda i: perf.physical_write_rate(i.views["gv$sysmetric"]),
-              lambda: [(_inst(), _c("kib_per_s"))]),
+                                              90, 80)),
+    CheckSpec("db_time_load", lambda i: perf.db_time_load(i.collections, i.awr, 2)),
+    CheckSpec("recent_restarts", lambda i: perf.recent_restarts(i.views["gv$instance"], 3600)),
+    CheckSpec("active_sessions", lambda i: perf.active_sessions(i.views["gv$sysmetric"])),
+    CheckSpec("redo_rate", lambda i: perf.redo_rate(i.views["gv$sysmetric"])),
+    CheckSpec("logical_read_rate", lambda i: perf.logical_read_rate(i.views["gv$sysmetric"])),
+    CheckSpec("physical_read_rate", lambda i: perf.physical_read_rate(i.views["gv$sysmetric"])),
+    CheckSpec("physical_write_rate", lambda i: perf.physical_write_rate(i.views["gv$sysmetric"])),
     CheckSpec("wait_class_time",
-              lambda i: perf.wait_class_time(i.views["v$waitclassmetric"], i.views["v$system_wait_class"]),
-              lambda: [(_c("class_name"), _c("pct"))]),
-    CheckSpec("archive_gaps", lambda i: repl.archive_gaps(i.collections, i.views["v$archive_gap"]),
-              lambda: [(F.lit("gaps"), _c("n_gaps"))]),
+              lambda i: perf.wait_class_time(i.views["v$waitclassmetric"], i.views["v$system_wait_class"])),
+    CheckSpec("archive_gaps", lambda i: repl.archive_gaps(i.collections, i.views["v$archive_gap"])),
     CheckSpec("apply_lag",
               lambda i: repl.apply_lag(i.views["v$archive_dest"], i.views["v$database"], i.views["scn_time"],
-                                       300, 900),
-              lambda: [(F.concat(F.lit("dest"), _c("dest_id").cast("string")), _c("lag_s"))]),
-    CheckSpec("standby_dest_health", lambda i: repl.standby_dest_health(i.views["v$archive_dest_status"]),
-              lambda: [(F.concat(F.lit("dest"), _c("dest_id").cast("string")), _c("gauge"))]),
+                                       300, 900)),
+    CheckSpec("standby_dest_health", lambda i: repl.standby_dest_health(i.views["v$archive_dest_status"])),
     CheckSpec("shipping_process_health",
-              lambda i: repl.shipping_process_health(i.views["v$managed_standby"]),
-              lambda: [(F.concat(F.coalesce(_c("process"), F.lit("unknown")), F.lit("_"),
-                                 F.coalesce(_c("pid"), F.lit(""))), _c("proc_status"))]),
+              lambda i: repl.shipping_process_health(i.views["v$managed_standby"])),
     CheckSpec("apply_process_health",
-              lambda i: repl.apply_process_health(i.collections, i.views["v$managed_standby"]),
-              lambda: [(F.lit("MRP0"), F.coalesce(_c("proc_status"), F.lit("absent")))]),
+              lambda i: repl.apply_process_health(i.collections, i.views["v$managed_standby"])),
     CheckSpec("config_drift",
-              lambda i: repl.config_drift(i.views["v$database"], i.views["v$archive_dest_status"]),
-              lambda: [(F.concat(F.lit("dest"), _c("dest_id").cast("string"), F.lit("_"), _c("setting")),
-                        _c("actual"))]),
+              lambda i: repl.config_drift(i.views["v$database"], i.views["v$archive_dest_status"])),
 ]
 
-CHECK_NAMES = [c.name for c in CHECKS]
 _BY_NAME = {c.name: c for c in CHECKS}
 
 
@@ -222,55 +173,30 @@ def config_drift(spark, root): return _query("config_drift", spark, root)
 # ---------------------------------------------------------------------------
 # Verdicts.
 
-def _folded(inputs: HealthInputs, specs=None) -> DataFrame:
-    """Every check's detail rows reduced to one row per collection and check.
+def fleet_verdicts(inputs: HealthInputs, limits: DataFrame | None = None) -> DataFrame:
+    """One verdict per collection and check, with its detail rows as the array ``details``.
 
-    Each check is projected to ``(K, check, status, label, perf)`` and the thirty
-    projections are unioned before one aggregation, so the verdict step is a
-    single shuffle on ``(db_id, snapshot_ts, check)`` over pre-aggregated rows.
+    ``limits`` are the databases' own limits (``db_limits``); without them the defaults hold.
     """
-    parts = []
-    for spec in specs or CHECKS:
-        pairs = spec.perf()
-        d = spec.build(inputs)
-        parts.append(d.select(*K, F.lit(spec.name).alias("check"), "status",
-                              pairs[0][0].cast("string").alias("label"),
-                              vd.perf_pairs(*pairs).alias("perf")))
-    details = parts[0]
-    for p in parts[1:]:
-        details = details.unionByName(p)
-    return vd.render_report(details, K + ["check"], label=F.col("label"), perf=F.col("perf"))
-
-
-def fleet_health_from(inputs: HealthInputs, specs=None) -> DataFrame:
-    """Verdicts per collection and check; ``specs`` defaults to all checks."""
-    folded = _folded(inputs, specs)
-    empty = vd.complete_verdicts(folded, inputs.collections, CHECK_NAMES)
-    completed = empty.select(*K, "check", "status", status_code(F.col("status")).alias("status_code"),
-                             F.lit(0).cast("bigint").alias("n_rows"), "message",
-                             F.lit(None).cast("string").alias("perfdata"))
-    known = vd.distinct_collections(inputs.collections).select(*K)
-    with_rows = folded.join(known, K, "left_semi").select(*K, "check", "status", "status_code", "n_rows",
-                                                          "message", "perfdata")
-    return with_rows.unionByName(completed)
-
-
-def staged_inputs(spark: SparkSession, root: str) -> HealthInputs:
-    """Inputs whose exports are first staged by view under the shared checkpoint folder.
-
-    Thirty checks read some thirty views; staging costs one scan and one write
-    of the export table, after which each check reads only its own view
-    partitions instead of scanning the whole table again.
-    """
-    t = Tables(spark, root)
-    path = scratch_path(spark, "views")
-    stage_view_rows(t.db_view_rows, path)
-    return HealthInputs(t.db_collections, t.db_sessions, t.db_awr_stats, spark.read.parquet(path))
+    rows = fleet_checks.collection_rows(inputs.collections, inputs.sessions, inputs.view_rows,
+                                        check_details(inputs, "daily_commits"), check_details(inputs, "db_time_load"), limits)
+    return fleet_checks.fleet_verdicts(rows)
+
+
+def _report(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_verdicts(HealthInputs.from_root(spark, root)).drop("details")
 
 
 def fleet_health_report(spark: SparkSession, root: str) -> DataFrame:
-    """One verdict per collection and check, as a monitor receives it."""
-    return fleet_health_from(staged_inputs(spark, root))
+    """Store the fleet's verdicts and their detail rows, and return the verdicts as a monitor receives them."""
+    paths = run_fleet_health(spark, root, scratch_path(spark, "fleet-health"))
+    return spark.read.schema(f"{VERDICTS}, snapshot_day date").parquet(paths["verdicts"]).drop("snapshot_day")
+
+
+def fleet_limits_report(spark: SparkSession, root: str) -> DataFrame:
+    """The fleet's verdicts under each database's own limits and CPU count, as they held at each collection."""
+    verdicts = fleet_verdicts(HealthInputs.from_root(spark, root), Tables(spark, root).db_limits)
+    return verdicts.select(*K, "check", "status", "n_rows")
 
 
 def worst_over_checks(report: DataFrame) -> DataFrame:
@@ -290,7 +216,7 @@ def worst_over_checks(report: DataFrame) -> DataFrame:
 
 def fleet_worst_status(spark: SparkSession, root: str) -> DataFrame:
     """The worst verdict over all checks, per collection."""
-    return worst_over_checks(fleet_health_report(spark, root))
+    return worst_over_checks(_report(spark, root))
 
 
 def worst_status(spark: SparkSession, root: str) -> DataFrame:
@@ -299,18 +225,16 @@ def worst_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def render_report(spark: SparkSession, root: str) -> DataFrame:
-    """Tablespace usage folded into a message and performance data per collection."""
-    inputs = HealthInputs.from_root(spark, root)
-    d = check_details(inputs, "tablespace_usage")
-    return vd.render_report(d, K, label=F.col("tablespace_name"),
-                            perf=vd.perf_pairs((F.col("tablespace_name"), F.col("util_pct"))),
+    """Tablespace usage folded into a message and performance data per collection, with values and thresholds."""
+    used, usage = check_details(HealthInputs.from_root(spark, root), "tablespace_usage"), F.col("util_pct").cast("string")
+    return vd.render_report(used, K, label=F.concat("tablespace_name", F.lit(" is "), usage, F.lit("% full")),
+                            perf=vd.perf_pairs((F.col("tablespace_name"), F.concat(usage, F.lit("%;80;90")))),
                             check="tablespace_usage")
 
 
 def complete_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Verdicts of the collections and checks that produced no detail rows."""
-    inputs = staged_inputs(spark, root)
-    return vd.complete_verdicts(_folded(inputs), inputs.collections, CHECK_NAMES)
+    return _report(spark, root).filter(F.col("n_rows") == 0).select(*K, "check", "status", "message")
 
 
 def storage_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +249,7 @@ def storage_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
     """From when to when each check of each database was not OK, and how bad it got."""
-    return alerts.incidents(fleet_health_report(spark, root))
+    return alerts.incidents(_report(spark, root))
 
 
 def tablespace_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -354,21 +278,19 @@ def grade(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_relation(spark: SparkSession, root: str) -> DataFrame:
-    """Typed data-file rows of known collections (the quarantine is :func:`read_relation_quarantine`)."""
-    t = Tables(spark, root)
-    rows, _ = read_view_relation(t.db_view_rows, t.db_collections, "dba_data_files")
-    return rows
-
-
-def read_relation_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    _, quarantine = read_view_relation(t.db_view_rows, t.db_collections, "dba_data_files")
-    return quarantine
+    """Store the typed data-file rows of known collections and, apart from them, what can't be used; return the rows."""
+    t, out = Tables(spark, root), scratch_path(spark, "data-files")
+    rows, unusable = read_view_relation(t.db_view_rows, t.db_collections, "dba_data_files")
+    unusable.write.parquet(os.path.join(out, "quarantine"))
+    rows.write.parquet(os.path.join(out, "rows"))
+    return spark.read.schema(rows.schema).parquet(os.path.join(out, "rows"))
 
 
 # ---------------------------------------------------------------------------
 # Stored jobs.
 
+VERDICTS = ("db_id bigint, snapshot_ts timestamp_ntz, check string, status string, status_code int, n_rows bigint, "
+            "message string, perfdata string")
 PUBLISH_OFFSETS = "db_id bigint, last_snapshot_ts timestamp_ntz"
 
 
@@ -395,10 +317,8 @@ def run_fleet_health_increment(spark: SparkSession, root: str, out: str) -> str:
     fresh = materialize(t.db_collections.join(offsets, "db_id", "left").filter(
         F.col("last_snapshot_ts").isNull() | (F.col("snapshot_ts") > F.col("last_snapshot_ts")))
         .select(*t.db_collections.columns))
-    staged = os.path.join(out, "views", f"version={version + 1}")
-    stage_view_rows(t.db_view_rows.join(fresh, K, "left_semi").select(*t.db_view_rows.columns), staged)
-    views = spark.read.schema(t.db_view_rows.schema).parquet(staged)
-    verdicts = fleet_health_from(HealthInputs(fresh, t.db_sessions.join(fresh, K, "left_semi"), t.db_awr_stats, views))
+    verdicts = fleet_verdicts(HealthInputs(fresh, t.db_sessions.join(fresh, K, "left_semi"), t.db_awr_stats,
+                                           t.db_view_rows.join(fresh, K, "left_semi"))).drop("details")
     path = os.path.join(out, "verdicts", f"version={version + 1}")
     verdicts.write.mode("overwrite").parquet(path)
     newest = fresh.groupBy("db_id").agg(F.max("snapshot_ts").alias("last_snapshot_ts"))
@@ -407,36 +327,19 @@ def run_fleet_health_increment(spark: SparkSession, root: str, out: str) -> str:
 
 
 def run_fleet_health(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """Stage the exports by view, write each check's detail rows, then the verdicts.
+    """Store the fleet's verdicts, the detail rows behind them and the exported values that can't be used.
 
-    Layout under ``out``: ``views/`` (exports partitioned by view name),
-    ``details/<check>/`` (detail rows partitioned by snapshot day),
-    ``verdicts/`` (one row per collection and check, partitioned by snapshot
-    day) and ``quarantine/``. Reruns overwrite each folder.
+    Layout under ``out``: ``verdicts/`` (one row per collection and check,
+    partitioned by snapshot day), ``details/`` (partitioned by check; each row
+    has its state and what it measured) and ``quarantine/``. Reruns overwrite
+    each folder.
     """
     t = Tables(spark, root)
-    staged = os.path.join(out, "views")
-    stage_view_rows(t.db_view_rows, staged)
-    view_rows = spark.read.parquet(staged)
-    inputs = HealthInputs(t.db_collections, t.db_sessions, t.db_awr_stats, view_rows)
-    paths = {"views": staged}
-    for spec in CHECKS:
-        path = os.path.join(out, "details", spec.name)
-        (spec.build(inputs).withColumn("snapshot_day", F.to_date("snapshot_ts")).hint("rebalance", F.col("snapshot_day"))
-         .write.mode("overwrite").partitionBy("snapshot_day").parquet(path))
-        paths[spec.name] = path
-    stored = [CheckSpec(s.name, (lambda path: (lambda _i: spark.read.parquet(path).drop("snapshot_day")))(
-        paths[s.name]), s.perf) for s in CHECKS]
-    report = fleet_health_from(inputs, stored)
-    verdict_path = os.path.join(out, "verdicts")
-    (report.withColumn("snapshot_day", F.to_date("snapshot_ts")).hint("rebalance", F.col("snapshot_day"))
-     .write.mode("overwrite").partitionBy("snapshot_day").parquet(verdict_path))
-    paths["verdicts"] = verdict_path
-    q_all = None
-    for view in sorted(VIEW_COLUMNS):
-        _, q = read_view_relation(view_rows, t.db_collections, view)
-        q_all = q if q_all is None else q_all.unionByName(q)
-    qpath = os.path.join(out, "quarantine")
-    q_all.write.mode("overwrite").parquet(qpath)
-    paths["quarantine"] = qpath
+    paths = {name: os.path.join(out, name) for name in ("verdicts", "details", "quarantine")}
+    (fleet_verdicts(HealthInputs.from_root(spark, root)).withColumn("snapshot_day", F.to_date("snapshot_ts"))
+     .hint("rebalance", F.col("snapshot_day")).write.mode("overwrite").partitionBy("snapshot_day").parquet(paths["verdicts"]))
+    stored = spark.read.parquet(paths["verdicts"]).select(*K, "check", F.inline("details"))
+    (stored.select(*K, "check", status_name(F.col("code")).alias("status"), "values").hint("rebalance", F.col("check"))
+     .write.mode("overwrite").partitionBy("check").parquet(paths["details"]))
+    unusable_rows(t.db_view_rows, t.db_collections).write.mode("overwrite").parquet(paths["quarantine"])
     return paths

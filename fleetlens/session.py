@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp arithmetic and
 # adaptive execution so that shuffle partition counts and skewed joins are
-# re-planned from runtime statistics.
+# re-planned from runtime statistics. Without call sites in every column, plans
+# with many expressions are built several times faster.
 DEFAULT_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -28,6 +28,9 @@ SCHEMAS: dict[str, str] = {
                      "begin_interval_time timestamp_ntz, end_interval_time timestamp_ntz, stat_name string, "
                      "value bigint"),
     "db_publish_offsets": "db_id bigint, last_snapshot_ts timestamp_ntz",
+    "db_limits": "db_id bigint, check_name string, parameter string, valid_from timestamp_ntz, value double",
+    "db_late_exports": ("db_id bigint, snapshot_ts timestamp_ntz, line_no bigint, view_name string, inst_id bigint, "
+                        "payload string"),
     # Virtual-machine sites.
     "vm_changes": (f"area string, seq bigint, ts timestamp_ntz, op string, vm_id bigint, "
                    f"before {_VM_IMAGE}, after {_VM_IMAGE}"),

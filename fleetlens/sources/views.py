@@ -4,10 +4,6 @@ Collectors land every monitoring view of a database into one long table,
 ``db_view_rows(db_id, snapshot_ts, view_name, inst_id, fields map<string,string>)``.
 This module declares the columns and types of each view and turns the map into
 typed columns, keeping a quarantine of values that do not parse.
-
-At fleet scale a job first stages the exports partitioned by ``view_name``
-(:func:`stage_view_rows`) so that each check reads only its own views through
-partition pruning instead of scanning the whole export table.
 """
 
 from __future__ import annotations
@@ -82,62 +78,32 @@ def typed_view(view_rows: DataFrame, view_name: str, columns=None) -> DataFrame:
         *[parse_as(F.col("fields").getItem(name), type_name).alias(name) for name, type_name in cols])
 
 
-def quarantine_values(view_rows: DataFrame, view_name: str, columns=None) -> DataFrame:
-    """Values of one view that are present but do not parse as their declared type.
+def unusable_rows(view_rows: DataFrame, collections: DataFrame, view_names=None) -> DataFrame:
+    """What the exports hold but no check can use, with a reason, in one pass over them.
 
-    Columns: ``db_id, snapshot_ts, inst_id, view_name, field, text, reason``.
-    """
-    cols = [(n, t) for n, t in _declared(view_name, columns) if t != "string"]
-    rows = view_rows.filter(F.col("view_name") == F.lit(view_name))
-    if not cols:
-        return rows.select("db_id", "snapshot_ts", "inst_id", "view_name",
-                           F.lit(None).cast("string").alias("field"),
-                           F.lit(None).cast("string").alias("text"),
-                           F.lit(None).cast("string").alias("reason")).limit(0)
-    failures = F.array(*[
-        F.when(F.col("fields").getItem(n).isNotNull() & parse_as(F.col("fields").getItem(n), t).isNull(),
-               F.struct(F.lit(n).alias("field"), F.col("fields").getItem(n).alias("text")))
-        for n, t in cols])
-    return (rows.select("db_id", "snapshot_ts", "inst_id", "view_name",
-                        F.explode(F.filter(failures, lambda x: x.isNotNull())).alias("bad"))
-            .select("db_id", "snapshot_ts", "inst_id", "view_name", "bad.field", "bad.text",
-                    F.lit(f"not a valid value").alias("reason")))
-
-
-def read_relation(view_rows: DataFrame, collections: DataFrame, view_name: str, columns=None):
-    """Typed rows of one view restricted to known collections, plus a quarantine.
-
-    Returns ``(rows, quarantine)``. ``rows`` keeps rows whose ``(db_id,
-    snapshot_ts)`` appears in ``collections``; the quarantine lists values that
-    do not parse (reason ``not a valid value``) and every row of an unknown
-    collection (reason ``unknown collection``).
+    That is every value that doesn't parse as its declared type (``not a valid
+    value``), and every row of a collection that isn't known (``unknown
+    collection``, with the whole row as text). Columns: ``db_id, snapshot_ts,
+    inst_id, view_name, field, text, reason``.
     """
-    known = collections.select(*KEY).distinct()
-    typed = typed_view(view_rows, view_name, columns)
-    rows = typed.join(known, KEY, "left_semi")
-    view_only = view_rows.filter(F.col("view_name") == F.lit(view_name))
-    unknown = (view_only.join(known, KEY, "left_anti")
-               .select("db_id", "snapshot_ts", "inst_id", "view_name",
-                       F.lit(None).cast("string").alias("field"),
-                       F.to_json("fields").alias("text"),
-                       F.lit("unknown collection").alias("reason")))
-    quarantine = quarantine_values(view_rows, view_name, columns).unionByName(unknown)
-    return rows, quarantine
-
-
-def stage_view_rows(view_rows: DataFrame, path: str) -> None:
-    """Write the exports once, partitioned by view, for partition-pruned reads.
-
-    Range partitioning on ``(view_name, db_id, snapshot_ts)`` gives each task a
-    contiguous slice, so a task writes into one or two view folders, and a view
-    holding most of the rows is still spread over many tasks.
-    """
-    (view_rows.repartitionByRange("view_name", "db_id", "snapshot_ts")
-     .write.mode("overwrite").partitionBy("view_name").parquet(path))
+    names = list(view_names or VIEW_COLUMNS)
+    problem = lambda field, text, reason: F.struct(field.alias("field"), text.alias("text"), F.lit(reason).alias("reason"))
+    values = [F.when((F.col("view_name") == view) & value.isNotNull() & parse_as(value, kind).isNull(), problem(F.lit(c), value, "not a valid value"))
+              for view in names for c, kind in VIEW_COLUMNS[view] if kind != "string" for value in [F.col("fields").getItem(c)]]
+    unknown = F.when(F.col("known").isNull(), problem(F.lit(None).cast("string"), F.to_json("fields"), "unknown collection"))
+    known = collections.select(*KEY).distinct().withColumn("known", F.lit(True))
+    return (view_rows.filter(F.col("view_name").isin(names)).join(known, KEY, "left")
+            .select(*KEY, "inst_id", "view_name", F.inline(F.array_compact(F.array(unknown, *values)))))
+
+
+def read_relation(view_rows: DataFrame, collections: DataFrame, view_name: str):
+    """Typed rows of one view for known collections, and its :func:`unusable_rows`."""
+    rows = typed_view(view_rows, view_name).join(collections.select(*KEY).distinct(), KEY, "left_semi")
+    return rows, unusable_rows(view_rows, collections, [view_name])
 
 
 class MonitoringViews:
-    """Typed-view accessor over an export table (raw or staged by view)."""
+    """Typed-view accessor over an export table."""
 
     def __init__(self, view_rows: DataFrame):
         self.view_rows = view_rows

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from fleetlens.functions.status import status_code
 from fleetlens.operators import audit as au
 from fleetlens.plans import audit, health, metrics
 from fleetlens.sources import sinks
@@ -46,7 +47,8 @@ def test_fleet_health_stores_the_report(spark, data_dir, tmp_path):
     stored = spark.read.parquet(paths["verdicts"]).drop("snapshot_day")
     want = health.fleet_health_report(spark, root)
     assert_same_rows(spark_rows(stored.select(*want.columns)), spark_rows(want))
-    # Staging by view is an exact round trip of the export rows, repeats included.
-    raw = spark.read.parquet(os.path.join(root, "db_view_rows.parquet"))
-    staged = spark.read.parquet(paths["views"]).select(*raw.columns)
-    assert_same_rows(spark_rows(staged), spark_rows(raw))
+    # Each verdict's detail rows are stored, and its state is the worst of theirs.
+    details = spark.read.parquet(paths["details"]).groupBy("db_id", "snapshot_ts", "check").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max(status_code(F.col("status"))).alias("status_code"))
+    judged = want.filter("n_rows > 0").select(*details.columns)
+    assert_same_rows(spark_rows(details), spark_rows(judged))
