@@ -384,19 +384,29 @@ def reconcile_ips(audit: DataFrame, state: DataFrame) -> DataFrame:
     return j.withColumn("ip_addr", F.when(fix, F.col("state_ip")).otherwise(F.col("ip_addr"))).drop("state_ip")
 
 
-def mark_shared_disks(audit: DataFrame) -> DataFrame:
+def unit_disks(audit: DataFrame) -> DataFrame:
+    """How many log rows name each storage unit for each disk: the index that shared disks are found with.
+
+    Counts of separate parts of the log add up to those of the whole.
+    """
+    return (audit.filter(F.col("lun_uuid").isNotNull()).groupBy("lun_uuid", "area", "vm_id", "update_key")
+            .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def mark_shared_disks(audit: DataFrame, units: DataFrame | None = None) -> DataFrame:
     """Disk rows of the highest VM sharing a storage unit, flagged ``shared``.
 
     A LUN is shared when more than one row of the whole log carries it (rows,
     not VMs). Its highest ``vm_id`` and that VM's update keys on those rows
-    identify the disks whose sizes report as zero. The per-LUN aggregate is
-    partial before the shuffle, and rows rejoin it on ``(lun, vm_id)``, so a
-    LUN shared by thousands of VMs does not gather its rows in one task.
+    identify the disks whose sizes report as zero. ``units`` may pass in
+    :func:`unit_disks` of the whole log when ``audit`` is only a part of it.
+    Counts are partial before the shuffle, and rows rejoin them on ``(lun,
+    vm_id)``, so a LUN shared by thousands of VMs does not gather its rows in one task.
     """
-    with_lun = audit.filter(F.col("lun_uuid").isNotNull())
-    luns = (with_lun.groupBy("lun_uuid").agg(F.count(F.lit(1)).alias("n"), F.max("vm_id").alias("top_vm"))
+    units = units if units is not None else unit_disks(audit)
+    luns = (units.groupBy("lun_uuid").agg(F.sum("n_rows").alias("n"), F.max("vm_id").alias("top_vm"))
             .filter(F.col("n") > 1).select("lun_uuid", F.col("top_vm").alias("vm_id")))
-    pairs = with_lun.join(luns, ["lun_uuid", "vm_id"], "left_semi").select("area", "vm_id", "update_key").distinct()
+    pairs = units.join(luns, ["lun_uuid", "vm_id"], "left_semi").select("area", "vm_id", "update_key").distinct()
     return (audit.filter(F.col("hd_type") == "disk_space")
             .join(pairs, ["area", "vm_id", "update_key"], "left_semi")
             .select("area", "id", "vm_id", "update_key", F.lit(True).alias("shared")))

@@ -3,7 +3,8 @@
 ``run_vm_audit_log_build`` stores the log partitioned by site and the current
 inventory beside it; ``run_vm_change_publish`` publishes rows above each
 site's offset as JSON messages and advances the offsets after the write.
-Shared-disk marking needs the whole log, so it runs before the offset filter.
+Whether a disk is shared depends on the whole log; a stored index of storage
+units answers that, so that a run reads only new rows of the log.
 """
 
 from __future__ import annotations
@@ -153,16 +154,25 @@ def run_vm_audit_log_build(spark: SparkSession, root: str, out: str) -> dict[str
     return paths
 
 
-def change_increment(audit: DataFrame, state: DataFrame, offsets: DataFrame, offset_hours: int = 8):
-    """Messages of audit rows above each site's offset, and the advanced offsets.
+UNIT_DISKS = "lun_uuid string, area string, vm_id bigint, update_key bigint, n_rows bigint"
 
-    Reconciliation and shared-disk marking see the whole log; only then are
-    rows filtered to the increment.
+
+def change_increment(audit: DataFrame, state: DataFrame, offsets: DataFrame, units: DataFrame, offset_hours: int = 8):
+    """Messages of the audit rows above each site's offset, the advanced offsets, and what the rows add to the index of storage units.
+
+    Only the new rows are read from the log. Whether their disks are shared
+    depends on all earlier rows too; of those, ``units`` holds the counts by
+    storage unit (:func:`fleetlens.operators.audit.unit_disks`), and only units
+    of disks among the new rows are looked up.
     """
-    normalized = au.publishable_changes(audit, state, offset_hours)
-    fresh = read_increment(normalized, offsets, "id")
-    messages = au.change_messages(fresh)
-    return messages, advance_offsets(fresh, offsets, "id", chain=None)
+    fresh = read_increment(audit, offsets, "id")
+    added = au.unit_disks(fresh)
+    disk = ["area", "vm_id", "update_key"]
+    known = units.unionByName(added)
+    touched = known.join(fresh.filter(F.col("hd_type") == "disk_space").select(*disk), disk, "left_semi").select("lun_uuid").distinct()
+    shared = au.mark_shared_disks(fresh, known.join(touched, "lun_uuid", "left_semi"))
+    messages = au.change_messages(au.normalize_changes(au.reconcile_ips(fresh, state), shared, offset_hours))
+    return messages, advance_offsets(fresh, offsets, "id", chain=None), added
 
 
 def vm_change_publish(spark, root):
@@ -175,15 +185,15 @@ def vm_change_publish(spark, root):
 
 def run_vm_change_publish(spark: SparkSession, audit: DataFrame, state: DataFrame, state_dir: str,
                           out_dir: str, topic: str = "vm-events") -> int:
-    """Publish one increment to ``out_dir/messages`` and commit the offsets after the write."""
+    """Publish one increment to ``out_dir/messages``; commit the offsets and the index of storage units after the write."""
     store = OffsetStore(spark, state_dir)
-    version = store.current_version() + 1
-    messages, new_offsets = change_increment(audit, state, store.offsets())
+    version = store.version + 1
+    messages, new_offsets, units = change_increment(audit, state, store.offsets(), store.accumulated("units", UNIT_DISKS))
     (messages.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), "value", "area", "id")
      .withColumn("batch", F.lit(version))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
      .parquet(os.path.join(out_dir, "messages")))
-    return store.commit(new_offsets)
+    return store.commit(new_offsets, {"units": units})
 
 
 def publish_events(spark: SparkSession, root: str, topic: str = "vm-events") -> DataFrame:

@@ -312,7 +312,7 @@ def run_fleet_health_increment(spark: SparkSession, root: str, out: str) -> str:
     """
     t = Tables(spark, root)
     store = OffsetStore(spark, os.path.join(out, "state"), PUBLISH_OFFSETS)
-    version = store.current_version()
+    version = store.version
     offsets = store.offsets() if version else t.db_publish_offsets
     fresh = materialize(t.db_collections.join(offsets, "db_id", "left").filter(
         F.col("last_snapshot_ts").isNull() | (F.col("snapshot_ts") > F.col("last_snapshot_ts")))

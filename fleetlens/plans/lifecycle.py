@@ -74,12 +74,12 @@ def run_lifecycle_publish(spark: SparkSession, vm_events: DataFrame, state_dir:
     """Run one increment and store it; returns the committed state version.
 
     Messages go to ``out_dir/messages`` (a folder sink standing in for the
-    topic) and unknown events to ``out_dir/unresolved``, both tagged with the
-    run's version. Offsets and carried halves are committed only after both
-    writes succeed, so a failed run is simply rerun from the same state.
+    topic), unknown events to ``out_dir/unresolved`` and halves still without a
+    partner to ``out_dir/unpaired``, all tagged with the run's version. Offsets
+    and carried halves are committed only after all writes succeed, so a failed run is simply rerun from the same state.
     """
     store = OffsetStore(spark, state_dir)
-    version = store.current_version() + 1
+    version = store.version + 1
     result = lifecycle_increment(vm_events, store.offsets(), store.companion("carry", CARRY_SCHEMA))
     (result["messages"].select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), "value",
                                *[c for c in MESSAGE_COLUMNS if c != "value"])
@@ -89,4 +89,7 @@ def run_lifecycle_publish(spark: SparkSession, vm_events: DataFrame, state_dir:
     (result["unknown"].withColumn("batch", F.lit(version))
      .write.mode("overwrite").partitionBy("batch").option("partitionOverwriteMode", "dynamic")
      .parquet(os.path.join(out_dir, "unresolved")))
+    (result["carry"].withColumn("batch", F.lit(version))
+     .write.mode("overwrite").partitionBy("batch").option("partitionOverwriteMode", "dynamic")
+     .parquet(os.path.join(out_dir, "unpaired")))
     return store.commit(result["offsets"], {"carry": result["carry"]})

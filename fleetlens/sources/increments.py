@@ -2,22 +2,26 @@
 
 Offsets are a small table ``(area, id, cid)``: the highest ``event_id`` (or
 audit id) published per site, and the highest chain id seen. An
-:class:`OffsetStore` keeps them as versioned folders so that a new version
-becomes visible only once fully written, which makes the replacement atomic
-and lets a restarted job resume from the last committed version.
+:class:`OffsetStore` keeps them as versions that replace one another atomically,
+so that a restarted job resumes from the last committed one.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 OFFSET_SCHEMA = "area string, id bigint, cid bigint"
 
 
+class ConcurrentCommit(RuntimeError):
+    """Another run has committed the version that this one was about to."""
+
+
 def union_sites(frames: dict[str, DataFrame]) -> DataFrame:
     """One extract per site, each row tagged with its site as ``area``."""
     out = None
@@ -56,11 +60,13 @@ def advance_offsets(batch: DataFrame, offsets: DataFrame, column: str = "event_i
 
 
 class OffsetStore:
-    """Versioned offsets (and any companion state) under one folder.
+    """Versioned offsets, and the state that goes with them, under one folder.
 
-    Version ``n`` lives in ``<path>/<name>/version=n``; the current version is
-    the highest one that has offsets. Writing a new version never touches the
-    old ones, so a failure mid-write leaves the previous state in force.
+    A version is written aside in full and then moved into place in one step,
+    which fails if the version exists. So readers see whole versions only, what
+    a broken-off run left behind is never read, and of two publishers that
+    started from the same version one fails. The folder must lie on a file
+    system that renames folders atomically, such as HDFS.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = OFFSET_SCHEMA):
@@ -68,45 +74,49 @@ class OffsetStore:
         self.path = path
         self.schema = schema
         self.columns = [column.split()[0] for column in schema.split(", ")]
+        self.version = self.current_version()
 
-    def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(os.path.join(self.path, name))
-        except AnalysisException as error:
-            # Only a folder that doesn't exist yet means a first run; anything else must not restart from nothing.
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+    def _hadoop(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
 
     def current_version(self) -> int:
-        df = self._read("offsets")
-        if df is None:
-            return 0
-        row = df.agg(F.max("version")).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        """The newest version that is stored; 0 before the first."""
+        folder = self._hadoop(os.path.join(self.path, "versions"))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return max((int(entry.getPath().getName()) for entry in files.listStatus(folder)), default=0) if files.exists(folder) else 0
 
     def offsets(self) -> DataFrame:
-        version = self.current_version()
-        df = self._read("offsets")
-        if df is None or version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return df.filter(F.col("version") == version).select(*self.columns)
+        return self.companion("offsets", self.schema).select(*self.columns)
 
     def companion(self, name: str, schema: str) -> DataFrame:
-        """State written with the current offsets version (e.g. carried halves)."""
-        version = self.current_version()
-        df = self._read(name)
-        if df is None or version == 0:
+        """State written with the version that this store was opened at (e.g. carried halves)."""
+        if not self.version:
             return self.spark.createDataFrame([], schema)
-        return df.filter(F.col("version") == version).drop("version")
+        return self.spark.read.schema(schema).parquet(os.path.join(self.path, "versions", str(self.version), name))
+
+    def accumulated(self, name: str, schema: str) -> DataFrame:
+        """The state that all versions up to this one wrote under ``name``, together."""
+        if not self.version:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[
+            os.path.join(self.path, "versions", str(version), name) for version in range(1, self.version + 1)])
 
     def commit(self, offsets: DataFrame, companions: dict[str, DataFrame] | None = None) -> int:
-        """Write a new version: companions first, the offsets last (which makes it current).
-
-        A version's folder is replaced as a whole, so what a broken-off commit left behind doesn't count twice.
-        """
-        version = self.current_version() + 1
-        for name, df in (companions or {}).items():
-            df.write.mode("overwrite").parquet(os.path.join(self.path, name, f"version={version}"))
-        offsets.select(*self.columns).write.mode("overwrite").parquet(os.path.join(self.path, "offsets", f"version={version}"))
+        """Store the version after the one this store was opened at, and return its number."""
+        attempt = os.path.join(self.path, "attempts", uuid.uuid4().hex)
+        for name, df in {**(companions or {}), "offsets": offsets.select(*self.columns)}.items():
+            df.write.parquet(os.path.join(attempt, name))
+        jvm, version = self.spark._jvm, self.version + 1
+        target = self._hadoop(os.path.join(self.path, "versions", str(version)))
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), self.spark._jsc.hadoopConfiguration()) \
+            if target.toUri().getScheme() else jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.spark._jsc.hadoopConfiguration())
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(target.getParent())
+        try:
+            files.rename(self._hadoop(attempt), target, self.spark.sparkContext._gateway.new_array(
+                getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0))
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in str(error.java_exception):
+                raise
+            raise ConcurrentCommit(f"version {version} of {self.path} was committed by another run") from error
+        self.version = version
         return version

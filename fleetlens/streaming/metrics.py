@@ -1,14 +1,20 @@
 """JVM samples ingested as they land, their documents appended to daily indices.
 
 Samples are read as a file stream with the declared schema, in file order.
-A watermark three hours behind the newest sample time bounds the state of
-the duplicate filter: a sample repeated within that bound is dropped, and a
-sample landing up to three hours after later ones is still ingested. Each
-micro-batch turns its new samples into documents with the batch operators
-(the watch list is a static table) and writes them as JSON lines under
-``index=<jmx-yyyy.MM.dd>/section=<section>/batch=<id>``. A replayed batch
-overwrites its own folders, so a restart from the checkpoint neither loses
-nor repeats documents.
+However late a sample lands, it is ingested once: every batch compares its
+samples with an index of the keys already seen, stored by day, and reads only
+the days that occur in the batch. New samples become documents with the batch
+operators (the watch list is a static table), written as JSON lines under
+``index=<jmx-yyyy.MM.dd>/section=<section>/batch=<id>``.
+
+A watch entry without an attribute list means all numeric attributes of a bean,
+which may show only later. Which attributes have been numeric is remembered, and
+composite samples of other attributes are held back until theirs has been, so
+the cut into batches doesn't matter. Samples whose value is missing or doesn't
+parse go to a quarantine.
+
+A replayed batch overwrites its own folders, so a restart from the checkpoint
+neither loses nor repeats documents.
 """
 
 from __future__ import annotations
@@ -20,52 +26,77 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import metrics as mx
 from fleetlens.session import scratch_path
-from fleetlens.sources.tables import schema_of, stream_path, table_path
+from fleetlens.sources.metrics import quarantine, with_value_kind
+from fleetlens.sources.tables import SCHEMAS, schema_of, stream_path, table_path
 
-LATENESS = "3 hours"
 INDEX_DDL = ("hostname string, sample_ts timestamp_ntz, object_name string, attribute string, doc string, "
              "index string, section string, batch bigint")
 INDEX_COLUMNS = ["index", "section", "hostname", "sample_ts", "object_name", "attribute", "doc"]
-
-
-def sample_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                  lateness: str = LATENESS) -> DataFrame:
-    """Landed samples as a stream, each distinct sample once within the lateness bound.
-
-    Watermarks need a zoned timestamp, so ``event_ts`` carries ``sample_ts`` as one.
-    """
-    reader = spark.readStream.schema(schema_of("jvm_samples"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.parquet(stream_path(path))
-            .withColumn("event_ts", F.col("sample_ts").cast("timestamp"))
-            .withWatermark("event_ts", lateness)
-            .dropDuplicatesWithinWatermark(mx.SAMPLE_KEY))
+# What is remembered between batches, by folder.
+STATE = {"seen": "h1 bigint, h2 bigint, day date, batch bigint", "numeric": "object_name string, attribute string, batch bigint",
+         "held": f"{SCHEMAS['jvm_samples']}, batch bigint"}
 
 
 class MetricIndexStream:
-    """The per-batch step: documents of the batch's samples, written to the daily index folders."""
+    """The per-batch step: documents of the samples not seen before, written to the daily index folders."""
 
-    def __init__(self, watch_list: DataFrame, out_dir: str, time_zone: str = "UTC"):
+    def __init__(self, spark: SparkSession, watch_list: DataFrame, out_dir: str, time_zone: str = "UTC"):
+        self.spark = spark
         self.watch_list = watch_list
         self.out_dir = out_dir
         self.time_zone = time_zone
 
+    def prepare(self) -> None:
+        """Create the stored folders (empty) so that the first batch and readers find them."""
+        (self.spark.createDataFrame([], INDEX_DDL).write.mode("append")
+         .partitionBy("index", "section", "batch").json(os.path.join(self.out_dir, "index")))
+        for name, ddl in STATE.items():
+            self.spark.createDataFrame([], ddl).write.mode("append").parquet(os.path.join(self.out_dir, name))
+
+    def _earlier(self, name: str, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(STATE[name]).parquet(os.path.join(self.out_dir, name)).filter(F.col("batch") < batch_id)
+
+    def _write(self, rows: DataFrame, name: str, batch_id: int, *partitions: str) -> None:
+        (rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions, "batch").format("json" if name == "index" else "parquet").save(os.path.join(self.out_dir, name)))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        docs = mx.metric_index_rows(batch.drop("event_ts"), self.watch_list, self.time_zone)
-        (docs.withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("index", "section", "batch").json(self.out_dir))
+        key = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in mx.SAMPLE_KEY]
+        samples = (mx.distinct_samples(batch).withColumns({"day": F.to_date("sample_ts"), "h1": F.xxhash64(*key), "h2": F.xxhash64(F.lit(1), *key)}).persist())
+        kept = [samples]
+        try:
+            days = [row.day for row in samples.select("day").distinct().collect()]  # a row a day
+            seen = self._earlier("seen", batch_id).filter(F.col("day").isin(days))
+            fresh = samples.join(seen, ["day", "h1", "h2"], "left_anti").persist()
+            new = fresh.select(*batch.columns)
+            known = self._earlier("numeric", batch_id).select("object_name", "attribute")
+            first_numeric = mx.numeric_attributes(new).join(known, ["object_name", "attribute"], "left_anti").persist()
+            kept += [fresh, first_numeric]
+            numeric = known.unionByName(first_numeric)
+            if first_numeric.head(1):
+                held = self._earlier("held", batch_id).join(first_numeric, ["object_name", "attribute"], "left_semi")
+                new = new.unionByName(held.select(*batch.columns))
+            self._write(mx.metric_index_rows(new, self.watch_list, self.time_zone, numeric), "index", batch_id, "index", "section")
+            composite = with_value_kind(fresh.join(numeric, ["object_name", "attribute"], "left_anti")).filter(F.col("value_kind") == "object")
+            self._write(mx.unlisted_samples(composite.select(*batch.columns), self.watch_list), "held", batch_id)
+            self._write(quarantine(with_value_kind(fresh.select(*batch.columns))), "quarantine", batch_id)
+            self._write(first_numeric, "numeric", batch_id)
+            self._write(fresh.select("h1", "h2", "day"), "seen", batch_id, "day")
+        finally:
+            for df in reversed(kept):
+                df.unpersist()
 
 
 def run_metric_stream(spark: SparkSession, samples_path: str, watch_list: DataFrame, out_dir: str,
                       checkpoint_dir: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True, processing_time: str = "1 minute"):
     """Start (or resume) the metric ingest; returns the started query."""
-    job = MetricIndexStream(watch_list, out_dir)
-    (spark.createDataFrame([], INDEX_DDL).write.mode("append")
-     .partitionBy("index", "section", "batch").json(out_dir))
-    writer = (sample_stream(spark, samples_path, max_files_per_trigger).writeStream
+    job = MetricIndexStream(spark, watch_list, out_dir)
+    job.prepare()
+    reader = spark.readStream.schema(schema_of("jvm_samples"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (reader.parquet(stream_path(samples_path)).writeStream
               .foreachBatch(job.process).option("checkpointLocation", checkpoint_dir)
               .queryName(f"jvm-metrics-{os.path.basename(os.path.dirname(out_dir))}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -74,14 +105,14 @@ def run_metric_stream(spark: SparkSession, samples_path: str, watch_list: DataFr
 
 def read_index(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every document in the index folders, with its index and section."""
-    return spark.read.schema(INDEX_DDL).json(out_dir).select(*INDEX_COLUMNS)
+    return spark.read.schema(INDEX_DDL).json(os.path.join(out_dir, "index")).select(*INDEX_COLUMNS)
 
 
 def jvm_metric_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed samples through the ingest and return the sink's content."""
     work = scratch_path(spark, "jvm-metric-stream")
     watch = spark.read.schema(schema_of("jvm_watch_list")).parquet(table_path(root, "jvm_watch_list"))
-    out = os.path.join(work, "index")
+    out = os.path.join(work, "out")
     run_metric_stream(spark, table_path(root, "jvm_samples"), watch, out,
                       os.path.join(work, "checkpoint")).awaitTermination()
     return read_index(spark, out)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.status import status_code
@@ -35,9 +37,9 @@ def test_metric_index_stores_one_line_per_document(spark, data_dir, tmp_path):
     out = str(tmp_path / "index")
     for _ in range(2):
         metrics.run_jvm_metric_index(spark, root, out)
-        stored = spark.read.text(out).groupBy("index", "doc_type").agg(F.count(F.lit(1)).alias("n_docs"))
+        stored = sinks.read_daily_index(spark, out).groupBy("index", "doc_type").agg(F.count(F.lit(1)).alias("n_docs"))
         assert_same_rows(spark_rows(stored), spark_rows(sinks.daily_index_counts(metrics.metric_documents(spark, root))))
-    docs = sorted(r.value for r in spark.read.text(out).collect())
+    docs = sorted(r.value for r in sinks.read_daily_index(spark, out).collect())
     assert docs == sorted(r.doc for r in metrics.jvm_metric_index(spark, root).collect())
 
 
@@ -52,3 +54,16 @@ def test_fleet_health_stores_the_report(spark, data_dir, tmp_path):
         F.count(F.lit(1)).alias("n_rows"), F.max(status_code(F.col("status"))).alias("status_code"))
     judged = want.filter("n_rows > 0").select(*details.columns)
     assert_same_rows(spark_rows(details), spark_rows(judged))
+
+
+def test_a_rewritten_day_is_switched_as_a_whole(spark, tmp_path):
+    docs = lambda *rows: spark.createDataFrame([(dt.datetime(2024, 3, day), section, doc) for day, section, doc in rows],
+                                               "sample_ts timestamp_ntz, section string, doc string")
+    read = lambda: sorted(tuple(r) for r in sinks.read_daily_index(spark, str(tmp_path)).select("index", "doc_type", "value").collect())
+    sinks.write_daily_index(docs((1, "kafka", "a"), (1, "weblogic", "b"), (2, "kafka", "c")), str(tmp_path))
+    before = read()
+    with pytest.raises(Exception, match="broken off"):
+        sinks.write_daily_index(docs((1, "kafka", "x")).withColumn("doc", F.raise_error(F.lit("broken off"))), str(tmp_path))
+    assert read() == before and len(before) == 3
+    sinks.write_daily_index(docs((1, "kafka", "d")), str(tmp_path))  # the other section of the day is gone
+    assert read() == [("jmx-2024.03.01", "kafka", "d"), ("jmx-2024.03.02", "kafka", "c")]

@@ -176,6 +176,25 @@ def test_metric_stream_matches_batch_with_late_and_repeated_samples(spark, odd_d
     assert_same_rows(spark_rows(metric_stream.read_index(spark, out)), spark_rows(want))
 
 
+def test_metric_stream_takes_samples_days_late_once(spark, tmp_path):
+    # Made up for the test: a bean watched for all its numeric attributes, of which "Use" is numeric only in the end.
+    row = lambda day, attribute, value: ("kafka", "h1", dt.datetime(2024, 3, day), "java.lang:type=Memory", attribute, value)
+    batches = [[row(5, "Count", "1"), row(5, "Use", '{"max":7}'), row(5, "Name", None)], [row(2, "Count", "3"), row(5, "Count", "1")],
+               [row(5, "Use", "4"), row(2, "Count", "3"), row(2, "Use", "{")]]
+    watch = spark.createDataFrame([("kafka", 1, "java.lang:type=*", None)], SCHEMAS["jvm_watch_list"])
+    job = metric_stream.MetricIndexStream(spark, watch, str(tmp_path))
+    job.prepare()
+    for n, rows in enumerate(batches):
+        job.process(spark.createDataFrame(rows, SCHEMAS["jvm_samples"]), n)
+    job.process(spark.createDataFrame(batches[-1], SCHEMAS["jvm_samples"]), len(batches) - 1)  # replayed
+    samples = spark.createDataFrame(sum(batches, []), SCHEMAS["jvm_samples"])
+    want = mx.metric_index_rows(samples, watch)
+    assert want.count() == 4
+    assert_same_rows(spark_rows(metric_stream.read_index(spark, str(tmp_path))), spark_rows(want))
+    unusable = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert sorted((r.attribute, r.value_kind) for r in unusable) == [("Name", "missing"), ("Use", "invalid")]
+
+
 def test_pair_stream_pairs_like_batch_and_expires_lonely_halves(spark, tmp_path):
     # Invented events: two relocations, a doubled clone begin, and a migration begin that never ends.
     rows = [
