@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import strip_edges
+from fleetlens.operators.audit import disk_rows, vm_rows
 
 GIB = 2 ** 30
 _VM = ["area", "vm_id"]
@@ -88,3 +89,19 @@ def tablespace_growth(view_rows: DataFrame, days: int = 7) -> DataFrame:
         F.min("snapshot_ts").alias("first_ts"), F.max("snapshot_ts").alias("last_ts"),
         F.count(F.lit(1)).alias("n_collections"), F.max_by("used", "snapshot_ts").alias("used_gb"),
         F.when(F.count(F.lit(1)) > 1, F.regr_slope("used", "day")).alias("growth_gb_per_day"))
+
+
+def vm_density_report(vm_changes: DataFrame, disk_changes: DataFrame, offset_hours: int = 8) -> DataFrame:
+    """How many VMs each site created, dropped and resized in each local month; a VM counts once in each column.
+
+    A change of CPUs, memory, network cards, disk count or a disk's size
+    resizes a VM. Disks added or removed don't. Months without any are left out.
+    """
+    rows = vm_rows(vm_changes).unionByName(disk_rows(disk_changes), allowMissingColumns=True)
+    month = F.to_date(F.date_trunc("month", F.col("event_time") + F.make_dt_interval(F.lit(0), F.lit(offset_hours))))
+    on_vm = F.col("hd_type") != "disk_space"
+    kinds = {"n_created": (F.col("op_type") == 2) & on_vm, "n_dropped": (F.col("op_type") == 3) & on_vm,
+             "n_resized": (F.col("op_type") == 1) & (F.col("hd_type") != "ip")}
+    vms = rows.groupBy("area", month.alias("month"), "vm_id").agg(*[F.max(held).alias(name) for name, held in kinds.items()])
+    counts = vms.groupBy("area", "month").agg(*[F.count_if(name).alias(name) for name in kinds])
+    return counts.filter(F.greatest(*kinds) > 0)

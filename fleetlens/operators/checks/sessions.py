@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import half_up_ratio
@@ -55,6 +55,23 @@ def wait_class_sessions(sessions: DataFrame, w=5, c=10) -> DataFrame:
             .withColumn("status", grade(F.col("n_sessions"), w, c)))
 
 
+def session_hotspots(sessions: DataFrame) -> DataFrame:
+    """The users and wait events behind the active sessions of each database and hour, ranked by their number.
+
+    A session counts in every collection of the hour that saw it. User names are
+    compared in upper case without surrounding spaces; an event without a name
+    goes by its number. Equal numbers share a rank.
+    """
+    user = F.trim(F.upper("username"))
+    names = F.array(F.struct(F.lit("user").alias("kind"), F.when(user != "", user).alias("name")),
+                    F.struct(F.lit("event").alias("kind"), F.coalesce("event", F.col("event_no").cast("string")).alias("name")))
+    busiest = Window.partitionBy("db_id", "hour", "kind").orderBy(F.desc("n_sessions"))
+    return (_active_waiting(sessions)
+            .select("db_id", F.date_trunc("hour", "snapshot_ts").cast("timestamp_ntz").alias("hour"), F.inline(names))
+            .groupBy("db_id", "hour", "kind", "name").agg(F.count(F.lit(1)).alias("n_sessions"))
+            .withColumn("rank", F.rank().over(busiest).cast("bigint")))
+
+
 def _capacity(counts: DataFrame, limits: DataFrame, count_col: str, limit_col: str, w, c) -> DataFrame:
     joined = counts.join(limits.withColumnRenamed("value", "limit_value"), K + ["inst_id"], "left")
     pct = half_up_ratio(F.col(count_col) * 100, F.col("limit_value"), 2).cast("double")

@@ -38,6 +38,10 @@ def _stripped(col: Column) -> Column:
     return F.when(col.startswith(PREFIX), F.substring(col, F.lit(len(PREFIX) + 1), F.length(col))).otherwise(col)
 
 
+def local_time(time: Column, offset_hours: int = 8) -> Column:
+    return time + F.make_dt_interval(F.lit(0), F.lit(offset_hours))
+
+
 def normalize_events(vm_events: DataFrame, offset_hours: int = 8) -> DataFrame:
     """Events of the twelve lifecycle types, prefix stripped, shifted to local time.
 
@@ -46,7 +50,7 @@ def normalize_events(vm_events: DataFrame, offset_hours: int = 8) -> DataFrame:
     return (vm_events.withColumn("event_type", _stripped(F.col("event_type")))
             .filter(F.col("event_type").isin(KNOWN_TYPES))
             .select("area", "event_id", "chain_id", "event_type",
-                    (F.col("create_time") + F.make_dt_interval(F.lit(0), F.lit(offset_hours))).alias("event_time"),
+                    local_time(F.col("create_time"), offset_hours).alias("event_time"),
                     F.coalesce("username", F.lit("None")).alias("username"), "vm_id", "vm_name",
                     F.coalesce("host_name", F.lit("None")).alias("host_name"),
                     F.coalesce("datastore_name", F.lit("None")).alias("datastore_name")))
@@ -229,3 +233,29 @@ def unpaired_halves(events: DataFrame) -> DataFrame:
     half_types = [t for pair in FAMILIES.values() for t in pair]
     halves = events.filter(F.col("event_type").isin(half_types))
     return halves.join(paired_ids(events), ["area", "event_id"], "left_anti")
+
+
+def vm_placements(events: DataFrame, vm_changes: DataFrame, offset_hours: int = 8) -> DataFrame:
+    """On which host and datastore each VM ran, from when to when, as its relocations and migrations tell.
+
+    The first placement is where the first move came from; when it began isn't
+    known. A move to the same place changes nothing. The last placement is open,
+    or ends when the VM was deleted.
+    """
+    vm = ["area", "vm_id"]
+    order = Window.partitionBy(*vm).orderBy("event_time", "begin_event_id")
+    place = lambda side: F.struct(F.col(f"{side}_host").alias("host_name"), F.col(f"{side}_ds").alias("datastore_name"))
+    moves = (pair_relocations(events).unionByName(pair_migrations(events))
+             .select(*vm, "begin_event_id", "event_time", place("from").alias("origin"), place("to").alias("place"))
+             .withColumn("before", F.lag("place").over(order)))
+    first = F.when(F.col("before").isNull(), F.struct(F.lit(None).cast("bigint").alias("begin_event_id"), "origin.*", F.lit(None).cast("timestamp_ntz").alias("start_ts")))
+    moved = F.when(~F.col("place").eqNullSafe(F.coalesce("before", "origin")), F.struct("begin_event_id", "place.*", F.col("event_time").alias("start_ts")))
+    placements = moves.select(*vm, F.inline(F.array_compact(F.array(first, moved))))
+    last = vm_changes.groupBy(*vm).agg(F.max_by(F.struct("op", "ts"), "seq").alias("last"))
+    gone = last.filter(F.col("last.op") == "DELETE").select(*vm, local_time(F.col("last.ts"), offset_hours).alias("gone"))
+    following = Window.partitionBy(*vm).orderBy(F.col("begin_event_id").isNotNull(), "start_ts", "begin_event_id")
+    # Only the last placement has none after it.
+    return (placements.withColumn("after", F.lead(F.struct("start_ts")).over(following)).join(gone, vm, "left")
+            .select(*vm, "begin_event_id", "host_name", "datastore_name", "start_ts",
+                    F.when(F.col("after").isNotNull(), F.col("after.start_ts"))
+                    .when(F.col("gone").isNotNull(), F.greatest("gone", "start_ts")).alias("end_ts")))

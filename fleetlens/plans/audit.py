@@ -81,6 +81,11 @@ def site_capacity_daily(spark, root):
     return capacity.site_capacity_daily(t.vm_changes, t.disk_changes)
 
 
+def vm_density_report(spark, root):
+    t = Tables(spark, root)
+    return capacity.vm_density_report(t.vm_changes, t.disk_changes)
+
+
 def disk_added(spark, root):
     t = Tables(spark, root)
     return au.disk_added(t.disk_changes, t.disk_backing)

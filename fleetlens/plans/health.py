@@ -25,6 +25,7 @@ from fleetlens.operators import alerts, capacity, fleet_checks
 from fleetlens.operators import verdicts as vd
 from fleetlens.session import materialize, scratch_path
 from fleetlens.sources.increments import OffsetStore
+from fleetlens.sources.late_exports import LINE, checked_exports
 from fleetlens.sources.tables import Tables
 from fleetlens.sources.views import MonitoringViews, read_relation as read_view_relation, unusable_rows
 
@@ -286,9 +287,37 @@ def read_relation(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(os.path.join(out, "rows"))
 
 
+def session_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """The users and wait events that held the most active sessions of each database and hour."""
+    return sess.session_hotspots(Tables(spark, root).db_sessions)
+
+
+def late_export_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Take in the exports that arrived late, and return what became of each line."""
+    paths = run_late_export_intake(spark, root, scratch_path(spark, "late-exports"))
+    return spark.read.parquet(paths["checked"]).select(*LINE, "view_name", "reason", "field")
+
+
 # ---------------------------------------------------------------------------
 # Stored jobs.
 
+def run_late_export_intake(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Store the landed exports together with the usable late ones, and the others in a quarantine.
+
+    Layout under ``out``: ``view_rows/`` (in the form of the landed exports,
+    which stay as they are), ``quarantine/`` (lines as delivered, with the
+    reason) and ``checked/`` (every line). Reruns overwrite each folder.
+    """
+    t = Tables(spark, root)
+    paths = {name: os.path.join(out, name) for name in ("checked", "view_rows", "quarantine")}
+    checked_exports(t.db_late_exports, t.db_collections, t.db_view_rows).write.mode("overwrite").parquet(paths["checked"])
+    checked = spark.read.parquet(paths["checked"])
+    usable = checked.filter(F.col("reason").isNull()).select(*t.db_view_rows.columns)
+    t.db_view_rows.unionByName(usable).write.mode("overwrite").parquet(paths["view_rows"])
+    checked.filter(F.col("reason").isNotNull()).drop("fields").write.mode("overwrite").parquet(paths["quarantine"])
+    return paths
+
+
 VERDICTS = ("db_id bigint, snapshot_ts timestamp_ntz, check string, status string, status_code int, n_rows bigint, "
             "message string, perfdata string")
 PUBLISH_OFFSETS = "db_id bigint, last_snapshot_ts timestamp_ntz"

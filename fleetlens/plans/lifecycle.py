@@ -36,6 +36,7 @@ def pair_migrations(spark, root): return lc.pair_migrations(_events(spark, root)
 def pair_clones(spark, root): return lc.pair_clones(_events(spark, root))
 def power_events(spark, root): return lc.power_events(_events(spark, root))
 def vm_outages(spark, root): return lc.vm_outages(lc.power_events(_events(spark, root)))
+def vm_placements(spark, root): return lc.vm_placements(_events(spark, root), Tables(spark, root).vm_changes)
 def describe_events(spark, root): return lc.describe_events(_events(spark, root))
 def lifecycle_messages(spark, root): return lc.lifecycle_messages(_events(spark, root))
 

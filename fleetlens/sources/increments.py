@@ -34,13 +34,16 @@ def union_sites(frames: dict[str, DataFrame]) -> DataFrame:
 def read_increment(df: DataFrame, offsets: DataFrame, column: str = "event_id") -> DataFrame:
     """Rows strictly above their site's stored offset; a site without one starts at 0.
 
-    Offsets of sites absent from ``df`` are ignored. The offsets table has one
-    row per site, so Spark broadcasts it by its size.
+    The offsets, a row per site, become literal bounds of a filter, which
+    reaches the scan: Parquet files and row groups without newer rows are skipped.
     """
-    offs = offsets.select(F.col("area"), F.col("id").alias("__offset")).dropDuplicates(["area"])
-    return (df.join(offs, "area", "left")
-            .filter(F.col(column) > F.coalesce(F.col("__offset"), F.lit(0)))
-            .drop("__offset"))
+    above = {row["area"]: row["id"] for row in offsets.groupBy("area").agg(F.max("id").alias("id")).collect() if row["area"] is not None}
+    wanted = F.col(column) > 0
+    if above:
+        wanted &= F.col("area").isNull() | ~F.col("area").isin(list(above))
+    for area, last in above.items():
+        wanted |= (F.col("area") == area) & (F.col(column) > (last or 0))
+    return df.filter(wanted)
 
 
 def advance_offsets(batch: DataFrame, offsets: DataFrame, column: str = "event_id",

@@ -3,8 +3,9 @@
 Every micro-batch pairs its halves, and those still waiting from earlier ones,
 exactly as the batch job does. A half without a partner waits in a stored table.
 How long is counted from its arrival, not from its own time, so a half that
-arrives late still finds its partner. Once the stream's newest event is
-``bound`` later than it was on arrival, the half is given out as ``expired``.
+arrives late still finds its partner. Once the stream's newest event, of
+whatever type, is ``bound`` later than it was on arrival, the half is given out
+as ``expired``. The time of that event is kept apart from the waiting halves.
 """
 
 from __future__ import annotations
@@ -53,16 +54,25 @@ def _waiting_path(checkpoint_dir: str, batch_id: int) -> str:
     return os.path.join(checkpoint_dir, "waiting", str(batch_id))
 
 
+def _clock_path(checkpoint_dir: str, batch_id: int) -> str:
+    return os.path.join(checkpoint_dir, "clock", str(batch_id))
+
+
 def _pair_batch(out_dir: str, checkpoint_dir: str, bound: str):
     """What is done with each micro-batch. Its files carry its number, so a repeated batch replaces its own."""
     def process(batch: DataFrame, batch_id: int) -> None:
         types = [half for pair in lc.FAMILIES.values() for half in pair]
+        batch = batch.persist()
         halves = lc.normalize_events(batch).where(F.col("event_type").isin(types)).withColumn("arrived", F.lit(None).cast("timestamp_ntz"))
+        clock = batch.select(F.max(lc.local_time(F.col("create_time"))).alias("newest"))
         if batch_id:
-            halves = halves.unionByName(batch.sparkSession.read.schema(halves.schema).parquet(_waiting_path(checkpoint_dir, batch_id - 1)))
+            read = batch.sparkSession.read
+            halves = halves.unionByName(read.schema(halves.schema).parquet(_waiting_path(checkpoint_dir, batch_id - 1)))
+            clock = clock.unionByName(read.schema(clock.schema).parquet(_clock_path(checkpoint_dir, batch_id - 1)))
         halves = halves.persist()
         try:
-            newest = halves.agg(F.max(F.greatest("event_time", "arrived"))).first()[0]
+            clock.agg(F.max("newest").alias("newest")).write.mode("overwrite").parquet(_clock_path(checkpoint_dir, batch_id))
+            newest = batch.sparkSession.read.parquet(_clock_path(checkpoint_dir, batch_id)).first()[0]
             left = lc.unpaired_halves(halves).withColumn("newest", F.lit(newest).cast("timestamp_ntz"))
             over = F.coalesce(F.col("arrived") + F.expr(f"interval {bound}") < F.col("newest"), F.lit(False))
             (_pairs(halves).unionByName(lonely(left.where(over), "expired"))
@@ -71,6 +81,7 @@ def _pair_batch(out_dir: str, checkpoint_dir: str, bound: str):
              .write.mode("overwrite").parquet(_waiting_path(checkpoint_dir, batch_id)))
         finally:
             halves.unpersist()
+            batch.unpersist()
 
     return process
 

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["db_collections", "db_sessions", "db_view_rows", "db_awr_stats", "vm_changes", "disk_changes",
-          "vm_names", "disk_backing", "vm_events", "jvm_samples", "jvm_watch_list"]
+          "vm_names", "disk_backing", "vm_events", "jvm_samples", "jvm_watch_list", "db_late_exports"]
 
 
 def normalize(value):

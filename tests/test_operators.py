@@ -181,3 +181,14 @@ def test_documents_match_brute_force_including_name_clashes(spark):
     assert len(want) == 5
     assert docs(mx.watched_documents(s, w)) == want
     assert docs(mx.metric_documents(mx.select_metrics(s, mx.expand_watch_list(w, s)))) == want
+
+
+def test_an_increment_skips_files_by_its_offsets(spark, tmp_path):
+    path = str(tmp_path / "events")
+    spark.range(1, 101).selectExpr("id as event_id", "if(id % 2 = 0, 'a', if(id % 3 = 0, null, 'b')) as area").write.parquet(path)
+    events = spark.read.parquet(path)
+    offsets = spark.createDataFrame([("a", 90), ("a", 80), ("gone", 5)], "area string, id long")
+    rows = read_increment(events, offsets, "event_id")
+    assert sorted(r.event_id for r in rows.collect()) == sorted([92, 94, 96, 98, 100, *range(1, 101, 2)])
+    scan = next(line for line in rows._jdf.queryExecution().toString().splitlines() if "PushedFilters" in line)
+    assert "PushedFilters: [Or(" in scan

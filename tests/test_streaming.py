@@ -246,3 +246,13 @@ def test_pair_stream_finds_every_batch_pair_in_many_files(spark, data_dir, tmp_p
     assert {(r.begin_event_id, r.end_event_id) for r in got if r.status == "paired"} == want
     lonely = sorted(r.begin_event_id or r.end_event_id for r in got if r.status != "paired")
     assert lonely == sorted(r.event_id for r in lc.unpaired_halves(events).collect())
+
+
+def test_a_lonely_half_expires_while_only_power_events_arrive(spark, tmp_path):
+    # Invented events: a relocation begins and never ends; afterwards machines are only switched on.
+    row = lambda n, hour, kind: ("dc", n, n, f"vim.event.{kind}", dt.datetime(2024, 3, 1, hour), "ann", 7, "web", "h1", "d1")
+    process = pair_stream._pair_batch(str(tmp_path / "out"), str(tmp_path / "checkpoint"), "1 hour")
+    for n, rows in enumerate([[row(1, 1, "VmBeingRelocatedEvent")], [row(2, 2, "VmPoweredOnEvent")], [row(3, 4, "VmPoweredOnEvent")]]):
+        process(spark.createDataFrame(rows, SCHEMAS["vm_events"]), n)
+        emitted = spark.read.schema(pair_stream.PAIR_DDL).parquet(str(tmp_path / "out"))
+        assert [(r.begin_event_id, r.status) for r in emitted.collect()] == ([(1, "expired")] if n == 2 else [])
