@@ -60,7 +60,3 @@ def floor_ratio(num: Column, den: Column) -> Column:
 def half_up(value: Column, scale: int = 0) -> Column:
     """``round(value, scale)``, ties away from zero, on the exact decimal value."""
     return F.round(value.cast(WIDE_FRACTION), scale)
-
-
-def as_double(value: Column) -> Column:
-    return value.cast("double")

@@ -16,10 +16,6 @@ CRITICAL = "CRITICAL"
 STATES = (OK, WARNING, CRITICAL)
 
 
-def lit_status(name: str) -> Column:
-    return F.lit(name)
-
-
 def grade(value: Column, warn, crit, high_is_bad: bool = True,
           null_status: str = CRITICAL) -> Column:
     """Two-level comparison, critical first.
@@ -53,9 +49,3 @@ def status_name(code: Column) -> Column:
     return (F.when(code == 2, F.lit(CRITICAL))
             .when(code == 1, F.lit(WARNING))
             .when(code == 0, F.lit(OK)))
-
-
-def at_least(status: Column, floor: str, condition: Column) -> Column:
-    """Raise ``status`` to at least ``floor`` where ``condition`` holds."""
-    raised = status_name(F.greatest(status_code(status), status_code(F.lit(floor))))
-    return F.when(condition, raised).otherwise(status)

@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import audit as au
 from fleetlens.operators import seeds
-from fleetlens.session import scratch_path
+from fleetlens.session import materialize, scratch_path
 from fleetlens.sources.tables import SCHEMAS, read_table, schema_of, stream_path, table_path
 
 FEEDS = ("vm_changes", "disk_changes", "vm_names")
@@ -168,20 +168,18 @@ class AuditLogStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        kept = [batch]
         try:
             new = {name: batch.filter(F.col("feed") == name).select(f"{name}.*") for name in FEEDS}
             for name in FEEDS:
                 self._write_batch(new[name], self.path("feeds", name), batch_id)
             # At most ``self.buckets`` small integers reach the driver.
             buckets = [r[0] for r in batch.select(vm_bucket(self.buckets)).distinct().collect()]
-            vms = self._touched(batch, batch_id, buckets).persist()
-            known = {name: self._known(name, new[name], vms, batch_id, buckets).persist() for name in FEEDS}
+            vms = materialize(self._touched(batch, batch_id, buckets))
+            known = {name: materialize(self._known(name, new[name], vms, batch_id, buckets)) for name in FEEDS}
             # Seeded VMs follow rules of their own.
             others = known if self.vm_seed is None else {name: rows.join(self.vm_seed, _VM, "left_anti") for name, rows in known.items()}
-            facts = au.vm_facts(others["vm_changes"], others["vm_names"], self.prefix).persist()
-            amending = self._amending(vms, facts).persist()
-            kept += [vms, facts, amending, *known.values()]
+            facts = materialize(au.vm_facts(others["vm_changes"], others["vm_names"], self.prefix))
+            amending = self._amending(vms, facts)
             backing = self.disk_backing.join(vms, _VM, "left_semi")
 
             prior = latest_version(stored_versions(self.spark, self.out_dir, "audit", batch_id - 1)
@@ -206,8 +204,7 @@ class AuditLogStream:
                               self.path("inventory"), batch_id)
             self._write_batch(self._remembered(vms, known, facts), self.path("state"), batch_id)
         finally:
-            for df in reversed(kept):  # those built on others first
-                df.unpersist()
+            batch.unpersist()
 
     def _touched(self, batch: DataFrame, batch_id: int, buckets: list[int]) -> DataFrame:
         """The batch's VMs with what is remembered of them; ``whole`` if their feeds must be read again from the start.
