@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product, from one hierarchical navigable small-world graph per shard.
 
-Vectors are dealt into shards of bounded size. Each shard's graph is kept as
-flat arrays of neighbour numbers, one for each layer. Every block of queries
-searches every shard, and the shards' results are merged.
+Vectors of similar length are dealt into shards of bounded size. Each shard's
+graph is kept as flat arrays of neighbour numbers, one for each layer. Every
+block of queries searches every shard, and the shards' results are merged.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ class Graph:
         """Nodes are ordered by their random height, so that each layer is a prefix of the one below."""
         heights = np.floor(-np.log(1 - np.random.default_rng(seed).random(len(vectors))) / log(DEGREE / 2))
         self.order = np.argsort(-heights, kind="stable")
-        flat = vectors[self.order].astype(np.float32)
+        flat = (vectors[self.order] / np.abs(vectors).max()).astype(np.float32)  # the order of products stays
         # One more component gives all vectors the same length. Queries have a zero there, so no product changes.
         norms = (flat.astype(np.float64)**2).sum(1)
         self.vectors = np.column_stack([flat, np.sqrt(np.maximum(norms.max() - norms, 0))]).astype(np.float32)
@@ -140,7 +140,7 @@ class Graph:
 
     def nearest(self, queries: np.ndarray, beam: int = SEARCH_BEAM) -> np.ndarray:
         """For each query the numbers, in the order the vectors were given, of near vectors; -1 where there are no more."""
-        wide = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
+        wide = np.column_stack([queries / np.abs(queries).max(1, keepdims=True), np.zeros(len(queries))]).astype(np.float32)
         parts = [self._search(wide[at:at + TOGETHER], beam, self.layers[0]) for at in range(0, len(wide), TOGETHER)]
         return np.concatenate([np.where(np.isfinite(alike), self.order[found], -1) for found, alike in parts])
 
@@ -211,8 +211,16 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -
     same = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     vectors = stored(usable(embeddings).withColumn("copy", same).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
     asked = stored(usable(queries), "queries")
-    shards, blocks = ceil(vectors.count() / SHARD), ceil(asked.count() / QUERIES)
-    graphs = stored(vectors.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(max(1, shards))))
+    # A graph gives all its vectors the length of the longest, which blurs the short ones. So lengths are kept within 2 ** (1/4).
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    length = F.coalesce(F.least(F.greatest(F.floor(F.log2(norm) * 4), F.lit(-4400)), F.lit(4400)), F.lit(-4400)).cast("int")
+    sizes = sorted(vectors.groupBy(length.alias("length")).count().collect())  # at most 8801 rows
+    counts = [ceil(row["count"] / SHARD) for row in sizes]
+    shards, blocks = sum(counts), ceil(asked.count() / QUERIES)
+    places = F.create_map(*[F.lit(x) for row, first, n in zip(sizes, np.cumsum([0, *counts]).tolist(), counts)
+                            for x in (row.length, first << 32 | n)]) if sizes else F.lit(None).cast("map<int,long>")
+    shard = F.shiftright(places[length], 32) + F.pmod(F.xxhash64("vector"), places[length].bitwiseAND(F.lit((1 << 32) - 1)))
+    graphs = stored(vectors.withColumn("shard", shard)
                     .groupBy("size", "shard").applyInArrow(_build, "shard long, size int, graph binary"), "graphs")
     packed = stored(asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks))))
                     .groupBy("size", "block").applyInArrow(_pack, "size int, queries binary"), "query-blocks")

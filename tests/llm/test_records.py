@@ -46,3 +46,20 @@ def test_neighbours_match_brute_force(spark):
         np.testing.assert_allclose([r.score for r in mine], scores[[r.vec_id for r in mine]])
     assert hits >= 0.95 * len(found) and len(found) == 20 * 23
     assert neighbours.nearest_neighbours(table.limit(0), table, k=3).count() == 0
+
+
+def test_very_long_vectors_leave_the_others_findable(spark):
+    vectors = np.random.default_rng(3).normal(size=(3000, 32))
+    vectors /= np.sqrt((vectors**2).sum(1, keepdims=True))
+    vectors[7] *= 1e4
+    vectors[8] *= 1e60
+    vectors[9] *= 1e-60
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0 or vec_id between 7 and 9"), k=20).collect()
+    asked = sorted({r.query_id for r in found})
+    assert len(asked) == 63 and len(found) == 20 * len(asked)
+    hits = 0
+    for query in asked:
+        order = np.argsort(-(vectors @ vectors[query]))
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(order[order != query][:20].tolist()))
+    assert hits >= 0.95 * len(found)
