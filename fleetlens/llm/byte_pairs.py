@@ -3,7 +3,10 @@
 Documents are split into words in chunks of bounded size. Each distinct word of
 a chunk is encoded once, by a fold that merges its lowest-ranked pair of tokens
 step by step, with the ranks in a literal. The documents then look their words'
-ids up by number. Nothing is shuffled.
+ids up by number. The documents themselves are never shuffled.
+
+Frequent words occur in every chunk, so those of a sample of documents are
+encoded beforehand. The sample decides how much work is saved, never the ids.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +28,8 @@ from fleetlens.llm.common import let, whole_text
 #: Splits a text into words; each is encoded by itself.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CHUNK = 30_000_000  # characters whose distinct words are encoded together
-CHUNK_TYPE = "words array<string>, documents array<struct<doc_id long, numbers array<int>>>"
+CHUNK_TYPE = "words array<string>, known array<array<int>>, documents array<struct<doc_id long, numbers array<int>>>"
+SAMPLE, FREQUENT = 20_000, 300_000  # documents, and the words taken from them, that are encoded beforehand
 
 
 @cache
@@ -116,16 +121,45 @@ class WordNumbers:
         return np.fromiter(chain(self.of(first), chain.from_iterable(map(self.pieces.__getitem__, rest))), np.int32)
 
 
-def _chunks(pattern: str):
+def _counts(pattern: str):
+    """How often each word occurs in the documents of a task."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, numbers = WordNumbers(pattern), [np.zeros(0, np.int32)]
+        for batch in batches:
+            numbers += [words.of_document(text.as_py()) for text in batch["text"]]
+        yield pa.RecordBatch.from_pydict({"word": pa.array(list(words.numbers), pa.string()),
+                                          "n": np.bincount(np.concatenate(numbers), minlength=len(words.numbers))})
+
+    return count
+
+
+def _frequent(texts: DataFrame, path: str, pattern: str) -> tuple[dict[str, int], pa.ListArray]:
+    """The most frequent words of a sample, numbered, and their ids. At most FREQUENT short words reach the driver."""
+    sample = texts.select("text").sample(min(1.0, SAMPLE / max(1, texts.count())), seed=0)
+    counted = sample.mapInArrow(_counts(pattern), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counted.where((F.col("n") > 1) & (F.length("word") < 50)).orderBy(F.desc("n"), "word").limit(FREQUENT)
+    found = top.repartition("word").select("word", merge_fold(path, F.col("word")).alias("ids")).toArrow()
+    return {word: n for n, word in enumerate(found["word"].to_pylist())}, found["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+
+
+def _chunks(pattern: str, frequent: Broadcast):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, ids, numbers, size = WordNumbers(pattern), [], [], 0
+        frequent_words, frequent_ids = frequent.value
 
         def chunk() -> pa.RecordBatch:
+            """Words that are yet to be encoded are numbered first, those with known ids after them."""
             ends = np.cumsum([0, *map(len, numbers)], dtype=np.int32)
+            places = np.fromiter((frequent_words.get(word, -1) for word in words.numbers), np.int32, len(words.numbers))
+            order = np.argsort(places >= 0, kind="stable")
+            renumbered = np.empty(len(order), np.int32)
+            renumbered[order] = np.arange(len(order))
+            known = frequent_ids.take(pa.array(places[order][places[order] >= 0]))
             rows = pa.StructArray.from_arrays(
-                [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(numbers)))], ["doc_id", "numbers"])
-            return pa.RecordBatch.from_pydict({"words": pa.array([list(words.numbers)], pa.list_(pa.string())),
-                                               "documents": pa.ListArray.from_arrays([0, len(rows)], rows)})
+                [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(renumbered[np.concatenate(numbers)]))], ["doc_id", "numbers"])
+            return pa.RecordBatch.from_pydict({
+                "words": pa.array([[word for word, place in zip(words.numbers, places) if place < 0]], pa.list_(pa.string())),
+                "known": pa.ListArray.from_arrays([0, len(known)], known), "documents": pa.ListArray.from_arrays([0, len(rows)], rows)})
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -149,8 +183,10 @@ def encode(documents: DataFrame, path: str, pattern: str = PATTERN) -> DataFrame
     kept. Other columns are left out. A single word takes time with the square
     of its length.
     """
-    chunks = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).mapInArrow(_chunks(pattern), CHUNK_TYPE)
-    word_ids = F.transform("words", lambda word: merge_fold(path, word))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent(texts, path, pattern))
+    chunks = texts.mapInArrow(_chunks(pattern, frequent), CHUNK_TYPE)
+    word_ids = F.concat(F.transform("words", lambda word: merge_fold(path, word)), F.col("known"))
     encoded = let(word_ids, lambda ids: F.transform("documents", lambda d: F.struct(
         d["doc_id"].alias("doc_id"),
         F.flatten(F.transform(d["numbers"], lambda n: F.get(ids, n))).alias("ids"))))
