@@ -9,7 +9,6 @@ from itertools import permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlens.llm import filter_audit, hard_negatives, mixing
 
