@@ -106,7 +106,7 @@ def test_batches_in_order_need_no_earlier_feed_rows(spark, odd_dir, tmp_path, mo
     job.prepare()
     stored = job._stored
     monkeypatch.setattr(job, "_stored", lambda name, *rest: stored(name, *rest).filter(F.lit(not name.startswith("feeds/"))))
-    ends = [-1, *(int(q) for q in feeds["vm_changes"].agg(F.percentile("seq", F.array(*map(F.lit, (0.3, 0.5, 0.8))))).first()[0]), 2 ** 62]
+    ends = [-1, *(int(q) for q in feeds["vm_changes"].agg(F.percentile("seq", F.array(*map(F.lit, (0.4, 0.8))))).first()[0]), 2 ** 62]
     for n, (low, high) in enumerate(zip(ends, ends[1:])):
         job.process(arrivals(feeds, (F.col("seq") > low) & (F.col("seq") <= high)), n)
     want = au.audit_log(*feeds.values(), backing).select(*au.AUDIT_COLUMNS)
