@@ -14,15 +14,24 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` as a table in the shared checkpoint folder and read it back.
 
     The written table outlives lost executors, cuts the lineage, and lets later
-    steps read only the columns they need.
+    steps read only the columns they need. With ``free_shuffles`` the shuffle
+    files behind it are removed at once, not only when Spark next cleans up.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = scratch_path(spark, name), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, free_shuffles or before)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def whole_text(column: str = "text") -> Column:

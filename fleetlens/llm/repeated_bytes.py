@@ -133,7 +133,7 @@ def drop_repeated_bytes(documents: DataFrame) -> DataFrame:
             .withColumn("several", F.min("surroundings").over(by_anchor) != F.max("surroundings").over(by_anchor))
             .withColumn("repeated", F.struct(*PLACE) != F.col("first"))
             .where("several or repeated"))
-    runs = stored(runs.select(*PLACE, "last", "repeated"), "runs")
+    runs = stored(runs.select(*PLACE, "last", "repeated"), "runs", free_shuffles=True)
     keyed = texts.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"),
                          F.shiftright(F.crc32(F.encode("text", "UTF-8")), 1).cast("int").alias("variant"), F.col("doc_id").alias("own_id"), "text")
     document = ["doc_id", "variant"]
@@ -147,6 +147,7 @@ def drop_repeated_bytes(documents: DataFrame) -> DataFrame:
     spans = (runs.where("repeated").select(*document, span(F.col("start"), F.col("last") + LENGTH))
              .union(later.select(*document, span(F.col("start"), F.col("start") + LENGTH)))
              .groupBy(*document).agg(F.collect_set("span").alias("spans")))
+    spans = stored(spans, "spans", free_shuffles=True)
     without = F.pandas_udf(_without, "struct<kept binary, n_bytes long, n_removed long, n_spans long>")
     cleaned = keyed.join(spans, document, "left").select(F.col("own_id").alias("doc_id"), without("text", "spans").alias("cleaned"))
     return cleaned.select("doc_id", "cleaned.*")
