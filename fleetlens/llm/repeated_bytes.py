@@ -103,12 +103,14 @@ def _windows_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, covered in zip(texts, spans):
-        data = np.frombuffer(text.encode(), np.uint8)
+        whole = text.encode()
+        if covered is None:
+            rows.append((whole, len(whole), 0, 0))
+            continue
+        data, both = np.frombuffer(whole, np.uint8), np.asarray(covered)
         change = np.zeros(len(data) + 1, np.int64)
-        if covered is not None and len(covered):
-            both = np.asarray(covered)
-            np.add.at(change, both >> 32, 1)
-            np.add.at(change, both & 0xFFFFFFFF, -1)
+        np.add.at(change, both >> 32, 1)
+        np.add.at(change, both & 0xFFFFFFFF, -1)
         gone = np.cumsum(change[:-1]) > 0
         rows.append((data[~gone].tobytes(), len(data), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum())))
     return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
