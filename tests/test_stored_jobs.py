@@ -12,6 +12,7 @@ from fleetlens.functions.status import status_code
 from fleetlens.operators import audit as au
 from fleetlens.plans import audit, health, metrics
 from fleetlens.sources import sinks
+from fleetlens.sources.tables import read_table
 
 from helpers import assert_same_rows, spark_rows
 
@@ -67,3 +68,18 @@ def test_a_rewritten_day_is_switched_as_a_whole(spark, tmp_path):
     assert read() == before and len(before) == 3
     sinks.write_daily_index(docs((1, "kafka", "d")), str(tmp_path))  # the other section of the day is gone
     assert read() == [("jmx-2024.03.01", "kafka", "d"), ("jmx-2024.03.02", "kafka", "c")]
+
+
+def test_rollup_tasks_follow_the_number_of_samples(spark, data_dir, monkeypatch):
+    root = _root(data_dir)
+    want = spark_rows(metrics.jvm_hourly_rollup(spark, root).drop("avg_value"))
+    monkeypatch.setattr(metrics, "SAMPLES_PER_TASK", 100)
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    earlier = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")  # so few samples would be broadcast
+    try:
+        rollup = metrics.jvm_hourly_rollup(spark, root)
+        assert rollup.rdd.getNumPartitions() > read_table(spark, root, "jvm_samples").count() // 100
+        assert_same_rows(spark_rows(rollup.drop("avg_value")), want)
+    finally:
+        spark.conf.set(broadcast, earlier)
