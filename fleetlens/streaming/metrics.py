@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import metrics as mx
 from fleetlens.session import scratch_path
-from fleetlens.sources.metrics import quarantine, with_value_kind
+from fleetlens.sources.metrics import UNUSABLE_KINDS, quarantine, with_value_kind
 from fleetlens.sources.tables import SCHEMAS, schema_of, stream_path, table_path
 
 INDEX_DDL = ("hostname string, sample_ts timestamp_ntz, object_name string, attribute string, doc string, "
@@ -57,29 +57,39 @@ class MetricIndexStream:
         return self.spark.read.schema(STATE[name]).parquet(os.path.join(self.out_dir, name)).filter(F.col("batch") < batch_id)
 
     def _write(self, rows: DataFrame, name: str, batch_id: int, *partitions: str) -> None:
+        if partitions:  # else every task would write a file for every day
+            rows = rows.hint("rebalance", *map(F.col, partitions))
         (rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partitions, "batch").format("json" if name == "index" else "parquet").save(os.path.join(self.out_dir, name)))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def _fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's distinct samples that no earlier batch had, with their kind of value, partitioned once by their key."""
+        days = [row.day for row in batch.select(F.to_date("sample_ts").alias("day")).distinct().collect()]  # a row a day
+        seen = self._earlier("seen", batch_id).filter(F.col("day").isin(days))
         key = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in mx.SAMPLE_KEY]
-        samples = (mx.distinct_samples(batch).withColumns({"day": F.to_date("sample_ts"), "h1": F.xxhash64(*key), "h2": F.xxhash64(F.lit(1), *key)}).persist())
-        kept = [samples]
+        keyed = batch.withColumns({"day": F.to_date("sample_ts"), "h1": F.xxhash64(*key), "h2": F.xxhash64(F.lit(1), *key)})
+        return (keyed.repartition("day", "h1", "h2").dropDuplicates().join(seen, ["day", "h1", "h2"], "left_anti")
+                .withColumn("type", mx.value_type(F.col("value_json")))
+                .withColumn("kind", mx.value_kind(F.col("value_json"), F.col("type"))).drop("type"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = self._fresh(batch, batch_id).persist()
+        kept = [fresh]
         try:
-            days = [row.day for row in samples.select("day").distinct().collect()]  # a row a day
-            seen = self._earlier("seen", batch_id).filter(F.col("day").isin(days))
-            fresh = samples.join(seen, ["day", "h1", "h2"], "left_anti").persist()
             new = fresh.select(*batch.columns)
             known = self._earlier("numeric", batch_id).select("object_name", "attribute")
-            first_numeric = mx.numeric_attributes(new).join(known, ["object_name", "attribute"], "left_anti").persist()
-            kept += [fresh, first_numeric]
+            first_numeric = (fresh.filter(F.col("kind") == "number").select("object_name", "attribute").distinct()
+                             .join(known, ["object_name", "attribute"], "left_anti").persist())
+            kept.append(first_numeric)
             numeric = known.unionByName(first_numeric)
             if first_numeric.head(1):
                 held = self._earlier("held", batch_id).join(first_numeric, ["object_name", "attribute"], "left_semi")
                 new = new.unionByName(held.select(*batch.columns))
             self._write(mx.metric_index_rows(new, self.watch_list, self.time_zone, numeric), "index", batch_id, "index", "section")
-            composite = with_value_kind(fresh.join(numeric, ["object_name", "attribute"], "left_anti")).filter(F.col("value_kind") == "object")
+            composite = fresh.filter(F.col("kind") == "object").join(numeric, ["object_name", "attribute"], "left_anti")
             self._write(mx.unlisted_samples(composite.select(*batch.columns), self.watch_list), "held", batch_id)
-            self._write(quarantine(with_value_kind(fresh.select(*batch.columns))), "quarantine", batch_id)
+            unusable = fresh.filter(F.col("kind").isin(*UNUSABLE_KINDS)).select(*batch.columns)
+            self._write(quarantine(with_value_kind(unusable)), "quarantine", batch_id)
             self._write(first_numeric, "numeric", batch_id)
             self._write(fresh.select("h1", "h2", "day"), "seen", batch_id, "day")
         finally:

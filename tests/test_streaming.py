@@ -256,3 +256,19 @@ def test_a_lonely_half_expires_while_only_power_events_arrive(spark, tmp_path):
         process(spark.createDataFrame(rows, SCHEMAS["vm_events"]), n)
         emitted = spark.read.schema(pair_stream.PAIR_DDL).parquet(str(tmp_path / "out"))
         assert [(r.begin_event_id, r.status) for r in emitted.collect()] == ([(1, "expired")] if n == 2 else [])
+
+
+def test_a_metric_batch_writes_one_file_a_day(spark, tmp_path):
+    # Made up for the test: two days of samples, dealt over many tasks that are not merged.
+    rows = [("kafka", "h1", dt.datetime(2024, 3, 1 + n % 2, n % 24), "java.lang:type=Memory", "Count", str(n)) for n in range(80)]
+    watch = spark.createDataFrame([("kafka", 1, "java.lang:type=Memory", ["Count"])], SCHEMAS["jvm_watch_list"])
+    job = metric_stream.MetricIndexStream(spark, watch, str(tmp_path))
+    job.prepare()
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        job.process(spark.createDataFrame(rows, SCHEMAS["jvm_samples"]), 0)
+    finally:
+        spark.conf.set(merging, "true")
+    assert len(list((tmp_path / "seen").glob("day=*/batch=0/*.parquet"))) == 2
+    assert metric_stream.read_index(spark, str(tmp_path)).count() == 80
