@@ -44,9 +44,13 @@ AUDIT_COLUMNS = ["id", "area", "vm_id", "vm_name", "ip_addr", "op_type", "hd_typ
 _VM = ["area", "vm_id"]
 
 
-def distinct_feed(feed: DataFrame) -> DataFrame:
-    """A feed with exported copies removed: rows with equal ``(area, seq)`` are copies."""
-    return feed.dropDuplicates(["area", "seq"])
+def distinct_feed(feed: DataFrame, copies: bool = True) -> DataFrame:
+    """A feed with exported copies removed: rows with equal ``(area, seq)`` are copies.
+
+    A job that uses a feed many times removes them once and then passes ``copies=False``
+    to the functions below, which otherwise each sort and shuffle the feed for it.
+    """
+    return feed.dropDuplicates(["area", "seq"]) if copies else feed
 
 
 def ip_fact_id(seq: Column) -> Column:
@@ -69,7 +73,7 @@ def _logged_move() -> Column:
             & (F.col("before.guest_state") == F.col("after.guest_state")))
 
 
-def vm_rows(vm_changes: DataFrame) -> DataFrame:
+def vm_rows(vm_changes: DataFrame, copies: bool = True) -> DataFrame:
     """Every log row that changes of VMs write: four per insert and delete, one per changed attribute and IP of an update.
 
     One pass over the feed, from which copies are removed once.
@@ -91,11 +95,11 @@ def vm_rows(vm_changes: DataFrame) -> DataFrame:
         rows.append(F.when(inserted | deleted | (old != new), row(
             hd_type, pos, F.when(inserted, zero).otherwise(old), F.when(deleted, zero).otherwise(new), text, text)))
     rows.append(F.when(_logged_move(), row("ip", IP_POSITION, null, null, F.col("before.ip_address"), F.col("after.ip_address"))))
-    return distinct_feed(vm_changes).select("area", "seq", "vm_id", F.col("ts").alias("event_time"),
+    return distinct_feed(vm_changes, copies).select("area", "seq", "vm_id", F.col("ts").alias("event_time"),
                                             F.inline(F.array_compact(F.array(*rows))))
 
 
-def disk_rows(disk_changes: DataFrame, disk_backing: DataFrame | None = None) -> DataFrame:
+def disk_rows(disk_changes: DataFrame, disk_backing: DataFrame | None = None, copies: bool = True) -> DataFrame:
     """Every log row that changes of disks write: one per addition, removal and change of capacity.
 
     An addition has the storage unit that the backing map gives for its disk; a
@@ -107,7 +111,7 @@ def disk_rows(disk_changes: DataFrame, disk_backing: DataFrame | None = None) ->
     side = F.when(deleted, F.col("before")).otherwise(F.col("after"))
     capacity = lambda image: strip_edges(F.col(f"{image}.hardware_device_capacity_in")).try_cast("bigint")
     zero = F.lit(0).cast("bigint")
-    changes = distinct_feed(disk_changes).select(
+    changes = distinct_feed(disk_changes, copies).select(
         "area", "seq", "vm_id", F.lit("disk_space").alias("hd_type"), F.lit(0).alias("pos"),
         F.when(inserted, 2).when(deleted, 3).otherwise(1).alias("op_type"),
         F.when(inserted, zero).otherwise(capacity("before")).alias("old_value"),
@@ -124,9 +128,9 @@ def disk_rows(disk_changes: DataFrame, disk_backing: DataFrame | None = None) ->
             .drop("lun", "added"))
 
 
-def written_rows(vm_changes: DataFrame, disk_changes: DataFrame, disk_backing: DataFrame) -> DataFrame:
+def written_rows(vm_changes: DataFrame, disk_changes: DataFrame, disk_backing: DataFrame, copies: bool = True) -> DataFrame:
     """Every log row in one shape, as first written, with its position in the log as ``row_id``."""
-    rows = vm_rows(vm_changes).unionByName(disk_rows(disk_changes, disk_backing), allowMissingColumns=True)
+    rows = vm_rows(vm_changes, copies).unionByName(disk_rows(disk_changes, disk_backing, copies), allowMissingColumns=True)
     return rows.withColumn("row_id", F.col("seq") * 8 + F.col("pos") + 1)
 
 
@@ -154,7 +158,7 @@ def in_life(rows: DataFrame, lives: DataFrame, how: str = "left") -> DataFrame:
     return rows.join(own, same, how).drop("__area", "__vm")
 
 
-def vm_facts(vm_changes: DataFrame, vm_names: DataFrame, prefix: str = SITE_PREFIX) -> DataFrame:
+def vm_facts(vm_changes: DataFrame, vm_names: DataFrame, prefix: str = SITE_PREFIX, copies: bool = True) -> DataFrame:
     """One row per life of each VM seen in the feeds, with every fact the amendments need.
 
     Of the life: ``insert_seq/insert_ts``, ``delete_seq/delete_ts``,
@@ -165,7 +169,7 @@ def vm_facts(vm_changes: DataFrame, vm_names: DataFrame, prefix: str = SITE_PREF
     ``settled_<hd_type>`` (seq and value of the attribute's last change made
     while the VM was unnamed). A VM without an insert has one row.
     """
-    changes, names = distinct_feed(vm_changes), distinct_feed(vm_names)
+    changes, names = distinct_feed(vm_changes, copies), distinct_feed(vm_names, copies)
     lives = _lives(changes)
     life = [*_VM, "insert_seq"]
     later = F.col("seq") > F.col("insert_seq")

@@ -175,16 +175,16 @@ class AuditLogStream:
             # At most ``self.buckets`` small integers reach the driver.
             buckets = [r[0] for r in batch.select(vm_bucket(self.buckets)).distinct().collect()]
             vms = materialize(self._touched(batch, batch_id, buckets))
-            known = {name: materialize(self._known(name, new[name], vms, batch_id, buckets)) for name in FEEDS}
+            known = {name: materialize(au.distinct_feed(self._known(name, new[name], vms, batch_id, buckets))) for name in FEEDS}
             # Seeded VMs follow rules of their own.
             others = known if self.vm_seed is None else {name: rows.join(self.vm_seed, _VM, "left_anti") for name, rows in known.items()}
-            facts = materialize(au.vm_facts(others["vm_changes"], others["vm_names"], self.prefix))
+            facts = materialize(au.vm_facts(others["vm_changes"], others["vm_names"], self.prefix, copies=False))
             amending = self._amending(vms, facts)
             backing = self.disk_backing.join(vms, _VM, "left_semi")
 
             prior = latest_version(stored_versions(self.spark, self.out_dir, "audit", batch_id - 1)
                                    .filter(F.col("bucket").isin(buckets)).join(amending, _VM, "left_semi"), ["area", "id"])
-            own = (au.written_rows(others["vm_changes"], others["disk_changes"], backing).drop("pos")
+            own = (au.written_rows(others["vm_changes"], others["disk_changes"], backing, copies=False).drop("pos")
                    .join(vms.select(*_VM, "whole", "first_new"), _VM)
                    .filter(F.col("whole") | (F.col("seq") >= F.col("first_new"))).drop("whole", "first_new"))
             earlier = prior.join(amending.filter(~F.col("whole")), _VM, "left_semi").withColumns(
@@ -237,7 +237,7 @@ class AuditLogStream:
         """The state of each VM: the few feed rows that decide its facts, and the greatest seq seen."""
         deciding = facts.select(*_VM, F.explode(F.array(*au.fact_seqs())).alias("seq")).distinct()
         at_seq = [*_VM, "seq"]
-        changes, names = au.distinct_feed(known["vm_changes"]), au.distinct_feed(known["vm_names"])
+        changes, names = known["vm_changes"], known["vm_names"]
         lives = changes.filter(F.col("op") != "UPDATE")
         moves = changes.filter(F.col("op") == "UPDATE").join(deciding, at_seq, "left_semi")
         added = known["disk_changes"].filter(F.col("op") == "INSERT")
