@@ -58,24 +58,29 @@ def seeded_facts(vm_seed: DataFrame, changes: DataFrame, names: DataFrame, prefi
                     F.when(unnamed, F.col("first_name")).alias("first_name")))
 
 
-def seeded_inventory(vm_seed: DataFrame, vm_changes: DataFrame, vm_names: DataFrame,
-                     prefix: str = au.SITE_PREFIX) -> DataFrame:
-    """Current inventory of all VMs: seeded ones from their seed rows on, the others from their inserts."""
+def seeded_state(vm_seed: DataFrame, vm_changes: DataFrame, vm_names: DataFrame, prefix: str = au.SITE_PREFIX) -> DataFrame:
+    """Current inventory of the seeded VMs alone, from their seed rows on."""
     changes = feed_after_seed(vm_changes, vm_seed).filter(F.col("op") != "INSERT")
     facts = seeded_facts(vm_seed, changes, feed_after_seed(vm_names, vm_seed), prefix)
     activation_last = F.col("activation_seq") > F.coalesce("last_ip_seq", F.lit(-1))
-    seeded = facts.select(
+    return facts.select(
         *_VM, F.coalesce("first_name", "seed_name").alias("vm_name"),
         F.when(activation_last, F.col("activation_ip")).when(F.col("last_ip_seq").isNotNull(), F.col("last_ip"))
         .otherwise(F.col("seed_ip")).alias("ip_addr"),
         F.when(F.col("deleted"), F.lit("drop")).when(F.col("activation_seq").isNotNull(), F.lit("exist"))
         .otherwise(F.col("seed_status")).alias("status"), "create_time", "drop_time")
+
+
+def seeded_inventory(vm_seed: DataFrame, vm_changes: DataFrame, vm_names: DataFrame,
+                     prefix: str = au.SITE_PREFIX) -> DataFrame:
+    """Current inventory of all VMs: seeded ones from their seed rows on, the others from their inserts."""
+    seeded = seeded_state(vm_seed, vm_changes, vm_names, prefix)
     inserted = au.vm_state(vm_changes, vm_names, prefix)
     return inserted.join(_seeds(vm_seed).select(*_VM), _VM, "left_anti").select(*seeded.columns).unionByName(seeded)
 
 
 def seeded_audit_log(vm_seed: DataFrame, vm_changes: DataFrame, disk_changes: DataFrame, vm_names: DataFrame,
-                     disk_backing: DataFrame, prefix: str = au.SITE_PREFIX) -> DataFrame:
+                     disk_backing: DataFrame, prefix: str = au.SITE_PREFIX, copies: bool = True) -> DataFrame:
     """The audit log of the seeded VMs, in the columns of :func:`fleetlens.operators.audit.audit_log`.
 
     Every logged IP change rewrites the IP of the VM's earlier rows. Otherwise a
@@ -83,7 +88,7 @@ def seeded_audit_log(vm_seed: DataFrame, vm_changes: DataFrame, disk_changes: Da
     """
     changes = feed_after_seed(vm_changes, vm_seed).filter(F.col("op") != "INSERT")
     facts = seeded_facts(vm_seed, changes, feed_after_seed(vm_names, vm_seed), prefix)
-    rows = au.written_rows(changes, feed_after_seed(disk_changes, vm_seed), disk_backing)
+    rows = au.written_rows(changes, feed_after_seed(disk_changes, vm_seed), disk_backing, copies)
     hardware = F.col("hd_type").isin([name for name, _, _ in au.HARDWARE]) & (F.col("op_type") == 1)
     unnamed = (F.col("seed_name") == au.NO_NAME) & (
         F.col("first_name_seq").isNull() | (F.col("seq") < F.col("first_name_seq")))

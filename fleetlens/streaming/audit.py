@@ -152,7 +152,7 @@ class AuditLogStream:
          .parquet(self.path("compactions")))
         if self.vm_seed is not None:
             nothing = [self.spark.createDataFrame([], SCHEMAS[name]) for name in ("vm_changes", "vm_names")]
-            self._write_batch(seeds.seeded_inventory(self.vm_seed, *nothing, self.prefix), self.path("inventory"), SEED_BATCH)
+            self._write_batch(seeds.seeded_state(self.vm_seed, *nothing, self.prefix), self.path("inventory"), SEED_BATCH)
 
     def _stored(self, name: str, ddl: str, before: int, buckets: list[int]) -> DataFrame:
         """Rows that batches before ``before`` stored in the given buckets (pruned by partition)."""
@@ -193,9 +193,8 @@ class AuditLogStream:
             state = au.vm_state(others["vm_changes"], others["vm_names"], facts=facts)
             if self.vm_seed is not None:
                 seed = self.vm_seed.join(vms, _VM, "left_semi")
-                log = log.unionByName(seeds.seeded_audit_log(seed, *known.values(), backing, self.prefix))
-                inventory = seeds.seeded_inventory(seed, known["vm_changes"], known["vm_names"], self.prefix)
-                state = state.unionByName(inventory.join(seed, _VM, "left_semi"))
+                log = log.unionByName(seeds.seeded_audit_log(seed, *known.values(), backing, self.prefix, copies=False))
+                state = state.unionByName(seeds.seeded_state(seed, known["vm_changes"], known["vm_names"], self.prefix))
 
             self._write_batch(log.select(*au.AUDIT_COLUMNS).subtract(prior.select(*au.AUDIT_COLUMNS)), self.path("audit"), batch_id)
             listed = (stored_versions(self.spark, self.out_dir, "inventory", batch_id - 1)

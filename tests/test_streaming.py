@@ -272,3 +272,19 @@ def test_a_metric_batch_writes_one_file_a_day(spark, tmp_path):
         spark.conf.set(merging, "true")
     assert len(list((tmp_path / "seen").glob("day=*/batch=0/*.parquet"))) == 2
     assert metric_stream.read_index(spark, str(tmp_path)).count() == 80
+
+
+def test_an_audit_batch_removes_feed_copies_and_finds_facts_once(spark, tmp_path, monkeypatch):
+    # Made up for the test: one VM that was there before, and one that is new.
+    at, image = dt.datetime(2024, 3, 2), (1024, 2, 1, 1, None, "running")
+    changes = spark.createDataFrame([("dc", 10, at, "INSERT", 1, None, image)], SCHEMAS["vm_changes"])
+    disks, names, backing = (spark.createDataFrame([], SCHEMAS[n]) for n in ("disk_changes", "vm_names", "disk_backing"))
+    seed = spark.createDataFrame([("dc", 2, at, "old", None, "init", None)], SCHEMAS["vm_seed"])
+    job = audit_stream.AuditLogStream(spark, str(tmp_path / "log"), backing, vm_seed=seed)
+    job.prepare()
+    removed, found, distinct, facts = [], [], au.distinct_feed, au.vm_facts
+    monkeypatch.setattr(au, "distinct_feed", lambda feed, copies=True: removed.append(copies) or distinct(feed, copies))
+    monkeypatch.setattr(au, "vm_facts", lambda *args, **named: found.append(1) or facts(*args, **named))
+    job.process(arrivals(dict(zip(audit_stream.FEEDS, (changes, disks, names))), F.lit(True)), 0)
+    assert (sum(removed), len(found)) == (3, 1)
+    assert audit_stream.current_audit_log(spark, job.out_dir).count() == 4
