@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -78,6 +79,23 @@ def test_token_files_keep_the_tokens_of_control_characters(spark):
     assert found == {k: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for k, t in texts}
 
 
+def test_plain_words_are_encoded_together_and_as_by_the_tokenizer(monkeypatch):
+    tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    encoder, alone = token_files.TextEncoder(tokenizer, "<u2", 1), []
+    singly = encoder._singly
+    monkeypatch.setattr(encoder, "_singly", lambda texts: alone.extend(texts) or singly(texts))
+    # Made up for the test: parts that the tokenizer cuts, lower-cases or composes in ways of its own.
+    parts = [*"aZéß İſΣς漢가ªµ×'<|>.,-12²…\x1c\x85\xa0\n\u0301", "ab", "<|endoftext|>", "'s", " The ", " word "]
+    texts = ["", *token_files.LETTERS, *("".join(random.Random(k).choices(parts, k=k % 12)) for k in range(5000))]
+    runs = list(encoder.encode(pa.array([*texts, ""])))
+    ids, ends = np.concatenate([r.ids for r in runs]), np.cumsum(np.concatenate([r.counts for r in runs]))
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [
+        [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in [*texts, ""]]
+    alone.clear()
+    list(encoder.encode(pa.array([prose(k) + ", Größe!" for k in range(50)])))
+    assert sorted(alone) == ["", "!", ","]
+
+
 def test_byte_pairs_equal_tiktoken_and_decode_to_the_text(documents, no_documents):
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
     encoding = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=byte_pairs.read_ranks(path), special_tokens={})
