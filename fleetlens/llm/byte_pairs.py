@@ -9,21 +9,23 @@ ids up by number. Nothing is shuffled.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import let, whole_text
+from fleetlens.llm.token_files import Runs
 
 #: Splits a text into words; each is encoded by itself.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK = 30_000_000  # characters whose distinct words are encoded together
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if regex.match(r"\s", c))
+CHUNK = 30_000_000  # bytes of text whose distinct words are encoded together
 CHUNK_TYPE = "words array<string>, documents array<struct<doc_id long, numbers array<int>>>"
 
 
@@ -35,12 +37,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @cache
-def _pair_ranks(path: str) -> tuple[list[int], list[int], list[int]]:
+def _pair_ranks(path: str) -> tuple[list[int], list[int], int]:
     """The rank of every pair of tokens that make up a token, as flat arrays.
 
-    The cell of a pair is ``offsets[left] ^ right``; ``owners`` names the left
-    token that a cell belongs to, and ``merged`` holds the rank. Offsets are
-    drawn at random until all pairs of a left token meet free cells.
+    The cell of a pair is ``offsets[left] ^ right``. It holds the left token that
+    it belongs to and, in the low bits, the pair's rank; the third result is how
+    many bits each takes. Offsets are drawn at random until all pairs of a left
+    token meet free cells.
     """
     ranks = read_ranks(path)
     rows: dict[int, dict[int, int]] = {}
@@ -50,6 +53,7 @@ def _pair_ranks(path: str) -> tuple[list[int], list[int], list[int]]:
             if left is not None and right is not None:
                 rows.setdefault(left, {})[right] = rank
     size = max(ranks.values()) + 1
+    width = size.bit_length()
     n_cells = 1 << (size + 2 * sum(map(len, rows.values()))).bit_length()
     offsets, owners, merged = [0] * size, np.full(n_cells, -1), np.zeros(n_cells, int)
     places = np.random.default_rng(0)
@@ -62,82 +66,109 @@ def _pair_ranks(path: str) -> tuple[list[int], list[int], list[int]]:
                 break
         offsets[left] = int(tried[fits.argmax()])
         owners[offsets[left] ^ rights], merged[offsets[left] ^ rights] = left, list(row.values())
-    return offsets, owners.tolist(), merged.tolist()
+    owners[owners < 0] = (1 << width) - 1  # no token
+    return offsets, (owners << width | merged).tolist(), width
 
 
-def _literal(values: list[int]) -> Column:
+def _literal(values: list[int], kind: str = "int") -> Column:
     """A long list as one constant; Spark evaluates the parsing once, when it plans the query."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
 
 
 def merge_fold(path: str, word: Column) -> Column:
     """The token ids of one word: begin with its bytes and merge the leftmost pair of lowest rank until none merges."""
     ranks = read_ranks(path)
-    offsets, owners, merged = map(_literal, _pair_ranks(path))
+    offsets, cells, width = _pair_ranks(path)
+    offsets, cells, place = _literal(offsets), _literal(cells, "long"), 63 - 2 * width
     byte_ids = _literal([ranks[bytes([b])] for b in range(256)])
     # In Latin-1 each byte is one character.
     as_bytes = F.transform(F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), ""), lambda c: F.get(byte_ids, F.ascii(c)))
 
     def merge(ids: Column, _: Column) -> Column:
         def pair(left: Column, at: Column) -> Column:
-            """The rank and, in the low 32 bits, the position of a pair: the smallest is the leftmost of lowest rank."""
-            cell = F.get(offsets, left).bitwiseXOR(F.get(ids, at + 1))
-            return F.when(F.get(owners, cell) == left, F.shiftleft(F.get(merged, cell).cast("long"), 32) + at)
+            """The rank and, in the low bits, the position of a pair: the smallest is the leftmost of lowest rank.
+
+            The high bits are zero only if the cell belongs to the left token.
+            """
+            cell = F.get(cells, F.get(offsets, left).bitwiseXOR(F.get(ids, at + 1)))
+            return F.shiftleft(cell.bitwiseXOR(F.shiftleft(left.cast("long"), width)), place).bitwiseOR(at.cast("long"))
 
         def joined(best: Column) -> Column:
-            at, token = best.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"), F.shiftright(best, 32).cast("int")
-            return F.concat(F.slice(ids, F.lit(1), at), F.array(token), F.slice(ids, at + 3, F.size(ids)))
+            token = F.shiftright(best, place).cast("int")
+            # Going over all ids costs less than Spark's slice and concat.
+            return let(best.bitwiseAND(F.lit((1 << place) - 1)).cast("int"), lambda at: F.array_remove(
+                F.transform(ids, lambda i, k: F.when(k == at, token).when(k == at + 1, F.lit(-1)).otherwise(i)), F.lit(-1)))
 
         # Spark's array_position leaves its loop by an exception, which costs more than all the rest.
-        return let(F.array_min(F.transform(ids, pair)), lambda best: F.when(best.isNull(), ids).otherwise(joined(best)))
-
-    return F.aggregate(F.sequence(F.lit(2), F.greatest(F.octet_length(word), F.lit(2))), as_bytes, merge)
+        step = let(F.array_min(F.transform(ids, pair)), lambda best: F.when(
+            best < 1 << 63 - width, joined(best)).otherwise(F.transform(ids, F.bitwise_not)))
+        return F.when(F.get(ids, F.lit(0)) < 0, ids).otherwise(step)  # the ids of a finished word are inverted
 
+    return F.aggregate(F.sequence(F.lit(2), F.greatest(F.octet_length(word), F.lit(2))), as_bytes, merge,
+                       lambda ids: F.transform(ids, lambda i: i.bitwiseXOR(F.shiftright(i, 31))))
 
-class WordNumbers:
-    """Splits texts into words and numbers the distinct ones in order of appearance."""
 
-    def __init__(self, pattern: str):
-        self.find = regex.compile(pattern).findall
-        self.gap = regex.compile(r"\s\s").search
-        self.numbers: dict[str, int] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+def number_words(texts: pa.Array, find: Callable[[str], list[str]]) -> tuple[pa.Array, Runs]:
+    """The distinct words of some texts, which ``find`` lists for one text, and each text as the numbers of its words.
 
-    def of(self, text: str) -> tuple[int, ...]:
-        return tuple([self.numbers.setdefault(word, len(self.numbers)) for word in self.find(text)])
-
-    def of_document(self, text: str) -> np.ndarray:
-        """The word numbers of a text. Where white space is single, a word never reaches across a space's left side."""
-        if self.gap(text):
-            return np.array(self.of(text), np.int32)
-        first, *rest = text.split(" ")
-        for piece in set(rest).difference(self.pieces):
-            self.pieces[piece] = self.of(" " + piece)
-        return np.fromiter(chain(self.of(first), chain.from_iterable(map(self.pieces.__getitem__, rest))), np.int32)
+    Where no white space follows a space, a word begins at the space. Texts are
+    cut there, and each distinct piece is split into words once.
+    """
+    pieces = pc.split_pattern(texts, " ")
+    lengths, pieces = pc.list_value_length(pieces).to_numpy(), pieces.flatten()
+    firsts = np.cumsum(lengths) - lengths
+    heads, pieces = pieces.take(pa.array(firsts)).to_pylist(), pieces.dictionary_encode()
+    known, numbers = pieces.dictionary, pieces.indices.to_numpy()
+    apart = pc.and_(pc.equal(pc.utf8_ltrim(known, WHITE_SPACE), known), pc.not_equal(known, ""))
+    separate = apart.to_numpy(zero_copy_only=False)
+    # A text with more white space behind a space stays whole, in the place of its first piece.
+    doubtful = ~separate[numbers]
+    doubtful[firsts] = False
+    whole = np.logical_or.reduceat(doubtful, firsts)
+    for k in np.flatnonzero(whole):
+        heads[k] = texts[k].as_py()
+    order = (np.cumsum(separate, dtype=np.int32) - 1)[numbers]
+    order[firsts] = separate.sum() + np.arange(len(texts))
+    kept = ~np.repeat(whole, lengths)
+    kept[firsts] = True
+
+    together = pa.array(find("".join(" " + piece for piece in known.filter(apart).to_pylist())), pa.string())
+    begins = np.flatnonzero(pc.starts_with(together, " ").to_numpy(zero_copy_only=False))
+    alone = [pa.array(find(head), pa.string()) for head in heads]
+    words = pa.concat_arrays([together, *alone]).dictionary_encode()
+    counts = np.concatenate([np.diff(begins, append=len(together)), np.fromiter(map(len, alone), np.int64, len(alone))])
+    order, lengths, runs = order[kept], np.where(whole, 1, lengths), Runs(words.indices.to_numpy(), counts)
+    ends, parts = np.cumsum(lengths), []
+    for at in range(0, len(texts), 500):
+        some = lengths[at:at + 500]
+        parts.append(runs.take(order[ends[at] - some[0]:ends[at:at + 500][-1]]).joined(some))
+    return words.dictionary, Runs(*map(np.concatenate, zip(*parts)))
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end where their texts reach the size of a chunk."""
+    held, size = [], 0
+    for batch in batches:
+        start = 0
+        for end, n_bytes in enumerate(pc.binary_length(batch["text"]).to_pylist(), 1):
+            size += n_bytes + 100
+            if size >= CHUNK:
+                yield pa.concat_batches([*held, batch.slice(start, end - start)])
+                held, size, start = [], 0, end
+        held.append(batch.slice(start))
+    if size:
+        yield pa.concat_batches(held)
 
 
 def _chunks(pattern: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, ids, numbers, size = WordNumbers(pattern), [], [], 0
-
-        def chunk() -> pa.RecordBatch:
-            ends = np.cumsum([0, *map(len, numbers)], dtype=np.int32)
-            rows = pa.StructArray.from_arrays(
-                [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(numbers)))], ["doc_id", "numbers"])
-            return pa.RecordBatch.from_pydict({"words": pa.array([list(words.numbers)], pa.list_(pa.string())),
-                                               "documents": pa.ListArray.from_arrays([0, len(rows)], rows)})
-
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                text = text.as_py()
-                ids.append(doc_id)
-                numbers.append(words.of_document(text))
-                size += len(text) + 100
-                if size >= CHUNK:
-                    yield chunk()
-                    words, ids, numbers, size = WordNumbers(pattern), [], [], 0
-        if ids:
-            yield chunk()
+        find = regex.compile(pattern).findall
+        for chunk in _in_chunks(batches):
+            words, numbers = number_words(chunk["text"], find)
+            ends = np.cumsum([0, *numbers.counts], dtype=np.int32)
+            rows = pa.StructArray.from_arrays([chunk["doc_id"], pa.ListArray.from_arrays(ends, pa.array(numbers.ids))], ["doc_id", "numbers"])
+            yield pa.RecordBatch.from_pydict({"words": pa.ListArray.from_arrays([0, len(words)], words),
+                                              "documents": pa.ListArray.from_arrays([0, len(rows)], rows)})
 
     return pack
 

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -105,6 +106,19 @@ def test_byte_pairs_equal_tiktoken_and_decode_to_the_text(documents, no_document
     assert byte_pairs.encode(no_documents, path).count() == 0
 
 
+def test_words_of_a_repeated_piece_are_found_once():
+    # Made up for the test: white space of every kind, at the ends of pieces and inside them.
+    parts = ["a", "b1", "'s", "é", "漢", ".", " ", "  ", " x", *byte_pairs.WHITE_SPACE, "\x1c"]
+    odd = ["".join(random.Random(k).choices(parts, k=k % 12)) for k in range(3000)]
+    find, read = regex.compile(byte_pairs.PATTERN).findall, []
+    for texts in (odd, [f"{prose(1)}\n\n{prose(2)}"] * 200):
+        read.clear()
+        words, numbers = byte_pairs.number_words(pa.array(texts), lambda text: read.append(len(text)) or find(text))
+        runs = np.split(np.array(words.to_pylist(), object)[numbers.ids], np.cumsum(numbers.counts)[:-1])
+        assert [run.tolist() for run in runs] == [find(text) for text in texts]
+    assert sum(read) < 5 * len(texts[0])
+
+
 def plain_repeats(texts: list[tuple[int, bytes]]) -> list[tuple]:
     seen, rows = set(), []
     for doc_id, data in texts:
