audit_log_compaction: read a batch's earlier log rows once

Symptom: Each micro-batch of the streamed log read the stored log twice and worked out the latest versions twice.
Evidence: The executed plan had two scans of the stored log, because one of its two uses took a column less and so could not share the other's shuffle. Each list in a VM's remembered state had an aggregate and a join of its own.
Fix: Both uses take the same columns and share one scan. Amended rows are compared with their old values in place, only VMs with late rows are compared by row, and the three lists are made in one aggregate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4660 -> 2588 s, shuffle 11.03 -> 11.18 GB, spill 0.00 -> 0.00 GB, read 17.28 -> 17.14 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 487 -> 470 MB; at 6 GB of input CPU 14465 -> 10522 s, shuffle 71.95 -> 68.62 GB, spill 2.33 -> 2.11 GB, read 93.25 -> 91.78 GB, longest task 50 -> 36 s, peak JVM execution memory of a task 1019 -> 1057 MB.

@@ -40,6 +40,8 @@ NO_END = 2 ** 63 - 1
 
 AUDIT_COLUMNS = ["id", "area", "vm_id", "vm_name", "ip_addr", "op_type", "hd_type", "old_value", "new_value",
                  "event_time", "comment", "vdevice_id", "update_key", "lun_uuid"]
+# The columns that later changes amend.
+AMENDED = ["vm_name", "ip_addr", "new_value"]
 
 _VM = ["area", "vm_id"]
 
@@ -242,8 +244,8 @@ def _settled_value() -> Column:
     return value
 
 
-def amended(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """The log rows as the facts leave them, in the columns of the log.
+def amended(rows: DataFrame, facts: DataFrame, *kept: str) -> DataFrame:
+    """The log rows as the facts leave them, in the columns of the log and those named in ``kept``.
 
     Amending rows again with facts from a feed that has grown gives what the
     whole feed would, as long as it grew at its end.
@@ -253,7 +255,7 @@ def amended(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return in_life(rows, facts).select(
         F.col("row_id").alias("id"), "area", "vm_id", _name_at(F.col("seq"), created).alias("vm_name"), ip.alias("ip_addr"),
         "op_type", "hd_type", "old_value", _settled_value().alias("new_value"), "event_time", "comment", "vdevice_id",
-        "update_key", "lun_uuid")
+        "update_key", "lun_uuid", *kept)
 
 
 # ---------------------------------------------------------------------------

@@ -182,21 +182,25 @@ class AuditLogStream:
             amending = self._amending(vms, facts)
             backing = self.disk_backing.join(vms, _VM, "left_semi")
 
+            # Both uses of ``prior`` take all its columns, so that Spark reads and sorts out the stored versions once.
             prior = latest_version(stored_versions(self.spark, self.out_dir, "audit", batch_id - 1)
-                                   .filter(F.col("bucket").isin(buckets)).join(amending, _VM, "left_semi"), ["area", "id"])
-            own = (au.written_rows(others["vm_changes"], others["disk_changes"], backing, copies=False).drop("pos")
-                   .join(vms.select(*_VM, "whole", "first_new"), _VM)
-                   .filter(F.col("whole") | (F.col("seq") >= F.col("first_new"))).drop("whole", "first_new"))
-            earlier = prior.join(amending.filter(~F.col("whole")), _VM, "left_semi").withColumns(
-                {"row_id": F.col("id"), "seq": F.floor((F.col("id") - 1) / 8), "own_ip": F.col("ip_addr")})
-            log = au.amended(own.unionByName(earlier.select(*own.columns)), facts)
+                                   .filter(F.col("bucket").isin(buckets)).join(amending, _VM), ["area", "id"])
+            earlier = prior.filter(~F.col("whole")).withColumns(
+                {"row_id": F.col("id"), "seq": F.floor((F.col("id") - 1) / 8), "own_ip": F.col("ip_addr"), "was": F.struct(*au.AMENDED)})
+            own = au.written_rows(others["vm_changes"], others["disk_changes"], backing, copies=False).drop("pos")
+            rows = (own.unionByName(earlier.select(*own.columns, "was"), allowMissingColumns=True)
+                    .join(vms.select(*_VM, "whole", "first_new"), _VM)
+                    .filter(F.col("was").isNotNull() | F.col("whole") | (F.col("seq") >= F.col("first_new"))))
+            log = au.amended(rows, facts, "was").filter(~F.struct(*au.AMENDED).eqNullSafe(F.col("was"))).drop("was")
             state = au.vm_state(others["vm_changes"], others["vm_names"], facts=facts)
             if self.vm_seed is not None:
                 seed = self.vm_seed.join(vms, _VM, "left_semi")
                 log = log.unionByName(seeds.seeded_audit_log(seed, *known.values(), backing, self.prefix, copies=False))
                 state = state.unionByName(seeds.seeded_state(seed, known["vm_changes"], known["vm_names"], self.prefix))
 
-            self._write_batch(log.select(*au.AUDIT_COLUMNS).subtract(prior.select(*au.AUDIT_COLUMNS)), self.path("audit"), batch_id)
+            # Only VMs that were read again have own rows that may have been emitted before.
+            again = prior.filter("whole").select(*au.AUDIT_COLUMNS)
+            self._write_batch(log.select(*au.AUDIT_COLUMNS).subtract(again), self.path("audit"), batch_id)
             listed = (stored_versions(self.spark, self.out_dir, "inventory", batch_id - 1)
                       .filter(F.col("bucket").isin(buckets)).join(vms, _VM, "left_semi"))
             self._write_batch(state.select(*INVENTORY_COLUMNS).subtract(latest_version(listed, _VM).select(*INVENTORY_COLUMNS)),
@@ -241,12 +245,13 @@ class AuditLogStream:
         moves = changes.filter(F.col("op") == "UPDATE").join(deciding, at_seq, "left_semi")
         added = known["disk_changes"].filter(F.col("op") == "INSERT")
         first_added = added.groupBy(*_VM, "after.update_key").agg(F.min_by(F.struct(*added.columns), "seq").alias("row")).select("row.*")
-        state = vms.select(*_VM, F.greatest("newest", "last_new").alias("newest"))
+        kept = None
         for name, rows in (("vm_changes", lives.unionByName(moves)), ("disk_changes", first_added),
                            ("vm_names", names.join(deciding, at_seq, "left_semi"))):
-            lists = rows.groupBy(*_VM).agg(F.collect_list(F.struct(*rows.columns)).alias(name))
-            state = state.join(lists, _VM, "left")
-        return state
+            rows = rows.select(*_VM, F.struct(*rows.columns).alias(name))
+            kept = rows if kept is None else kept.unionByName(rows, allowMissingColumns=True)
+        lists = kept.groupBy(*_VM).agg(*[F.collect_list(name).alias(name) for name in FEEDS])
+        return vms.select(*_VM, F.greatest("newest", "last_new").alias("newest")).join(lists, _VM, "left")
 
 
 def current_audit_log(spark: SparkSession, out_dir: str) -> DataFrame:

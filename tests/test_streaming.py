@@ -157,6 +157,37 @@ def test_an_id_inserted_again_lives_twice(spark, tmp_path):
     assert_same_rows(spark_rows(audit_stream.current_audit_log(spark, job.out_dir)), spark_rows(want))
 
 
+def test_a_batch_reads_earlier_log_rows_once(spark, tmp_path):
+    # Made up for the test: VM 1 goes on, VM 2 gets a late row, VM 3 has a repeated row; two rows lack a VM or a seq.
+    at = dt.datetime(2024, 3, 1)
+    image = lambda ip, mem=1024: (mem, 2, 1, 1, ip, "running")
+    columns = SCHEMAS["vm_changes"]
+    first = [("dc", 10, at, "INSERT", 1, None, image(None)), ("dc", 20, at, "INSERT", 2, None, image(None)),
+             ("dc", 22, at, "UPDATE", 2, image(None), image(None, 4096)), ("dc", 30, at, "INSERT", 3, None, image(None))]
+    second = [("dc", 40, at, "UPDATE", 1, image(None), image("162.0.0.1")), ("dc", 21, at, "UPDATE", 2, image(None), image(None, 2048)),
+              first[3], ("dc", 41, at, "INSERT", None, None, image(None)), ("dc", None, at, "UPDATE", 1, image(None), image(None, 8))]
+    disks, names, backing = (spark.createDataFrame([], SCHEMAS[n]) for n in ("disk_changes", "vm_names", "disk_backing"))
+    job = audit_stream.AuditLogStream(spark, str(tmp_path / "log"), backing)
+    job.prepare()
+    plans, write = [], job._write_batch
+
+    def watched(df, path, batch_id):
+        if path == job.path("audit"):
+            df.collect()
+            plans.append(df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0])
+        write(df, path, batch_id)
+
+    job._write_batch = watched
+    for n, rows in enumerate((first, second)):
+        job.process(arrivals(dict(zip(audit_stream.FEEDS, (spark.createDataFrame(rows, columns), disks, names))), F.lit(True)), n)
+    assert plans[1].count("FileScan parquet [id#") == 1
+    whole = spark.createDataFrame(first + second[:2], columns)
+    want = au.audit_log(whole, disks, names, backing).select(*au.AUDIT_COLUMNS)
+    assert_same_rows(spark_rows(audit_stream.current_audit_log(spark, job.out_dir)), spark_rows(want))
+    emitted = spark.read.parquet(job.path("audit")).filter("batch = 1").select("vm_id", "hd_type").collect()
+    assert sorted(map(tuple, emitted)) == [(1, "cpu"), (1, "disk"), (1, "mem"), (1, "nic"), (2, "mem")]
+
+
 def test_metric_stream_matches_batch_with_late_and_repeated_samples(spark, odd_dir, tmp_path):
     samples = pq.read_table(os.path.join(odd_dir, "jvm_samples.parquet"))
     ts = pc.cast(samples.column("sample_ts"), "int64")
