@@ -58,10 +58,19 @@ def seeded_facts(vm_seed: DataFrame, changes: DataFrame, names: DataFrame, prefi
                     F.when(unnamed, F.col("first_name")).alias("first_name")))
 
 
-def seeded_state(vm_seed: DataFrame, vm_changes: DataFrame, vm_names: DataFrame, prefix: str = au.SITE_PREFIX) -> DataFrame:
-    """Current inventory of the seeded VMs alone, from their seed rows on."""
+def facts_after_seed(vm_seed: DataFrame, vm_changes: DataFrame, vm_names: DataFrame, prefix: str = au.SITE_PREFIX) -> DataFrame:
+    """:func:`seeded_facts` from whole feeds."""
     changes = feed_after_seed(vm_changes, vm_seed).filter(F.col("op") != "INSERT")
-    facts = seeded_facts(vm_seed, changes, feed_after_seed(vm_names, vm_seed), prefix)
+    return seeded_facts(vm_seed, changes, feed_after_seed(vm_names, vm_seed), prefix)
+
+
+def seeded_state(vm_seed: DataFrame, vm_changes: DataFrame, vm_names: DataFrame, prefix: str = au.SITE_PREFIX,
+                 facts: DataFrame | None = None) -> DataFrame:
+    """Current inventory of the seeded VMs alone, from their seed rows on.
+
+    ``facts`` may pass in :func:`facts_after_seed` of the same tables, already computed.
+    """
+    facts = facts if facts is not None else facts_after_seed(vm_seed, vm_changes, vm_names, prefix)
     activation_last = F.col("activation_seq") > F.coalesce("last_ip_seq", F.lit(-1))
     return facts.select(
         *_VM, F.coalesce("first_name", "seed_name").alias("vm_name"),
@@ -80,14 +89,16 @@ def seeded_inventory(vm_seed: DataFrame, vm_changes: DataFrame, vm_names: DataFr
 
 
 def seeded_audit_log(vm_seed: DataFrame, vm_changes: DataFrame, disk_changes: DataFrame, vm_names: DataFrame,
-                     disk_backing: DataFrame, prefix: str = au.SITE_PREFIX, copies: bool = True) -> DataFrame:
+                     disk_backing: DataFrame, prefix: str = au.SITE_PREFIX, copies: bool = True,
+                     facts: DataFrame | None = None) -> DataFrame:
     """The audit log of the seeded VMs, in the columns of :func:`fleetlens.operators.audit.audit_log`.
 
     Every logged IP change rewrites the IP of the VM's earlier rows. Otherwise a
-    row keeps the IP its VM had when the row was written.
+    row keeps the IP its VM had when the row was written. ``facts`` may pass in
+    :func:`facts_after_seed` of the same tables, already computed.
     """
     changes = feed_after_seed(vm_changes, vm_seed).filter(F.col("op") != "INSERT")
-    facts = seeded_facts(vm_seed, changes, feed_after_seed(vm_names, vm_seed), prefix)
+    facts = facts if facts is not None else facts_after_seed(vm_seed, vm_changes, vm_names, prefix)
     rows = au.written_rows(changes, feed_after_seed(disk_changes, vm_seed), disk_backing, copies)
     hardware = F.col("hd_type").isin([name for name, _, _ in au.HARDWARE]) & (F.col("op_type") == 1)
     unnamed = (F.col("seed_name") == au.NO_NAME) & (

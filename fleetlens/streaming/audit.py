@@ -195,8 +195,9 @@ class AuditLogStream:
             state = au.vm_state(others["vm_changes"], others["vm_names"], facts=facts)
             if self.vm_seed is not None:
                 seed = self.vm_seed.join(vms, _VM, "left_semi")
-                log = log.unionByName(seeds.seeded_audit_log(seed, *known.values(), backing, self.prefix, copies=False))
-                state = state.unionByName(seeds.seeded_state(seed, known["vm_changes"], known["vm_names"], self.prefix))
+                started = materialize(seeds.facts_after_seed(seed, known["vm_changes"], known["vm_names"], self.prefix))
+                log = log.unionByName(seeds.seeded_audit_log(seed, *known.values(), backing, self.prefix, copies=False, facts=started))
+                state = state.unionByName(seeds.seeded_state(seed, known["vm_changes"], known["vm_names"], self.prefix, facts=started))
 
             # Only VMs that were read again have own rows that may have been emitted before.
             again = prior.filter("whole").select(*au.AUDIT_COLUMNS)

@@ -188,6 +188,17 @@ def test_a_batch_reads_earlier_log_rows_once(spark, tmp_path):
     assert sorted(map(tuple, emitted)) == [(1, "cpu"), (1, "disk"), (1, "mem"), (1, "nic"), (2, "mem")]
 
 
+def test_seeded_vms_are_summed_up_once_a_batch(spark, odd_dir, tmp_path, monkeypatch):
+    feeds = {name: read_table(spark, odd_dir, name) for name in audit_stream.FEEDS}
+    job = audit_stream.AuditLogStream(spark, str(tmp_path / "log"), read_table(spark, odd_dir, "disk_backing"),
+                                      vm_seed=read_table(spark, odd_dir, "vm_seed"))
+    job.prepare()
+    calls, summed = [], seeds.seeded_facts
+    monkeypatch.setattr(seeds, "seeded_facts", lambda *args: calls.append(args) or summed(*args))
+    job.process(arrivals(feeds, F.lit(True)), 0)
+    assert len(calls) == 1
+
+
 def test_metric_stream_matches_batch_with_late_and_repeated_samples(spark, odd_dir, tmp_path):
     samples = pq.read_table(os.path.join(odd_dir, "jvm_samples.parquet"))
     ts = pc.cast(samples.column("sample_ts"), "int64")
